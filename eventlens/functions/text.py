@@ -9,9 +9,13 @@ PADDING = "".join(map(chr, range(0x21)))
 
 def trimmed(text: Column | str) -> Column:
     """``text`` without leading and trailing spaces and control characters."""
-    return F.btrim(text, F.lit(PADDING))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters is slow, and most values need none.
+    is_bare = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def whole_number(text: Column, data_type: str) -> Column:
-    """Optionally signed ASCII digits as ``data_type``; null for other text or on overflow."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
+    """Optionally signed and padded ASCII digits as ``data_type``; else, or on overflow, null."""
+    is_number = text.rlike(r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z")
+    return F.when(is_number, text.try_cast(data_type))

@@ -159,4 +159,4 @@ class _Cap:
                 clicks = clicks.where(~batch.passed(bucket_start(F.col("period") + 1, self.period)))
             counters.hand_on(batch, clicks.groupBy(*COUNTER).agg(F.sum("clicks").alias("clicks")))
 
-        job.run(job.in_time_order(job.events(source, AD_CLICKS, required=CLICK_FIELDS)), step)
+        job.run_in_time_order([job.events(source, AD_CLICKS, required=CLICK_FIELDS)], step)

@@ -1,6 +1,7 @@
 """The most viewed items of a sliding window."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from eventlens.sinks.tables import Table
 from eventlens.sources.events import views
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import MicroBatch
+from eventlens.streaming.batches import MicroBatch, Step
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
-from eventlens.streaming.patterns import closed_windows, run_sliding
+from eventlens.streaming.patterns import closed_windows, writing_closed_windows
 
 TOP = 3
 SLIDE = 5 * MINUTE
@@ -47,8 +48,9 @@ def stream_hot_items(
     """Write each sliding window's most viewed items when the window closes."""
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
     table = Table(spark, f"{output}/hot_items")
-    panes = _streamed_panes(job, source, slide)
-    return run_sliding(job, table, panes, windows, lambda rows: _rank(rows, windows, top))
+    step = writing_closed_windows(job, table, windows, partial(_rank, windows=windows, top=top))
+    _run_on_panes(job, source, slide, step)
+    return table
 
 
 def hot_items_report(
@@ -72,15 +74,15 @@ def stream_hot_items_report(
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
     table = Table(spark, f"{output}/reports")
     text_files = Table(spark, f"{output}/report_text", file_format="text")
-    carry = job.carry("panes")
+    carry, rank = job.carry("panes"), partial(_rank, windows=windows, top=top)
 
     def step(batch: MicroBatch) -> None:
-        ranking = closed_windows(batch, batch.rows, carry, windows, lambda p: _rank(p, windows, top))
+        ranking = closed_windows(batch, batch.rows, carry, windows, rank)
         batch.write(table, REPORT.render(ranking, "item_id"))
         reports = table.read_version(batch.id).sortWithinPartitions("window_end")
         text_files.write(reports.select("report"), batch.id)
 
-    job.run(_streamed_panes(job, source, slide), step)
+    _run_on_panes(job, source, slide, step)
     return table
 
 
@@ -109,9 +111,9 @@ def _panes(item_views: DataFrame, slide: timedelta) -> DataFrame:
     return count_per_window(item_views, slide, "item_id")
 
 
-def _streamed_panes(job: StreamJob, source: Source, slide: timedelta) -> DataFrame:
+def _run_on_panes(job: StreamJob, source: Source, slide: timedelta, step: Step) -> None:
     behavior = job.events(source, BEHAVIOR, required=["item_id", "behavior", "ts"])
-    return _panes(job.watermarked(views(behavior)), slide)
+    job.run_settled([views(behavior).select("item_id", "ts")], partial(_panes, slide=slide), step)
 
 
 def _rank(panes: DataFrame, windows: Sliding, top: int) -> DataFrame:

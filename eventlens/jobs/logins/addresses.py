@@ -1,6 +1,7 @@
 """Attacks that spread over many accounts, which alerts per user cannot see."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from eventlens.sources.events import having
 from eventlens.sources.streams import Source
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
-from eventlens.streaming.patterns import run_sliding
+from eventlens.streaming.patterns import writing_closed_windows
 
 SIZE = 10 * MINUTE
 SLIDE = 5 * MINUTE
@@ -41,9 +42,11 @@ def stream_login_fail_by_ip(
 ) -> Table:
     """Alert, as each window closes, on addresses that failed on many accounts in it."""
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
-    panes = _panes(job.watermarked(_with_address(streamed_attempts(job, source)), DISORDER), slide)
+    events = _with_address(streamed_attempts(job, source)).drop("seq")
     table = Table(spark, f"{output}/alerts")
-    return run_sliding(job, table, panes, windows, lambda rows: _alerts(rows, windows, users))
+    step = writing_closed_windows(job, table, windows, lambda panes: _alerts(panes, windows, users))
+    job.run_settled([events], partial(_panes, slide=slide), step, wait=DISORDER)
+    return table
 
 
 def _with_address(events: DataFrame) -> DataFrame:

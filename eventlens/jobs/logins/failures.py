@@ -80,7 +80,7 @@ def stream_login_fail_pattern(
         batch.write(table, _time_pairs(events, within).where(batch.just_passed("last_fail_ts")))
         recent.hand_on(batch, events.where(~batch.passed(shifted("ts", within))))
 
-    job.run(job.in_time_order(streamed_attempts(job, source).select(*NEEDED), wait=DISORDER), step)
+    job.run_in_time_order([streamed_attempts(job, source).select(*NEEDED)], step, wait=DISORDER)
     return table
 
 
@@ -115,7 +115,7 @@ def stream_login_fail_burst(
         members = recent.join(found.where(~is_over), "user_id").where("ts >= first_ts")
         open_bursts.hand_on(batch, members.select(*NEEDED))
 
-    job.run(job.in_time_order(streamed_attempts(job, source).select(*NEEDED), wait=DISORDER), step)
+    job.run_in_time_order([streamed_attempts(job, source).select(*NEEDED)], step, wait=DISORDER)
     return table
 
 

@@ -41,7 +41,7 @@ def stream_login_takeover_alerts(
         by_address = failures.where("ending IS NULL").groupBy("user_id", "ip", "failed", "succeeded")
         open_runs.hand_on(batch, by_address.agg(F.max("seq").alias("seq"), *_run_totals()))
 
-    job.run(job.in_time_order(streamed_attempts(job, source), wait=DISORDER), step)
+    job.run_in_time_order([streamed_attempts(job, source)], step, wait=DISORDER)
     return table
 
 

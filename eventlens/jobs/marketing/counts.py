@@ -18,7 +18,7 @@ from eventlens.sources.feeds import MARKETING
 from eventlens.sources.streams import Source
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
-from eventlens.streaming.patterns import run_sliding
+from eventlens.streaming.patterns import writing_closed_windows
 
 SLIDE = 10 * SECOND
 GROUPS = ("channel", "behavior")
@@ -70,9 +70,13 @@ def _stream(
     job: StreamJob, source: Source, select: Callable[[DataFrame], DataFrame], windows: Sliding
 ) -> Table:
     events = select(job.events(source, MARKETING, required=["behavior", "ts"]))
-    panes = count_per_window(job.watermarked(events), windows.slide, *GROUPS)
     table = Table(job.spark, f"{job.output}/marketing_counts")
-    return run_sliding(job, table, panes, windows, lambda rows: _sum_panes(rows, windows))
+    job.run_settled(
+        [events.select(*GROUPS, "ts")],
+        lambda counted: count_per_window(counted, windows.slide, *GROUPS),
+        writing_closed_windows(job, table, windows, lambda panes: _sum_panes(panes, windows)),
+    )
+    return table
 
 
 def _counted(marketing: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from eventlens.sinks.tables import KeyedTable, Table, save_snapshot
 from eventlens.sources.feeds import DEVICE_MESSAGES
 from eventlens.sources.json_messages import with_document
 from eventlens.sources.streams import Source
+from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -49,24 +50,35 @@ def save_device_json_extract(
 def device_json_profile(messages: DataFrame) -> DataFrame:
     """Every field path and value type that occurs, with its number of messages and the first.
 
-    Objects are opened one level at a time until none is left. Arrays are not entered.
+    Messages of the same shape have the same fields, so only one of each shape is taken apart. Its
+    objects are opened a level at a time until none is left. Arrays are not entered.
     """
-    objects = with_document(messages).select("seq", F.lit("$").alias("path"), "document")
+    shapes = (
+        with_document(messages.distinct())
+        .groupBy(F.schema_of_variant("document"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("seq").alias("first_seq"),
+            F.any_value("message").alias("message"),
+        )
+    )
+    objects = with_document(shapes).withColumn("path", F.lit("$"))
     found, deeper = None, True
     while deeper:
         level, deeper = checkpointed_with(_open_objects(objects), F.count("document"))
         found = level if found is None else found.union(level)
         objects = level.where("document IS NOT NULL")
-    return found.groupBy("path", "value_type").agg(
-        F.count_distinct("seq").alias("messages"), F.min("seq").alias("first_seq")
-    )
+    # A key with a dot in it can give one shape the same path twice.
+    fields = found.drop("document").distinct().groupBy("path", "value_type")
+    return fields.agg(F.sum("messages").alias("messages"), F.min("first_seq").alias("first_seq"))
 
 
 def _open_objects(objects: DataFrame) -> DataFrame:
     """One row per member of each ``document``; a member that is an object is the new document."""
-    members = objects.select("seq", "path", F.explode(variants.members(F.col("document"))))
+    members = objects.select("*", F.explode(variants.members(F.col("document"))))
     return members.withColumn("value_type", variants.json_type(F.col("value"))).select(
-        "seq",
+        "first_seq",
+        "messages",
         F.concat_ws(".", "path", "key").alias("path"),
         "value_type",
         F.when(F.col("value_type") == "object", F.col("value")).alias("document"),
@@ -91,7 +103,8 @@ def stream_latest_device_message(
     keyed = _keyed(job.open(source, DEVICE_MESSAGES), key_path)
     usable = job.accept(keyed, DEVICE_MESSAGES, DEVICE_MESSAGES.columns)
     table = KeyedTable(spark, f"{output}/latest_messages", ["tid"])
-    return job.run_into(table, _latest(usable), mode="update")
+    job.run(_latest(usable), writing_to(table), mode="update")
+    return table
 
 
 def _keyed(messages: DataFrame, key_path: str) -> DataFrame:

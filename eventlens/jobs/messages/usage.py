@@ -8,6 +8,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.sinks.tables import KeyedTable, Table, save_snapshot
 from eventlens.sources.json_messages import parse_records
 from eventlens.sources.streams import Source
+from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -44,7 +45,8 @@ def stream_userlog_usage(
     """Keep each user's daily usage current in a table keyed by user and day."""
     job = StreamJob(spark, output, options)
     table = KeyedTable(spark, f"{output}/daily_usage", ["user_id", "day"])
-    return job.run_into(table, streamed_query(job, source, DAILY_USAGE), mode="update")
+    job.run(streamed_query(job, source, DAILY_USAGE), writing_to(table), mode="update")
+    return table
 
 
 def userlog_top_packages(messages: DataFrame, *, top: int = 5) -> DataFrame:

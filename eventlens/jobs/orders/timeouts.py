@@ -45,7 +45,7 @@ def stream_order_timeout(
     def step(batch: MicroBatch) -> None:
         batch.write(table, decided_orders(batch, batch.rows, waiting, limit))
 
-    job.run(job.in_time_order(streamed_creates_and_pays(job, source)), step)
+    job.run_in_time_order([streamed_creates_and_pays(job, source)], step)
     return table
 
 

@@ -25,7 +25,7 @@ from eventlens.jobs.orders.events import (
 )
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import MicroBatch
+from eventlens.streaming.batches import MicroBatch, writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -54,7 +54,8 @@ def stream_order_pay_status(
     job = StreamJob(spark, output, options)
     orders = milestones(streamed_creates_and_pays(job, source))
     table = KeyedTable(spark, f"{output}/order_status", ["order_id"], outputs=OUTPUTS)
-    return job.run_into(table, orders.withColumn("result_msg", _status(limit)), mode="update")
+    job.run(orders.withColumn("result_msg", _status(limit)), writing_to(table), mode="update")
+    return table
 
 
 def order_deadline_check(orders: DataFrame, *, limit: timedelta = LIMIT) -> DataFrame:
@@ -156,5 +157,10 @@ def _run_verdicts(
         not_due = verdicts.where(~batch.passed("due")).select("order_id")
         pending.hand_on(batch, orders.join(not_due, "order_id", "left_semi"))
 
-    job.run(milestones(job.on_time(streamed_creates_and_pays(job, source))), step, mode="update")
+    def punctual_milestones(events: DataFrame) -> DataFrame:
+        # A late row could overturn a verdict. Deduplication drops it; this aggregation would not.
+        return milestones(events.dropDuplicates() if job.options.live else events)
+
+    events = streamed_creates_and_pays(job, source).drop("seq")
+    job.run_settled([events], punctual_milestones, step, mode="update")
     return table

@@ -23,7 +23,7 @@ from eventlens.jobs.payments.bookings import (
 from eventlens.operators.joins import interval_join, outer_interval_join
 from eventlens.sinks.tables import Table
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import Carry, MicroBatch
+from eventlens.streaming.batches import Carry, MicroBatch, writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -59,7 +59,9 @@ def stream_tx_match(
     sides, wait = streamed_sides(job, orders, receipts), job.wait()
     if wait is not None:
         sides = [side.withWatermark("ts", interval_text(wait + MILLISECOND)) for side in sides]
-    return job.run_into(Table(spark, f"{output}/pairs"), tx_match(*sides, lower=lower, upper=upper))
+    table = Table(spark, f"{output}/pairs")
+    job.run(tx_match(*sides, lower=lower, upper=upper), writing_to(table))
+    return table
 
 
 def tx_reconcile(
@@ -86,7 +88,7 @@ def stream_tx_reconcile(
     def step(batch: MicroBatch) -> None:
         batch.write(table, reconciled_bookings(batch, batch.rows, recent, tolerance))
 
-    job.run(job.in_time_order(pay_bookings(order_events), receipt_bookings(receipt_events)), step)
+    job.run_in_time_order([pay_bookings(order_events), receipt_bookings(receipt_events)], step)
     return table
 
 

@@ -59,11 +59,11 @@ def stream_order_monitor(
         books = reconciled_bookings(batch, bookings, recent, tolerance)
         batch.write(table, _labelled(timeouts, "result_msg").union(_labelled(books, "status")))
 
-    events = job.in_time_order(
+    streams = [
         order_events.withColumn("is_order", F.lit(True)),
         receipt_events.withColumn("is_order", F.lit(False)),
-    )
-    job.run(events, step)
+    ]
+    job.run_in_time_order(streams, step)
     return table
 
 

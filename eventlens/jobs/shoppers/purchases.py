@@ -50,7 +50,7 @@ def stream_cart_abandonment(
     def step(batch: MicroBatch) -> None:
         batch.write(table, _outcomes(decided_starts(batch, batch.rows, open_carts, pattern)))
 
-    job.run(job.in_time_order(pattern.relevant(_item_actions(behavior))), step)
+    job.run_in_time_order([pattern.relevant(_item_actions(behavior))], step)
     return table
 
 

@@ -5,6 +5,7 @@ per-user step as one row per pane.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def stream_user_sessions(
         batch.write(table, sessions.where(is_closed))
         open_sessions.hand_on(batch, sessions.where(~is_closed))
 
-    job.run(_pieces(job.watermarked(events), pane), step)
+    job.run_settled([events.select("user_id", "behavior", "ts")], partial(_pieces, pane=pane), step)
     return table
 
 

@@ -58,7 +58,7 @@ def stream_unique_visitors_bitmap(
     ones to the stored counts.
     """
     job = StreamJob(spark, output, options)
-    slots = job.watermarked(_slots(streamed_visits(job, source), bits, multiplier))
+    slots = job.expiring(_slots(streamed_visits(job, source), bits, multiplier))
     newly_set = first_sightings(slots, *window_keys(slots, size), "slot").select("window_end")
     table = KeyedTable(spark, f"{output}/unique_visitors", ["window_end"])
 
@@ -70,7 +70,7 @@ def stream_unique_visitors_bitmap(
             counts = both.groupBy("window_end").agg(F.sum("uv").alias("uv"))
         batch.write(table, counts)
 
-    job.run(newly_set, step, mode="update", timed=False)
+    job.run(newly_set, step, mode="update")
     return table
 
 

@@ -1,6 +1,7 @@
 """Several traffic figures at once, from one reading of the events."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.events import views
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.streams import Source
+from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -33,7 +35,9 @@ def stream_traffic_dashboard(
     job = StreamJob(spark, output, options)
     behavior = job.events(source, BEHAVIOR, required=["behavior", "ts"])
     table = KeyedTable(spark, f"{output}/dashboard", ["window_end"])
-    return job.run_into(table, _tallies(job.watermarked(views(behavior)), size), _figures)
+    viewed = views(behavior).select("user_id", "item_id", "ts")
+    job.run_settled([viewed], partial(_tallies, size=size), writing_to(table, _figures))
+    return table
 
 
 def _tallies(viewed: DataFrame, size: timedelta) -> DataFrame:

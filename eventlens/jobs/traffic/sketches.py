@@ -11,6 +11,7 @@ from eventlens.operators.windows import per_window
 from eventlens.sinks.tables import KeyedTable, Table, save_snapshot
 from eventlens.sources.events import views
 from eventlens.sources.streams import Source
+from eventlens.streaming.batches import writing_to
 from eventlens.streaming.bloom import probably_new
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
@@ -34,9 +35,10 @@ def stream_unique_visitors_approx(
 ) -> Table:
     """Keep each window's visitor estimate current in a keyed table, with one sketch as state."""
     job = StreamJob(spark, output, options)
-    estimates = _estimates(job.watermarked(streamed_visits(job, source)), size)
+    estimates = _estimates(job.expiring(streamed_visits(job, source)), size)
     table = KeyedTable(spark, f"{output}/visitor_estimates", ["window_end"])
-    return job.run_into(table, estimates, mode="update")
+    job.run(estimates, writing_to(table), mode="update")
+    return table
 
 
 def save_visitor_summaries(behavior: DataFrame, output: str) -> Table:
@@ -70,7 +72,9 @@ def stream_new_visitors(
     # A visitor must find the same shard in every run, so the first run fixes their number.
     shards = job.remembered("shards", spark.sparkContext.defaultParallelism)
     announced = probably_new(streamed_visits(job, source), "user_id", size, shards, job.wait())
-    return job.run_into(Table(spark, f"{output}/new_visitors"), announced)
+    table = Table(spark, f"{output}/new_visitors")
+    job.run(announced, writing_to(table))
+    return table
 
 
 def _sketch() -> Column:

@@ -1,6 +1,7 @@
 """Counts and means over page views."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from eventlens.sinks.tables import Table
 from eventlens.sources.events import having, views
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.streams import Source
+from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
-from eventlens.streaming.patterns import run_sliding
+from eventlens.streaming.patterns import writing_closed_windows
 
 
 def page_views(behavior: DataFrame, *, size: timedelta = HOUR) -> DataFrame:
@@ -34,10 +36,10 @@ def stream_page_views(
     options: StreamOptions = TO_THE_END,
 ) -> Table:
     """Write each window's number of page views when the window closes."""
-    job = StreamJob(spark, output, options)
-    behavior = job.events(source, BEHAVIOR, required=["behavior", "ts"])
-    counts = _count_views(job.watermarked(views(behavior)), size)
-    return job.run_into(Table(spark, f"{output}/page_views"), counts)
+    job, table = StreamJob(spark, output, options), Table(spark, f"{output}/page_views")
+    viewed = views(job.events(source, BEHAVIOR, required=["behavior", "ts"])).select("ts")
+    job.run_settled([viewed], partial(_count_views, size=size), writing_to(table))
+    return table
 
 
 def _count_views(viewed: DataFrame, size: timedelta) -> DataFrame:
@@ -99,9 +101,14 @@ def stream_window_average(
     """Write each sliding window's mean per key when the window closes."""
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
     behavior = job.events(source, BEHAVIOR, required=[key, value, "behavior", "ts"])
-    panes = _value_panes(job.watermarked(views(behavior)), key, value, slide)
-    table, of_time = Table(spark, f"{output}/window_average"), _is_time(behavior, value)
-    return run_sliding(job, table, panes, windows, lambda rows: _means(rows, windows, key, of_time))
+    table = Table(spark, f"{output}/window_average")
+    means = partial(_means, windows=windows, key=key, of_time=_is_time(behavior, value))
+    job.run_settled(
+        [views(behavior).select(*sorted({key, value, "ts"}))],
+        partial(_value_panes, key=key, value=value, slide=slide),
+        writing_closed_windows(job, table, windows, means),
+    )
+    return table
 
 
 def _is_time(rows: DataFrame, column: str) -> bool:

@@ -1,6 +1,7 @@
 """Exact numbers of distinct visitors."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,16 +12,17 @@ from eventlens.sinks.tables import Table
 from eventlens.sources.events import views
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.streams import Source
+from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
-from eventlens.streaming.patterns import run_sliding
+from eventlens.streaming.patterns import writing_closed_windows
 
 VISIT_FIELDS = ("user_id", "behavior", "ts")
 
 
 def streamed_visits(job: StreamJob, source: Source) -> DataFrame:
     """A job's stream of page views by known users."""
-    return views(job.events(source, BEHAVIOR, required=VISIT_FIELDS))
+    return views(job.events(source, BEHAVIOR, required=VISIT_FIELDS)).select("user_id", "ts")
 
 
 def unique_visitors(behavior: DataFrame, *, size: timedelta = HOUR) -> DataFrame:
@@ -37,9 +39,10 @@ def stream_unique_visitors(
     options: StreamOptions = TO_THE_END,
 ) -> Table:
     """Write each window's exact number of visitors when the window closes."""
-    job = StreamJob(spark, output, options)
-    visitors = _visitors(job.watermarked(streamed_visits(job, source)), size)
-    return job.run_into(Table(spark, f"{output}/unique_visitors"), visitors, _count_visitors)
+    job, table = StreamJob(spark, output, options), Table(spark, f"{output}/unique_visitors")
+    step = writing_to(table, _count_visitors)
+    job.run_settled([streamed_visits(job, source)], partial(_visitors, size=size), step)
+    return table
 
 
 def sliding_unique_visitors(
@@ -60,9 +63,10 @@ def stream_sliding_unique_visitors(
 ) -> Table:
     """Write each sliding window's exact number of visitors when the window closes."""
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
-    panes = _visitors(job.watermarked(streamed_visits(job, source)), slide)
     table = Table(spark, f"{output}/sliding_unique_visitors")
-    return run_sliding(job, table, panes, windows, lambda rows: _count_sliding(rows, windows))
+    step = writing_closed_windows(job, table, windows, partial(_count_sliding, windows=windows))
+    job.run_settled([streamed_visits(job, source)], partial(_visitors, size=slide), step)
+    return table
 
 
 def visitor_retention(behavior: DataFrame) -> DataFrame:

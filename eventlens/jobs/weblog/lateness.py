@@ -96,7 +96,7 @@ def save_url_count_revisions(
 
 
 def _with_clock(log: DataFrame) -> DataFrame:
-    parsed = requests(log).select("seq", "ts", "url")
+    parsed = checkpointed(requests(log).select("seq", "ts", "url"))
     return scan(parsed, [], by_arrival(), clock=before(F.max, F.col("ts")))
 
 

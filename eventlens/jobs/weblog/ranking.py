@@ -77,7 +77,6 @@ def stream_hot_urls(
     parsed = parse_requests(job.open(source, ACCESS_LOG), zone)
     # A pane takes requests for as long as the last window that holds it can be revised.
     hold = size + grace
-    timed = job.watermarked(job.accept(parsed, ACCESS_LOG, ACCESS_LOG.columns), DISORDER, hold)
     rankings = KeyedTable(spark, f"{output}/hot_urls", ["window_end"])
     reports = KeyedTable(spark, f"{output}/reports", ["window_end"])
     carry = job.carry("panes")
@@ -93,8 +92,15 @@ def stream_hot_urls(
         if report:
             batch.write(reports, REPORT.render(rankings.read_version(batch.id), "url"))
 
-    # Only a live job needs to hear of a pane before the pane is complete.
-    job.run(count_per_window(timed, slide, "url"), step, mode="update" if options.live else "append")
+    job.run_settled(
+        [job.accept(parsed, ACCESS_LOG, ACCESS_LOG.columns).select("url", "ts")],
+        lambda timed: count_per_window(timed, slide, "url"),
+        step,
+        wait=DISORDER,
+        hold=hold,
+        # Only a live job needs to hear of a pane before the pane is complete.
+        mode="update" if options.live else "append",
+    )
     return rankings
 
 

@@ -11,11 +11,22 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def computed_once(expression: Column) -> Column:
-    """``expression``, evaluated once per row however often later steps use it.
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are evaluated once per row, however often later steps use them.
 
     The optimizer pushes a filter through a projection by pasting the projected expression into
     every place where the filter names it, so a line would be parsed again for each field that is
     checked. It does not push through a generator.
     """
-    return F.explode(F.array(expression))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Spread ``rows`` over all cores if ``scan``, a batch read of their files, would not.
+
+    Text compresses well and is costly to parse, so a few small files can hold much work. Input of
+    any size to speak of has enough splits and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "seq") if scan.rdd.getNumPartitions() < cores else rows

@@ -1,5 +1,8 @@
 """The CSV wire format: no header, no quoting, times in epoch seconds, surplus fields ignored."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +21,25 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The reason is the first that applies of ``blank``, ``too_few_fields``, ``bad_id`` and
     ``bad_time``. Text fields are never bad, and an empty one stays empty.
     """
-    parsed = _with_fields(lines).withColumns(_typed_fields(feed))
-    return parsed.withColumn("reason", _reason(feed)).drop("fields")
+    values = {name: _field(place, kind) for place, (name, kind) in enumerate(feed.fields.items())}
+    unreadable = [(kind, F.col(name).isNull()) for name, kind in feed.fields.items()]
+    parsed = computed_once(_with_fields(lines), **values)
+    return parsed.withColumn("reason", _reason(F.lit(len(values)), unreadable)).drop("fields")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` to lines of mixed feeds, each checked against the layout of its ``feed``."""
-    reason = F.lit("unknown_feed")
+    width = F.coalesce(*(F.when(F.col("feed") == f.name, len(f.fields)) for f in CSV_FEEDS))
+    feeds_with = defaultdict(list)
     for feed in CSV_FEEDS:
-        reason = F.when(F.col("feed") == feed.name, _reason(feed)).otherwise(reason)
-    return _with_fields(lines).withColumn("reason", reason).drop("fields")
+        for place_and_kind in enumerate(feed.fields.values()):
+            feeds_with[place_and_kind].append(feed.name)
+    unreadable = [
+        (kind, F.col("feed").isin(names) & _field(place, kind).isNull())
+        for (place, kind), names in sorted(feeds_with.items())
+    ]
+    reason = F.when(width.isNull(), "unknown_feed").otherwise(_reason(width, unreadable))
+    return computed_once(_with_fields(lines), reason=reason).drop("fields")
 
 
 def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -52,30 +64,24 @@ def format_lines(events: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", computed_once(F.split("line", ",")))
-
-
-def _typed_fields(feed: Feed) -> dict[str, Column]:
-    return {
-        name: _typed(trimmed(F.get("fields", position)), kind)
-        for position, (name, kind) in enumerate(feed.fields.items())
-    }
+    return computed_once(lines, fields=F.split("line", ","))
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _field(place: int, kind: str) -> Column:
+    text = F.get("fields", place)
     if kind == "string":
-        return text
+        return trimmed(text)
     if kind == "timestamp":
         in_range = whole_number(text, "bigint").between(0, LAST_SECOND)
         return F.when(in_range, F.timestamp_seconds(text.try_cast("bigint")))
     return whole_number(text, kind)
 
 
-def _reason(feed: Feed) -> Column:
-    values = _typed_fields(feed)
+def _reason(width: Column, unreadable: Sequence[tuple[str, Column]]) -> Column:
+    """``unreadable`` holds each field's type and the test for its being bad, in wire order."""
     reason = F.when(F.col("line").isNull() | (trimmed("line") == ""), "blank")
-    reason = reason.when(F.size("fields") < len(feed.fields), "too_few_fields")
-    for name, kind in feed.fields.items():
+    reason = reason.when(F.size("fields") < width, "too_few_fields")
+    for kind, is_bad in unreadable:
         if kind != "string":
-            reason = reason.when(values[name].isNull(), "bad_time" if name == "ts" else "bad_id")
+            reason = reason.when(is_bad, "bad_time" if kind == "timestamp" else "bad_id")
     return reason

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.plans.hints import on_all_cores
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,13 +28,19 @@ class Feed:
     def schema(self) -> str:
         return ", ".join(["seq bigint", *(f"{name} {kind}" for name, kind in self.fields.items())])
 
+    @property
+    def is_text(self) -> bool:
+        """Whether the feed is stored as raw text, which every job has to parse."""
+        return self.raw_column in self.fields
+
     def path(self, data_dir: str) -> str:
         """Where this feed's table lies in a folder of tables."""
         return f"{data_dir.rstrip('/')}/{self.table}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """This feed's table from a folder of tables."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return on_all_cores(rows, scan=rows) if self.is_text else rows
 
 
 BEHAVIOR = Feed(
@@ -73,3 +81,4 @@ CSV_LINES = Feed("csv_line", "csv_line", dict(feed="string", file_name="string",
 
 CSV_FEEDS = (BEHAVIOR, AD_CLICKS, LOGINS, ORDERS, RECEIPTS)
 EVENT_FEEDS = (*CSV_FEEDS, MARKETING)
+FEEDS = {feed.name: feed for feed in (*EVENT_FEEDS, ACCESS_LOG, USAGE_MESSAGES, DEVICE_MESSAGES)}

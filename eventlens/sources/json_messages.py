@@ -1,31 +1,31 @@
 """JSON messages, read with or without a declared schema."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.functions import variants
+from eventlens.functions.text import trimmed
 from eventlens.functions.variants import Defect
 from eventlens.plans.hints import computed_once
 
+SEAL = secrets.randbits(62)
+
 
 def with_document(messages: DataFrame) -> DataFrame:
     """Add ``document``: the parsed ``message`` if it is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores whatever follows. So the message is
-    parsed as the first element of an array whose second element must turn out to be the message's
-    own hash. An object that repeats a key counts as malformed.
+    parsed as the first element of an array, whose second element must turn out to be a number that
+    the sender cannot know. An object that repeats a key counts as malformed.
     """
-    seal = F.xxhash64("message").cast("string")
-    sealed = F.concat(F.lit("["), F.col("message"), F.lit(',"'), seal, F.lit('"]'))
-    is_one_value = F.try_variant_get("sealed", "$[1]", "string") == seal
-    is_object = F.col("message").rlike(r"\A\s*\{")
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col("message"), F.lit(f",{SEAL}]")))
+    is_one_value = F.try_variant_get("sealed", "$[1]", "bigint") == SEAL
+    is_object = trimmed("message").startswith("{")
     document = F.when(is_one_value & is_object, variants.at(F.col("sealed"), "$[0]"))
-    return (
-        messages.withColumn("sealed", computed_once(F.try_parse_json(sealed)))
-        .withColumn("document", computed_once(document))
-        .drop("sealed")
-    )
+    return computed_once(computed_once(messages, sealed=sealed), document=document).drop("sealed")
 
 
 def parse_records(messages: DataFrame, schema: str) -> DataFrame:
@@ -41,9 +41,5 @@ def parse_records(messages: DataFrame, schema: str) -> DataFrame:
     reason = F.when(document.isNull(), "not_an_object").otherwise(
         F.get(reasons, variants.defect(document, record_type))
     )
-    return (
-        with_document(messages)
-        .withColumn("reason", computed_once(reason))
-        .withColumn("record", document.try_cast(record_type))
-        .drop("document")
-    )
+    checked = computed_once(with_document(messages), reason=reason)
+    return checked.withColumn("record", document.try_cast(record_type)).drop("document")

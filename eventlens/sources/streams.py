@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from eventlens.plans.hints import on_all_cores
 from eventlens.sinks import files
 from eventlens.sources.csv_lines import lines_of
 from eventlens.sources.feeds import CSV_LINES, Feed
@@ -37,6 +38,11 @@ class Subscription:
             path = re.sub(r"([^/]+)$", r"{\1}", path)
         return reader.option("recursiveFileLookup", True).load(path)
 
+    def read_numbered_text(self, path: str, schema: str) -> DataFrame:
+        """A stream of Parquet files whose rows have a ``seq`` and text that is yet to be parsed."""
+        scan = self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+        return on_all_cores(self.read_files(path, "parquet", schema), scan)
+
 
 class Source(Protocol):
     """Anything that a streaming job can read."""
@@ -51,6 +57,8 @@ class ParquetSource:
     path: str
 
     def stream(self, subscription: Subscription) -> DataFrame:
+        if subscription.feed.is_text:
+            return subscription.read_numbered_text(self.path, subscription.feed.schema)
         return subscription.read_files(self.path, "parquet", subscription.feed.schema)
 
 
@@ -61,7 +69,7 @@ class CsvLineSource:
     path: str
 
     def stream(self, subscription: Subscription) -> DataFrame:
-        lines = subscription.read_files(self.path, "parquet", CSV_LINES.schema)
+        lines = subscription.read_numbered_text(self.path, CSV_LINES.schema)
         return lines_of(lines, subscription.feed).select("seq", "line")
 
 

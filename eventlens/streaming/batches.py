@@ -1,6 +1,7 @@
 """What a job's ``foreachBatch`` step works with."""
 
 from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ class MicroBatch:
 
     id: int
     rows: DataFrame
+    is_empty: bool
     watermark: Watermark
     previous_watermark: Watermark
     options: StreamOptions
@@ -36,6 +38,19 @@ class MicroBatch:
             print_version(table, self.id, self.options.label)
 
 
+Step = Callable[[MicroBatch], None]
+
+
+def writing_to(table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Step:
+    """The step that writes ``finish`` of each micro-batch to ``table``."""
+
+    def step(batch: MicroBatch) -> None:
+        if batch.id == 0 or not batch.is_empty:
+            batch.write(table, finish(batch.rows))
+
+    return step
+
+
 class Carry:
     """Rows that each micro-batch hands to the next, such as orders that are still open.
 

@@ -6,32 +6,24 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.functions.times import interval_text
 from eventlens.operators.windows import EVENT_CLOCK
-from eventlens.plans.settings import using_settings, where_unset
+from eventlens.plans.settings import using_settings
 from eventlens.sinks import files
 from eventlens.sinks.tables import Table
 from eventlens.sources.csv_lines import parse_lines
 from eventlens.sources.events import missing_field, stop_at_bad_row
 from eventlens.sources.feeds import Feed
 from eventlens.sources.streams import Source, Subscription
-from eventlens.streaming.batches import Carry, MicroBatch
+from eventlens.streaming.batches import Carry, MicroBatch, Step
 from eventlens.streaming.landing import land
 from eventlens.streaming.options import StreamOptions, Until
-from eventlens.streaming.watermarks import Watermark, with_watermark
+from eventlens.streaming.queries import run_queries
+from eventlens.streaming.watermarks import END_OF_INPUT, Watermark, announce_end, with_watermark
 
-# State is kept on disk rather than on the heap, unless the session chooses otherwise.
-STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-Step = Callable[[MicroBatch], None]
+NO_WAIT = timedelta(0)
 
 
 class StreamJob:
@@ -49,18 +41,16 @@ class StreamJob:
 
     def open(self, source: Source, feed: Feed) -> DataFrame:
         """The source as a stream with ``seq``: typed rows, or text in the feed's raw column."""
-        own_folder = self._state_folder(f"source_{feed.name}")
-        subscription = Subscription(self.spark, feed, own_folder, self.options.files_per_batch)
-        rows = source.stream(subscription)
+        folder = self._state_path(f"source_{feed.name}")
+        rows = source.stream(Subscription(self.spark, feed, folder, self.options.files_per_batch))
         if "seq" in rows.columns:
             return rows
-        table = self.landed(feed)
+        table, writer = self.landed(feed), self._writer(rows, f"landing_{feed.name}")
         files.make_folder(self.spark, table.path)
-        writer = self._writer(rows, f"landing_{feed.name}")
-        self._landings.append(writer.foreachBatch(lambda df, n: land(df, n, table, feed.raw_column)))
-        # Taking landed files a few at a time could split a batch out of order.
-        landed = Subscription(self.spark, feed, own_folder)
-        return landed.read_files(table.path, "parquet", f"seq bigint, {feed.raw_column} string")
+        self._landings.append(writer.foreachBatch(partial(land, table, feed.raw_column)))
+        # Landed files are read without a limit, which could split a batch out of order.
+        landed = Subscription(self.spark, feed, folder)
+        return landed.read_numbered_text(table.path, f"seq bigint, {feed.raw_column} string")
 
     def landed(self, feed: Feed) -> Table:
         """The table in which this job numbers and keeps the feed's bare text."""
@@ -88,128 +78,127 @@ class StreamJob:
         self._queries.append(writer.option("path", f"{self.output}/rejects/{feed.name}"))
         return checked.where(is_sound).drop("reason")
 
-    def wait(self, default: timedelta = timedelta(0)) -> timedelta | None:
+    def wait(self, default: timedelta = NO_WAIT) -> timedelta | None:
         """How long this run waits for out-of-order events; None means to the end of the input."""
         if not self.options.live:
             return None
         return default if self.options.wait is None else self.options.wait
 
-    def watermarked(
-        self, events: DataFrame, wait: timedelta = timedelta(0), hold: timedelta = timedelta(0)
-    ) -> DataFrame:
-        """Add the watermark. ``wait`` is the job's default; ``hold`` is added to any wait."""
-        files.make_folder(self.spark, self._state_folder("end"))
-        chosen = self.wait(wait)
-        delay = None if chosen is None else chosen + hold
-        return with_watermark(events, delay, self._state_folder("end"))
-
-    def on_time(self, events: DataFrame) -> DataFrame:
-        """Add the watermark and drop late rows, which an aggregation without windows would keep."""
-        watermarked = self.watermarked(events)
-        # Rows differ in seq, so late ones are all that this removes.
-        return watermarked.dropDuplicates() if self.options.live else watermarked
-
-    def in_time_order(self, *streams: DataFrame, wait: timedelta = timedelta(0)) -> DataFrame:
-        """Merge streams, holding each event until the slowest stream has passed it.
-
-        Every micro-batch then holds only events later than those of the batch before. The state
-        is keyed by the whole row, so a hot key spreads over all partitions.
-        """
-        merge = partial(DataFrame.unionByName, allowMissingColumns=True)
-        events = reduce(merge, (self.watermarked(stream, wait) for stream in streams))
-        return events.groupBy(*events.columns).count().drop(EVENT_CLOCK, "count")
+    def expiring(self, events: DataFrame) -> DataFrame:
+        """For results that are kept current: let a live job forget windows that have closed."""
+        return self._watermarked(events, self.wait()) if self.options.live else events
 
     def carry(self, name: str) -> Carry:
         """A place for rows that one micro-batch hands to the next."""
-        return Carry(self.spark, self._state_folder(f"carry_{name}"))
+        return Carry(self.spark, self._state_path(f"carry_{name}"))
 
     def remembered(self, name: str, value: int) -> int:
         """``value`` in the job's first run, and that first value in every later run."""
-        note = self._state_folder(name)
+        note = self._state_path(name)
         if not files.exists(self.spark, note):
-            files.write_note(self.spark, note, str(value))
+            files.write_note(self.spark, note, str(int(value)))
         return int(files.read_note(self.spark, note))
 
-    def run(self, rows: DataFrame, step: Step, *, mode: str = "append", timed: bool = True) -> None:
-        """Run the job, calling ``step`` for each micro-batch of ``rows`` that is not empty.
+    def run(self, rows: DataFrame, step: Step, *, mode: str = "append") -> None:
+        """Run a job that waits for nothing: ``step`` gets each micro-batch of ``rows``."""
+        self._run_main(rows, mode, partial(self._take_batch, step))
 
-        A ``timed`` step is also called when only the watermark has moved.
-        """
-        writer = self._writer(rows, "main").outputMode(mode)
-        self._queries.append(writer.foreachBatch(partial(self._take_batch, step, timed)))
-        if self.options.until == Until.STOPPED:
-            self._run_queries(self._landings + self._queries)
-            return
-        self.run_landings()
-        if self.options.until == Until.END:
-            if self.options.files_per_batch:
-                # The end would be seen in the first micro-batch, ahead of most of the files.
-                self._run_queries(self._queries)
-            self._announce_end()
-        self._run_queries(self._queries)
-
-    def run_into(
+    def run_settled(
         self,
-        table: Table,
-        rows: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        streams: Sequence[DataFrame],
+        aggregate: Callable[[DataFrame], DataFrame],
+        step: Step,
         *,
+        wait: timedelta = NO_WAIT,
+        hold: timedelta = NO_WAIT,
         mode: str = "append",
-    ) -> Table:
-        """Run a job that writes ``finish`` of each micro-batch to ``table``."""
-        self.run(rows, lambda batch: batch.write(table, finish(batch.rows)), mode=mode, timed=False)
-        return table
+    ) -> None:
+        """Run a job that waits for event time: ``step`` gets what the watermark settles.
+
+        ``aggregate`` is applied to the merged streams, whose watermark follows the slowest. It
+        trails by the waiting time, of which ``wait`` is the job's default, plus ``hold``.
+
+        If the job's first run finds its whole input in one micro-batch, there is nothing to wait
+        for. ``aggregate`` then runs inside that batch, which spares the state store a copy of it.
+        """
+        ends = self.options.until == Until.END
+        if self.remembered("single_batch", ends and not self.options.files_per_batch):
+            self._run_main(_merged(streams), "append", partial(self._take_all, aggregate, step))
+            return
+        waiting_time = self.wait(wait)
+        delay = None if waiting_time is None else waiting_time + hold
+        rows = aggregate(_merged([self._watermarked(stream, delay) for stream in streams]))
+        self._run_main(rows, mode, partial(self._take_batch, step))
+        if ends:
+            announce_end(self.spark, self._state_path("end"))
+            run_queries(self.spark, self._queries)
+
+    def run_in_time_order(
+        self, streams: Sequence[DataFrame], step: Step, *, wait: timedelta = NO_WAIT
+    ) -> None:
+        """Run a job whose ``step`` gets events, all later than those of the micro-batch before."""
+
+        def held_back(events: DataFrame) -> DataFrame:
+            # The state is keyed by the whole row, so a hot key spreads over all partitions.
+            held = events.groupBy(*events.columns).count() if events.isStreaming else events
+            return held.drop(EVENT_CLOCK, "count")
+
+        self.run_settled(streams, held_back, step, wait=wait)
 
     def run_landings(self) -> None:
         """Run only the landing of bare text."""
-        self._run_queries(self._landings)
+        run_queries(self.spark, self._landings)
 
-    def _take_batch(self, step: Step, timed: bool, rows: DataFrame, batch_id: int) -> None:
+    def _run_main(self, rows: DataFrame, mode: str, take: Callable[[DataFrame, int], None]) -> None:
+        self._queries.append(self._writer(rows, "main").outputMode(mode).foreachBatch(take))
+        if self.options.until == Until.STOPPED:
+            run_queries(self.spark, self._landings + self._queries)
+        else:
+            self.run_landings()
+            run_queries(self.spark, self._queries)
+
+    def _take_batch(self, step: Step, rows: DataFrame, batch_id: int) -> None:
         watermark, previous = (
-            Watermark.of_batch(self.spark, self._state_folder("main"), number)
+            Watermark.of_batch(self.spark, self._state_path("main"), number)
             for number in (batch_id, batch_id - 1)
         )
-        if previous.input_ended:
-            raise RuntimeError(f"new input for {self.output}, whose input was declared complete")
-        # An empty first batch still creates the result table, unless the end of input will.
-        is_due = watermark != previous if timed and self._has_watermark() else batch_id == 0
         rows.persist()
         try:
             # Counting runs the stateful stage exactly once, whatever the step goes on to do.
-            if rows.count() or is_due:
-                # Spark turns adaptive execution off for a stateful query; the step is batch work.
-                with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    step(MicroBatch(batch_id, rows, watermark, previous, self.options))
+            is_empty = rows.count() == 0
+            batch = MicroBatch(batch_id, rows, is_empty, watermark, previous, self.options)
+            # The first batch creates the result table even if it has nothing to put there.
+            if not is_empty or watermark != previous or previous.input_ended or batch_id == 0:
+                self._call(step, batch)
         finally:
             rows.unpersist()
 
-    def _has_watermark(self) -> bool:
-        return files.exists(self.spark, self._state_folder("end"))
+    def _take_all(
+        self, aggregate: Callable[[DataFrame], DataFrame], step: Step, rows: DataFrame, batch_id: int
+    ) -> None:
+        previous = END_OF_INPUT if batch_id else Watermark()
+        batch = MicroBatch(batch_id, aggregate(rows), False, END_OF_INPUT, previous, self.options)
+        self._call(step, batch)
 
-    def _announce_end(self) -> None:
-        marker = f"{self._state_folder('end')}/end"
-        if self._has_watermark() and not files.exists(self.spark, marker):
-            files.write_note(self.spark, marker, "end of input\n")
+    def _call(self, step: Step, batch: MicroBatch) -> None:
+        if batch.previous_watermark.input_ended:
+            raise RuntimeError(f"new input for {self.output}, whose input was declared complete")
+        # Spark turns adaptive execution off for a stateful query, but the step is batch work.
+        with using_settings(batch.rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            step(batch)
 
-    def _run_queries(self, writers: Sequence[DataStreamWriter]) -> None:
-        # The number of state partitions is fixed by the first run, and 200 suits few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        running: list[StreamingQuery] = []
-        try:
-            with using_settings(self.spark, where_unset(self.spark, STATE_STORE_DEFAULTS | partitions)):
-                running.extend(writer.start() for writer in writers)
-            # Waiting on each in turn notices a failed query while the others are still running.
-            while not all([query.awaitTermination(1) for query in running]):
-                pass
-        finally:
-            for query in running:
-                query.stop()
+    def _watermarked(self, events: DataFrame, delay: timedelta | None) -> DataFrame:
+        return with_watermark(events, delay, self._state_path("end"))
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", self._state_folder(name))
+        writer = rows.writeStream.option("checkpointLocation", self._state_path(name))
         if self.options.until == Until.STOPPED:
             return writer.trigger(processingTime=interval_text(self.options.every))
         return writer.trigger(availableNow=True)
 
-    def _state_folder(self, name: str) -> str:
+    def _state_path(self, name: str) -> str:
         return f"{self.output}/state/{name}"
+
+
+def _merged(streams: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)

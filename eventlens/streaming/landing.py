@@ -14,7 +14,7 @@ from eventlens.sinks.tables import Table
 PLACE_BITS = 38
 
 
-def land(lines: DataFrame, batch_id: int, table: Table, column: str) -> None:
+def land(table: Table, column: str, lines: DataFrame, batch_id: int) -> None:
     """Store a micro-batch of ``origin`` and ``text`` as ``seq`` and ``column``.
 
     A task reads the lines of an origin in order, so only the sizes of these pieces, not the lines,

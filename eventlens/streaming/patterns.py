@@ -9,7 +9,7 @@ from eventlens.functions.times import shifted
 from eventlens.operators.sequences import FollowedBy
 from eventlens.operators.windows import Sliding
 from eventlens.sinks.tables import Table
-from eventlens.streaming.batches import Carry, MicroBatch
+from eventlens.streaming.batches import Carry, MicroBatch, Step
 from eventlens.streaming.job import StreamJob
 
 Finish = Callable[[DataFrame], DataFrame]
@@ -28,17 +28,14 @@ def closed_windows(
     return finish(panes).where(batch.just_passed("window_end"))
 
 
-def run_sliding(
-    job: StreamJob, table: Table, panes: DataFrame, windows: Sliding, finish: Finish
-) -> Table:
-    """Run a job that writes each sliding window once, when it closes."""
+def writing_closed_windows(job: StreamJob, table: Table, windows: Sliding, finish: Finish) -> Step:
+    """The step that takes closed panes and writes each sliding window once, when it closes."""
     carry = job.carry("panes")
 
     def step(batch: MicroBatch) -> None:
         batch.write(table, closed_windows(batch, batch.rows, carry, windows, finish))
 
-    job.run(panes, step)
-    return table
+    return step
 
 
 def decided_starts(

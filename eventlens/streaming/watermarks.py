@@ -1,8 +1,8 @@
 """Watermarks for inputs that may end.
 
 Spark closes a window only when a later event arrives, so the last windows of a finite input would
-stay open for ever. Every job therefore also listens to a folder of its own. A file there stands for
-one event in the far future, which moves the watermark past everything and is then filtered out.
+stay open for ever. Every job therefore also listens to a folder of its own. It ends its input with
+one event there, far in the future, which moves the watermark past all others and is filtered out.
 """
 
 import json
@@ -12,29 +12,40 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MILLISECOND, interval_text, micros
+from eventlens.functions.times import MILLISECOND, SECOND, interval_text, micros
 from eventlens.operators.windows import EVENT_CLOCK
 from eventlens.sinks import files
 
 # Longer than the span of any real event times, yet twice this still fits a timestamp.
 FOREVER = timedelta(days=365 * 100_000)
+LAST_EVENT_SECONDS = 2 * FOREVER // SECOND
 
 
 def with_watermark(events: DataFrame, wait: timedelta | None, end_folder: str) -> DataFrame:
     """Add the watermarked clock to a stream. With no ``wait``, only the end of input moves it."""
-    end_of_time = F.timestamp_micros(F.lit(micros(2 * FOREVER)))
-    end = events.sparkSession.readStream.text(end_folder).select(end_of_time.alias(EVENT_CLOCK))
+    spark = events.sparkSession
     # Spark drops rows at or before the watermark, and starts the watermark at the epoch. Hence the
-    # extra millisecond of delay, and the floor under the clock.
+    # floor under the clock, and the extra millisecond of delay.
+    clocked = events.withColumn(EVENT_CLOCK, F.greatest("ts", F.timestamp_millis(F.lit(1))))
     delay = FOREVER if wait is None else wait + MILLISECOND
+    # All columns are made nullable, or the schema of the state would change when the end comes.
+    nullable = {name: F.when(F.col("ts").isNotNull(), F.col(name)) for name in clocked.columns}
+    files.make_folder(spark, end_folder)
     return (
-        events.withColumn(EVENT_CLOCK, F.greatest("ts", F.timestamp_millis(F.lit(1))))
-        .unionByName(end, allowMissingColumns=True)
+        clocked.withColumns(nullable)
+        .union(spark.readStream.schema(clocked.schema).json(end_folder))
         .withWatermark(EVENT_CLOCK, interval_text(delay))
-        .where(F.col(EVENT_CLOCK) < end_of_time)
+        .where(F.unix_seconds(EVENT_CLOCK) < LAST_EVENT_SECONDS)
     )
 
 
+def announce_end(spark: SparkSession, end_folder: str) -> None:
+    """Declare that no more input will come to the streams that listen to ``end_folder``."""
+    path = f"{end_folder}/end.json"
+    if not files.exists(spark, path):
+        files.write_note(spark, path, json.dumps({EVENT_CLOCK: LAST_EVENT_SECONDS}))
+
+
 @dataclass(frozen=True)
 class Watermark:
     """The event time up to which input is complete, in epoch milliseconds; 0 before any is."""
@@ -56,10 +67,13 @@ class Watermark:
 
     @property
     def input_ended(self) -> bool:
-        return self.millis >= FOREVER // MILLISECOND
+        return self.millis >= END_OF_INPUT.millis
 
     def passed(self, ts: Column | str) -> Column:
         """True where no event at or before ``ts`` is still to come."""
-        if not self.millis:
-            return F.lit(False)
+        if not self.millis or self.input_ended:
+            return F.lit(self.input_ended)
         return F.unix_micros(ts) <= self.millis * micros(MILLISECOND)
+
+
+END_OF_INPUT = Watermark(FOREVER // MILLISECOND)
