@@ -33,7 +33,7 @@ def purchase_propensity(behavior: DataFrame, output: str) -> DataFrame:
     today = last - last % HOURS_PER_DAY
     history = hourly.where(F.col("hour") < today)
     # A history shorter than two days is split in the middle instead.
-    rehearsal = max(today - HOURS_PER_DAY, (first + today + 1) // 2)
+    rehearsal = max(today - HOURS_PER_DAY, (first + today) // 2)
     model = save_snapshot(_fit(_examples(history, first, rehearsal)), f"{output}/model")
 
     weights = model.read().first()

@@ -87,6 +87,9 @@ class Table:
             routes = (F.when(F.expr(condition), name) for name, condition in self.outputs.items())
             writer = rows.withColumn("output", F.coalesce(*routes)).write.partitionBy("output")
         writer.format(self.file_format).save(folder)
+        if self.outputs and not any("=" in name for name in files.names_in(self.spark, folder)):
+            # A partitioned write of no rows leaves no file from which to learn the columns.
+            rows.limit(0).write.format(self.file_format).save(folder, mode="append")
 
 
 class SnapshotTable(Table):
