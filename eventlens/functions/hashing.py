@@ -1,14 +1,16 @@
 """The polynomial hash that places a visitor in a bitmap."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_BITMAP_SIZE = 2**31
-LONGEST_ID = len(str(-(2**63)))
+DIGITS = len(str(2**63))
 
 
-def bitmap_slot(identifier: Column, size: int, multiplier: int) -> Column:
-    """The bit, from 0 to ``size - 1``, that stands for an integer id.
+def bitmap_slot(column: str, size: int, multiplier: int) -> Column:
+    """The bit, from 0 to ``size - 1``, that stands for the integer id in ``column``.
 
     The hash starts at 0 and takes ``h = (h * multiplier + character) mod size`` over the id's
     decimal text, which it goes through once for each of its characters. That is computed here
@@ -17,14 +19,17 @@ def bitmap_slot(identifier: Column, size: int, multiplier: int) -> Column:
     """
     if not 0 < size <= MAX_BITMAP_SIZE or size & (size - 1):
         raise ValueError(f"a bitmap's size must be a power of two up to 2^31, not {size}")
-    text = identifier.cast("string")
-    backwards = F.reverse(text)
-    one_pass = sum(
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("long") * pow(multiplier, place, size)
-        for place in range(LONGEST_ID)
-    )
-    factors = [
-        sum(pow(multiplier, length * turn, size) for turn in range(length)) % size
-        for length in range(LONGEST_ID + 1)
-    ]
-    return one_pass % size * F.get(F.lit(factors), F.length(text)) % size
+
+    def weight(place: int) -> int:
+        return pow(multiplier, place, size)
+
+    def by_length(value: Callable[[int], int]) -> str:
+        values = ", ".join(f"{value(length) % size}L" for length in range(1, DIGITS + 2))
+        return f"element_at(array({values}), length(string({column})))"
+
+    digits = (f"abs({column} div {10**place} % 10) * {weight(place)}" for place in range(DIGITS))
+    zeros = by_length(lambda length: ord("0") * sum(map(weight, range(length))))
+    minus = by_length(lambda length: (ord("-") - ord("0")) * weight(length - 1))
+    one_pass = f"({zeros} + if({column} < 0, {minus}, 0) + {' + '.join(digits)}) % {size}"
+    passes = by_length(lambda length: sum(weight(length * turn) for turn in range(length)))
+    return F.expr(f"{one_pass} * {passes} % {size}")

@@ -13,7 +13,6 @@ from eventlens.sinks.tables import Table
 from eventlens.sources.events import actions, having
 from eventlens.sources.feeds import BEHAVIOR
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 from eventlens.streaming.patterns import first_sightings
@@ -35,8 +34,7 @@ def stream_drop_resent_events(
     events = actions(job.events(source, BEHAVIOR, required=["ts"]))
     first_copies = first_sightings(events, *BEHAVIOR.fields)
     table = Table(spark, f"{output}/events")
-    job.run(first_copies, writing_to(table), mode="update")
-    return table
+    return job.run_into(table, first_copies, mode="update")
 
 
 def late_event_audit(

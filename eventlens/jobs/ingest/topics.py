@@ -30,7 +30,7 @@ def publish_lines(
     job, line = StreamJob(spark, output, options), F.col(feed.raw_column)
     lines = job.open(source, feed).where(line.isNotNull())
     messages = lines.select(F.lit(None).cast("string").alias("key"), line.alias("value"))
-    job.run(messages, lambda batch: topic.publish(batch.rows, job.output, batch.id))
+    job.run_stateless(messages, lambda batch: topic.publish(batch.rows, job.output, batch.id))
 
 
 def land_messages(

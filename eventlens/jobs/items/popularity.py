@@ -12,8 +12,10 @@ from eventlens.operators.windows import count_per_window, per_window
 from eventlens.sources.events import views
 
 
-def hot_items_by_category(behavior: DataFrame, *, top: int = 3, size: timedelta = HOUR) -> DataFrame:
-    """Each category's hottest items per window, by distinct viewers so that reloads don't decide."""
+def hot_items_by_category(
+    behavior: DataFrame, *, top: int = 3, size: timedelta = HOUR
+) -> DataFrame:
+    """Each category's hottest items per window, by viewers so that reloads don't decide."""
     items = per_window(
         views(behavior, "user_id", "item_id", "category_id"),
         size,
@@ -40,7 +42,9 @@ def trending_items(behavior: DataFrame, *, top: int = 3, size: timedelta = HOUR)
     return ranked.select("window_end", "rank", "item_id", "cnt", "previous_cnt", "gain")
 
 
-def hot_items_approx(behavior: DataFrame, *, share: float = 0.005, error: float = 0.001) -> DataFrame:
+def hot_items_approx(
+    behavior: DataFrame, *, share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """Each day's items with at least ``share`` of its views, found in fixed memory.
 
     No item below ``share - error`` is reported, and counts are off by at most ``error`` of the

@@ -6,7 +6,8 @@ from eventlens.jobs.sql import LINE_VIEWS, VIEWS, hour_end, in_windows
 def _top_three(views: str) -> str:
     return f"""
         SELECT window_end,
-            row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, item_id)::INT AS rank,
+            row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, item_id)::INT
+                AS rank,
             item_id, count(*) AS cnt
         FROM {in_windows(views, 3600, 300)} WHERE item_id IS NOT NULL
         GROUP BY window_end, item_id QUALIFY rank <= 3
@@ -18,7 +19,8 @@ HOT_ITEMS = _top_three(VIEWS)
 HOT_ITEMS_REPORT = f"""
     SELECT window_end,
         '时间，' || strftime(window_end, '%Y-%m-%d %H:%M:%S.0') || chr(10)
-        || string_agg(format('No{{}}: 商品ID={{}} 浏览量={{}}', rank, item_id, cnt), chr(10) ORDER BY rank)
+        || string_agg(format('No{{}}: 商品ID={{}} 浏览量={{}}', rank, item_id, cnt),
+                      chr(10) ORDER BY rank)
         || chr(10) || repeat('=', 36) AS report
     FROM ({_top_three(LINE_VIEWS)}) GROUP BY window_end
 """

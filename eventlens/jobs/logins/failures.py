@@ -54,7 +54,7 @@ def stream_login_fail_consecutive(
         last = (F.max_by(name, "seq").alias(name) for name in ("seq", "ts", "failed"))
         last_failures.hand_on(batch, events.groupBy("user_id").agg(*last).where("failed"))
 
-    job.run(streamed_attempts(job, source).select(*NEEDED), step)
+    job.run_stateless(streamed_attempts(job, source).select(*NEEDED), step)
     return table
 
 

@@ -1,7 +1,7 @@
 """The login results in plain SQL."""
 
 from eventlens.jobs.ads.sql import AD_BLACKLIST
-from eventlens.jobs.sql import ACTIONS, in_windows, trimmed_table
+from eventlens.jobs.sql import ACTIONS, in_windows, trim, trimmed_table
 
 _ATTEMPTS = f"(FROM {trimmed_table('login_event', 'ip', 'event_type')} WHERE user_id IS NOT NULL)"
 
@@ -56,3 +56,42 @@ USER_RISK_DAILY = f"""
         coalesce(ads.n, 0) AS blacklisted_ads, coalesce(purchases.n, 0) AS buys
     FROM alerts FULL JOIN ads USING (user_id, day) LEFT JOIN purchases USING (user_id, day)
 """
+
+LOGIN_FAIL_BURST = f"""
+    WITH RECURSIVE numbered AS MATERIALIZED (
+        SELECT user_id, ts, coalesce(event_type = 'fail', false) AS failed,
+            row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS place
+        FROM {_ATTEMPTS}
+    ), walk AS (
+        SELECT *, CASE WHEN failed THEN ts END AS anchor, place AS burst
+        FROM numbered WHERE place = 1
+        UNION ALL
+        SELECT user_id, ts, failed, place, CASE WHEN failed THEN if(is_open, anchor, ts) END,
+            if(is_open, burst, place)
+        FROM (
+            SELECT n.*, anchor, burst, n.ts <= anchor + INTERVAL 2 SECOND AS is_open
+            FROM walk w JOIN numbered n ON n.user_id = w.user_id AND n.place = w.place + 1
+        )
+    )
+    SELECT user_id, min(ts) AS first_fail_ts, max(ts) AS last_fail_ts, count(*) AS fails,
+        'login fail in 2 seconds for ' || fails || ' times' AS msg
+    FROM walk GROUP BY user_id, burst HAVING bool_and(failed) AND fails >= 2
+"""
+
+LOGIN_ATTACK_RINGS = f"""
+    WITH RECURSIVE uses AS MATERIALIZED (
+        SELECT DISTINCT user_id, {trim("ip")} AS address FROM login_event
+        WHERE {trim("event_type")} = 'fail' AND user_id IS NOT NULL AND address <> ''
+    ), labels(user_id, ring_id) USING KEY (user_id) AS (
+        SELECT DISTINCT user_id, user_id FROM uses
+        UNION ALL
+        SELECT user_id, min(lowest)
+        FROM (SELECT address, min(ring_id) AS lowest FROM labels NATURAL JOIN uses GROUP BY address)
+        JOIN uses USING (address) JOIN recurring.labels USING (user_id)
+        WHERE lowest < ring_id GROUP BY user_id
+    ), rings AS (
+        SELECT ring_id, count(DISTINCT user_id) AS ring_users, count(DISTINCT address) AS ring_ips
+        FROM labels NATURAL JOIN uses GROUP BY ring_id
+    )
+    FROM labels NATURAL JOIN rings WHERE ring_users >= 2
+"""

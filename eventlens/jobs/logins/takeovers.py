@@ -38,8 +38,8 @@ def stream_login_takeover_alerts(
     def step(batch: MicroBatch) -> None:
         failures = _failures_with_ending(open_runs.added_to(batch, _as_tallies(batch.rows)))
         batch.write(table, _alerts(failures, fails, within))
-        by_address = failures.where("ending IS NULL").groupBy("user_id", "ip", "failed", "succeeded")
-        open_runs.hand_on(batch, by_address.agg(F.max("seq").alias("seq"), *_run_totals()))
+        addresses = failures.where("ending IS NULL").groupBy("user_id", "ip", "failed", "succeeded")
+        open_runs.hand_on(batch, addresses.agg(F.max("seq").alias("seq"), *_run_totals()))
 
     job.run_in_time_order([streamed_attempts(job, source)], step, wait=DISORDER)
     return table

@@ -30,7 +30,7 @@ _USAGE = f"""(
             {{'package': {_string(_PACKAGE)}, 'activetime': {_integer(_TIME)}}}
             FOR e IN elements
         ] END AS entries,
-        [CASE WHEN json_type(elements[i]) = 'OBJECT' THEN entry END FOR entry, i IN entries] AS data,
+        [CASE WHEN json_type(elements[i]) = 'OBJECT' THEN e END FOR e, i IN entries] AS data,
         CASE
             WHEN doc IS NULL THEN 'not_an_object'
             WHEN NOT json_keys(doc) @> ['userId', 'day', 'data'] OR list_bool_or([
@@ -63,7 +63,8 @@ USERLOG_USAGE_UPSERT = f"""
 """
 
 USERLOG_TOP_PACKAGES = f"""
-    SELECT day, row_number() OVER (PARTITION BY day ORDER BY active_time DESC, package)::INT AS rank,
+    SELECT day,
+        row_number() OVER (PARTITION BY day ORDER BY active_time DESC, package)::INT AS rank,
         package, active_time, user_count
     FROM (
         SELECT day, package, sum(activetime)::BIGINT AS active_time,

@@ -9,7 +9,7 @@ from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.feeds import USAGE_MESSAGES
 from eventlens.sources.json_messages import parse_records
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import MicroBatch, writing_to
+from eventlens.streaming.batches import MicroBatch
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -52,8 +52,7 @@ def stream_json_sql(
     result = streamed_query(job, source, sql, schema, table)
     changes = Table(spark, f"{output}/changes")
     if not keys:
-        job.run(_flagged(result, is_insert=True), writing_to(changes))
-        return changes
+        return job.run_into(changes, _flagged(result, is_insert=True))
     current = KeyedTable(spark, f"{output}/current", keys)
 
     def step(batch: MicroBatch) -> None:
@@ -65,7 +64,7 @@ def stream_json_sql(
         batch.write(changes, log)
         current.write(batch.rows, batch.id)
 
-    job.run(result, step, mode="update")
+    job.run_updates(result, step)
     return changes
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import trimmed
 from eventlens.functions.times import SECOND
+from eventlens.jobs.orders.events import PAY
 from eventlens.sources.events import having
 from eventlens.sources.feeds import ORDERS, RECEIPTS
 from eventlens.sources.streams import Source
@@ -49,10 +50,19 @@ def pair_status() -> Column:
     )
 
 
-def streamed_sides(job: StreamJob, orders: Source, receipts: Source) -> tuple[DataFrame, DataFrame]:
-    """A job's streams of order events and receipts. Many order events have no transaction."""
-    order_events = job.events(orders, ORDERS, required=["ts"])
-    return order_events, job.events(receipts, RECEIPTS, required=["tx_id", "ts"])
+def streamed_payments(job: StreamJob, orders: Source) -> DataFrame:
+    """A job's stream of order events, of which those of type ``pay`` must name a transaction."""
+    fault = F.when(trimmed("event_type") == PAY, _missing_transaction())
+    return job.events(orders, ORDERS, required=["ts"], fault=fault)
+
+
+def streamed_receipts(job: StreamJob, receipts: Source) -> DataFrame:
+    """A job's stream of receipts, which must all name a transaction."""
+    return job.events(receipts, RECEIPTS, required=["ts"], fault=_missing_transaction())
+
+
+def _missing_transaction() -> Column:
+    return F.when(F.col("tx_id").isNull() | (trimmed("tx_id") == ""), "missing_tx_id")
 
 
 def _bookings(events: DataFrame, side: str, order_id: Column, channel: Column) -> DataFrame:

@@ -18,12 +18,13 @@ from eventlens.jobs.payments.bookings import (
     pair_status,
     pay_bookings,
     receipt_bookings,
-    streamed_sides,
+    streamed_payments,
+    streamed_receipts,
 )
 from eventlens.operators.joins import interval_join, outer_interval_join
 from eventlens.sinks.tables import Table
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import Carry, MicroBatch, writing_to
+from eventlens.streaming.batches import Carry, MicroBatch
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -56,12 +57,11 @@ def stream_tx_match(
 ) -> Table:
     """Write each pair of payment and receipt as soon as both have arrived."""
     job = StreamJob(spark, output, options)
-    sides, wait = streamed_sides(job, orders, receipts), job.wait()
-    if wait is not None:
+    sides = [streamed_payments(job, orders), streamed_receipts(job, receipts)]
+    if (wait := job.wait()) is not None:
         sides = [side.withWatermark("ts", interval_text(wait + MILLISECOND)) for side in sides]
     table = Table(spark, f"{output}/pairs")
-    job.run(tx_match(*sides, lower=lower, upper=upper), writing_to(table))
-    return table
+    return job.run_into(table, tx_match(*sides, lower=lower, upper=upper))
 
 
 def tx_reconcile(
@@ -82,7 +82,7 @@ def stream_tx_reconcile(
 ) -> Table:
     """Reconcile two streams into ``matched``, ``unmatched_pay`` and ``unmatched_receipt``."""
     job = StreamJob(spark, output, options)
-    order_events, receipt_events = streamed_sides(job, orders, receipts)
+    order_events, receipt_events = streamed_payments(job, orders), streamed_receipts(job, receipts)
     table, recent = Table(spark, f"{output}/reconciled", outputs=OUTPUTS), job.carry("bookings")
 
     def step(batch: MicroBatch) -> None:

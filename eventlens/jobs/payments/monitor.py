@@ -13,10 +13,11 @@ from eventlens.jobs.payments.bookings import (
     UNMATCHED_PAY,
     UNMATCHED_RECEIPT,
     all_bookings,
-    streamed_sides,
+    streamed_receipts,
 )
 from eventlens.jobs.payments.matching import reconciled_bookings
 from eventlens.sinks.tables import Table
+from eventlens.sources.feeds import ORDERS
 from eventlens.sources.streams import Source
 from eventlens.streaming.batches import MicroBatch
 from eventlens.streaming.job import StreamJob
@@ -48,7 +49,6 @@ def stream_order_monitor(
     which the ``console`` option also prints.
     """
     job = StreamJob(spark, output, options)
-    order_events, receipt_events = streamed_sides(job, orders, receipts)
     table = Table(spark, f"{output}/monitor")
     open_orders, recent = job.carry("open_orders"), job.carry("bookings")
 
@@ -60,8 +60,8 @@ def stream_order_monitor(
         batch.write(table, _labelled(timeouts, "result_msg").union(_labelled(books, "status")))
 
     streams = [
-        order_events.withColumn("is_order", F.lit(True)),
-        receipt_events.withColumn("is_order", F.lit(False)),
+        job.events(orders, ORDERS, required=["ts"]).withColumn("is_order", F.lit(True)),
+        streamed_receipts(job, receipts).withColumn("is_order", F.lit(False)),
     ]
     job.run_in_time_order(streams, step)
     return table

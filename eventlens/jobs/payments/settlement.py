@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import trimmed
 from eventlens.functions.times import shifted
 from eventlens.jobs.orders.events import CREATE, LIMIT, PAY
-from eventlens.jobs.payments.bookings import TOLERANCE, receipt_bookings, streamed_sides
+from eventlens.jobs.payments.bookings import TOLERANCE, receipt_bookings, streamed_receipts
 from eventlens.operators.joins import asof_join
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.events import having
+from eventlens.sources.feeds import ORDERS
 from eventlens.sources.streams import Source
 from eventlens.streaming.batches import MicroBatch
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
-FACT = ("order_id", "create_ts", "pay")
 RECEIPT = ("tx_id", "ts", "seq", "pay_channel")
 
 
@@ -51,30 +51,27 @@ def stream_order_settlement(
     by their id or by their transaction are decided again.
     """
     job = StreamJob(spark, output, options)
-    order_events, receipt_events = streamed_sides(job, orders, receipts)
+    order_events = job.events(orders, ORDERS, required=["order_id", "event_type", "ts"])
+    receipt_events = streamed_receipts(job, receipts)
     stages = KeyedTable(spark, f"{output}/settlement", ["order_id"])
-    known_orders = KeyedTable(spark, f"{output}/order_facts", ["order_id"])
+    known_facts = Table(spark, f"{output}/order_facts")
     known_receipts = Table(spark, f"{output}/receipts")
 
     def step(batch: MicroBatch) -> None:
-        facts = _earliest(batch.rows.where("order_id IS NOT NULL").select(*FACT))
-        candidates = batch.rows.where("order_id IS NULL").select(*RECEIPT)
-        known_receipts.write(candidates, batch.id)
-        stored = known_orders.stored(before=batch.id)
-        if stored is not None:
-            confirmed = candidates.select("tx_id").distinct()
-            by_receipt = stored.join(confirmed, F.col("pay.tx_id") == F.col("tx_id"), "left_semi")
-            by_id = stored.join(facts, "order_id", "left_semi")
-            facts = _earliest(facts.union(by_id).union(by_receipt))
-        known_orders.write(facts, batch.id)
-        facts = known_orders.read_version(batch.id)
-        if stored is not None:
-            wanted = facts.select("pay.tx_id").distinct()
-            candidates = known_receipts.read().join(wanted, "tx_id", "left_semi")
+        known_facts.write(_earliest(batch.rows.where("order_id IS NOT NULL")), batch.id)
+        known_receipts.write(batch.rows.where("order_id IS NULL").select(*RECEIPT), batch.id)
+        facts, candidates = known_facts.read(), known_receipts.read()
+        if batch.id > 0:
+            new_ids = known_facts.read_version(batch.id).select("order_id")
+            confirmed = known_receipts.read_version(batch.id).select("tx_id").distinct()
+            confirmed_ids = facts.select("order_id", "pay.tx_id").join(confirmed, "tx_id")
+            touched = new_ids.union(confirmed_ids.select("order_id"))
+            facts = _earliest(facts.join(touched, "order_id", "left_semi"))
+            candidates = candidates.join(facts.select("pay.tx_id").distinct(), "tx_id", "left_semi")
         batch.write(stages, _stages(facts, candidates, limit, tolerance))
 
     merged = _facts(order_events).unionByName(_receipts(receipt_events), allowMissingColumns=True)
-    job.run(merged, step)
+    job.run_stateless(merged, step)
     return stages
 
 

@@ -69,3 +69,23 @@ ORDER_SETTLEMENT = f"""
     LEFT JOIN {_RECEIPTS} r ON {_CLOSE}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY p.ts, p.seq, r.ts, r.seq) = 1
 """
+
+TX_MATCH_ONE_TO_ONE = f"""
+    WITH RECURSIVE choices AS MATERIALIZED (
+        SELECT p.tx_id, p.seq, list(r.seq ORDER BY r.ts, r.seq) AS options,
+            row_number() OVER (PARTITION BY p.tx_id ORDER BY p.ts, p.seq) AS turn
+        FROM {_PAYS} p LEFT JOIN {_RECEIPTS} r ON {_CLOSE} GROUP BY p.tx_id, p.ts, p.seq
+    ), turns AS (
+        SELECT tx_id, seq, turn, options[1] AS taken, []::BIGINT[] AS gone
+        FROM choices WHERE turn = 1
+        UNION ALL
+        SELECT c.tx_id, c.seq, c.turn,
+            [o FOR o IN options IF NOT list_contains(list_append(gone, taken), o)][1],
+            list_append(gone, taken)
+        FROM turns t JOIN choices c ON c.tx_id = t.tx_id AND c.turn = t.turn + 1
+    )
+    SELECT coalesce(p.tx_id, r.tx_id) AS tx_id, p.seq AS pay_seq, r.seq AS receipt_seq,
+        CASE WHEN r.seq IS NULL THEN 'unmatched_pay' WHEN p.seq IS NULL THEN 'unmatched_receipt'
+             ELSE 'matched' END AS status
+    FROM turns p FULL JOIN {_RECEIPTS} r ON r.seq = p.taken
+"""

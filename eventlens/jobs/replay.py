@@ -16,8 +16,8 @@ def stored_source(feed: Feed, data_dir: str) -> Source:
 
 
 def replay(
-    job: Callable[..., Table], spark: SparkSession, data_dir: str, *feeds: Feed, **parameters: object
+    job: Callable[..., Table], spark: SparkSession, data_dir: str, *feeds: Feed, **settings: object
 ) -> DataFrame:
     """Stream the ``feeds`` through ``job`` into a new scratch folder and return its result."""
     sources = [stored_source(feed, data_dir) for feed in feeds]
-    return job(spark, *sources, scratch_folder(spark, job.__name__), **parameters).read()
+    return job(spark, *sources, scratch_folder(spark, job.__name__), **settings).read()

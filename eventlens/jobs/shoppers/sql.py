@@ -42,7 +42,8 @@ CART_ABANDONMENT = f"""
 
 USER_SESSIONS = f"""
     WITH marked AS (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE AS starts
+        SELECT *,
+            ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE AS starts
         FROM {ACTIONS} WHERE user_id IS NOT NULL
     ), numbered AS (
         SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS visit

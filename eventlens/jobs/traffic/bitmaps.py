@@ -70,7 +70,7 @@ def stream_unique_visitors_bitmap(
             counts = both.groupBy("window_end").agg(F.sum("uv").alias("uv"))
         batch.write(table, counts)
 
-    job.run(newly_set, step, mode="update")
+    job.run_updates(newly_set, step)
     return table
 
 
@@ -129,4 +129,4 @@ def bitmap_size_accuracy(
 
 
 def _slots(visits: DataFrame, bits: int, multiplier: int) -> DataFrame:
-    return visits.withColumn("slot", bitmap_slot(F.col("user_id"), bits, multiplier))
+    return visits.withColumn("slot", bitmap_slot("user_id", bits, multiplier))

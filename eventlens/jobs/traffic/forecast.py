@@ -1,5 +1,7 @@
 """A forecast of each category's hourly page views for one day."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +11,22 @@ from eventlens.plans.lineage import checkpointed_with
 from eventlens.sinks.tables import Table, save_snapshot
 from eventlens.sources.events import views
 
-HOURS = range(24)
+HOURS = list(range(24))
 # A category's own figure for an hour outweighs the shop's rhythm once it rests on this many views.
 TRUSTED_VIEWS = 500
-# The part of the latest change in daily volume that is expected to continue.
+# The part of the latest change in daily volume that is expected to continue, and its limit.
 TREND_DAMPING = 0.5
 MAX_DAILY_CHANGE = 1.25
 
 
+class _ShopOutlook(NamedTuple):
+    rhythm: list[float]
+    """Each hour's share of a day's views."""
+
+    scale: float
+    """The views expected on the day, as a share of all views in the history."""
+
+
 def traffic_forecast(behavior: DataFrame) -> DataFrame:
     """The last day's ``actual`` views per category and hour, and a ``forecast`` from earlier days.
 
@@ -28,33 +38,26 @@ def traffic_forecast(behavior: DataFrame) -> DataFrame:
         .groupBy("category_id", bucket_of("ts", DAY).alias("day"), utc_hour("ts").alias("hour"))
         .agg(F.count("*").alias("views"))
     )
-    counts, last_day = checkpointed_with(counts, F.zeroifnull(F.max("day")))
-    is_history = F.col("day") < last_day
-    *by_hour, yesterday, day_before = counts.where(is_history).agg(
-        *(F.zeroifnull(sum_if(F.col("hour") == hour, "views")) for hour in HOURS),
-        *(F.zeroifnull(sum_if(F.col("day") == last_day - age, "views")) for age in (1, 2)),
-    ).first()
-    history_views = max(sum(by_hour), 1)
+    counts, today = checkpointed_with(counts, F.zeroifnull(F.max("day")))
+    is_past = F.col("day") < today
+    outlook = _shop_outlook(counts.where(is_past), today)
 
-    every_hour = counts.where(is_history).select("category_id").distinct()
-    every_hour = every_hour.withColumn("hour", F.explode(F.lit(list(HOURS))))
+    categories = counts.where(is_past).select("category_id").distinct()
+    every_hour = categories.withColumn("hour", F.explode(F.lit(HOURS)))
     cells = (
         counts.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("category_id", "hour")
-        .agg(sum_if(is_history, "views").alias("seen"), sum_if(~is_history, "views").alias("actual"))
+        .agg(sum_if(is_past, "views").alias("seen"), sum_if(~is_past, "views").alias("actual"))
         .withColumn("category_views", F.sum("seen").over(Window.partitionBy("category_id")))
         .where(F.col("category_views") > 0)
     )
-    rhythm = F.get(F.lit([count / history_views for count in by_hour]), F.col("hour").cast("int"))
-    expected = F.col("category_views") * rhythm
+    expected = F.col("category_views") * F.get(F.lit(outlook.rhythm), F.col("hour").cast("int"))
     smoothed = expected * (F.col("seen") + TRUSTED_VIEWS) / (expected + TRUSTED_VIEWS)
-    history_days = counts.where(is_history).select("day").distinct().count()
-    volume = _daily_volume(yesterday, day_before, history_views / max(history_days, 1))
     return cells.select(
         "category_id",
-        bucket_start(last_day * len(HOURS) + F.col("hour") + 1, HOUR).alias("window_end"),
+        bucket_start(today * len(HOURS) + F.col("hour") + 1, HOUR).alias("window_end"),
         "actual",
-        (smoothed * (volume / history_views)).alias("forecast"),
+        (smoothed * outlook.scale).alias("forecast"),
     )
 
 
@@ -63,9 +66,16 @@ def save_traffic_forecast(behavior: DataFrame, output: str) -> Table:
     return save_snapshot(traffic_forecast(behavior), f"{output}/traffic_forecast")
 
 
-def _daily_volume(yesterday: int, day_before: int, usual: float) -> float:
-    """The views to expect today: yesterday's, moved a little further along their trend."""
-    if not (yesterday and day_before):
-        return yesterday or usual
-    change = min(max(yesterday / day_before, 1 / MAX_DAILY_CHANGE), MAX_DAILY_CHANGE)
-    return yesterday * change**TREND_DAMPING
+def _shop_outlook(history: DataFrame, today: int) -> _ShopOutlook:
+    """Today's volume is yesterday's, moved a little further along its trend."""
+    *by_hour, yesterday, day_before, days = history.agg(
+        *(F.zeroifnull(sum_if(F.col("hour") == hour, "views")) for hour in HOURS),
+        *(F.zeroifnull(sum_if(F.col("day") == today - age, "views")) for age in (1, 2)),
+        F.count_distinct("day"),
+    ).first()
+    total = max(sum(by_hour), 1)
+    volume = yesterday or total / max(days, 1)
+    if yesterday and day_before:
+        change = min(max(yesterday / day_before, 1 / MAX_DAILY_CHANGE), MAX_DAILY_CHANGE)
+        volume *= change**TREND_DAMPING
+    return _ShopOutlook([count / total for count in by_hour], volume / total)

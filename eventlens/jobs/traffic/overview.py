@@ -67,7 +67,8 @@ def traffic_rollup(behavior: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("views"))
         .withColumn("day", window_start("hour", DAY))
     )
-    levels = [period + scope for period in (["hour"], ["day"], []) for scope in (["category_id"], [])]
+    periods, scopes = (["hour"], ["day"], []), (["category_id"], [])
+    levels = [period + scope for period in periods for scope in scopes]
     totals = visits.groupingSets(levels, "hour", "day", "category_id").agg(
         (F.grouping("category_id") == 1).alias("all_categories"),
         F.sum("views").alias("pv"),

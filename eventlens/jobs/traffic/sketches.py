@@ -11,7 +11,6 @@ from eventlens.operators.windows import per_window
 from eventlens.sinks.tables import KeyedTable, Table, save_snapshot
 from eventlens.sources.events import views
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import writing_to
 from eventlens.streaming.bloom import probably_new
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
@@ -37,8 +36,7 @@ def stream_unique_visitors_approx(
     job = StreamJob(spark, output, options)
     estimates = _estimates(job.expiring(streamed_visits(job, source)), size)
     table = KeyedTable(spark, f"{output}/visitor_estimates", ["window_end"])
-    job.run(estimates, writing_to(table), mode="update")
-    return table
+    return job.run_into(table, estimates, mode="update")
 
 
 def save_visitor_summaries(behavior: DataFrame, output: str) -> Table:
@@ -73,8 +71,7 @@ def stream_new_visitors(
     shards = job.remembered("shards", spark.sparkContext.defaultParallelism)
     announced = probably_new(streamed_visits(job, source), "user_id", size, shards, job.wait())
     table = Table(spark, f"{output}/new_visitors")
-    job.run(announced, writing_to(table))
-    return table
+    return job.run_into(table, announced)
 
 
 def _sketch() -> Column:

@@ -58,13 +58,12 @@ def page_views_on_time(behavior: DataFrame, *, size: timedelta = HOUR) -> DataFr
         [],
         by_time(chunk=1000 * size),
         closed_by=after(F.min, F.col("first")),
-    )
-    closings = broadcast_if_small(*checkpointed_with_count(closings.select("window_end", "closed_by")))
+    ).select("window_end", "closed_by")
     late = F.count_if(F.col("seq") > F.col("closed_by"))
     return (
         views(behavior)
         .withColumn("window_end", window_end("ts", size))
-        .join(closings, "window_end")
+        .join(broadcast_if_small(*checkpointed_with_count(closings)), "window_end")
         .groupBy("window_end")
         .agg((F.count("*") - late).alias("pv_on_time"), late.alias("pv_late"))
     )

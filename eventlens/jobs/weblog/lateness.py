@@ -58,7 +58,7 @@ def url_count_revisions(
     windows = Sliding(size, slide)
     timed = checkpointed(_with_clock(log))
     first = _first_open_window(slide, disorder + grace)
-    last = F.least(_first_open_window(slide, disorder) - 1, bucket_of("ts", slide) + windows.overlap)
+    last = F.least(_first_open_window(slide, disorder) - 1, _last_window(windows))
     late = timed.where(first <= last).select(
         "seq", "url", F.explode(F.sequence(first, last)).alias("number")
     )
@@ -105,10 +105,14 @@ def _first_open_window(slide: timedelta, patience: timedelta) -> Column:
     return bucket_of(F.greatest("ts", shifted("clock", -patience)), slide) + 1
 
 
+def _last_window(windows: Sliding) -> Column:
+    return bucket_of("ts", windows.slide) + windows.overlap
+
+
 def _counted_spans(timed: DataFrame, windows: Sliding, patience: timedelta) -> DataFrame:
     """Requests counted by URL and by the span of their windows that were still open to them."""
     first = _first_open_window(windows.slide, patience)
-    last = bucket_of("ts", windows.slide) + windows.overlap
+    last = _last_window(windows)
     return (
         timed.where(first <= last)
         .groupBy("url", first.alias("first_window"), last.alias("last_window"))

@@ -60,3 +60,24 @@ URL_CLICK_DEPTH = f"""
     )
     SELECT url, requests, depth FROM urls LEFT JOIN reached USING (url)
 """
+
+URL_IMPORTANCE = f"""
+    WITH RECURSIVE links AS MATERIALIZED (
+        SELECT from_url, to_url, count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
+        FROM {_MOVES} WHERE from_url <> to_url GROUP BY from_url, to_url
+    ), scores AS (
+        SELECT url, 1 / count(*) OVER () AS score, 0 AS step FROM {_REQUESTS} GROUP BY url
+        UNION ALL
+        SELECT url, (0.15 + 0.85 * stranded) / count(*) OVER () + 0.85 * coalesce(received, 0),
+            step + 1
+        FROM scores
+        LEFT JOIN (
+            SELECT to_url AS url, sum(score * share) AS received
+            FROM scores JOIN links ON from_url = scores.url GROUP BY to_url
+        ) USING (url), (
+            SELECT coalesce(sum(score), 0) AS stranded FROM scores ANTI JOIN links ON from_url = url
+        )
+        WHERE step < 20
+    )
+    SELECT url, score FROM scores WHERE step = 20
+"""

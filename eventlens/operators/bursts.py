@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import micros
+from eventlens.functions.times import bucket_of, bucket_start, micros, shifted
 from eventlens.operators.folds import FOLD_CHUNK, with_state
 
 
@@ -18,19 +18,12 @@ def bursts(events: DataFrame, keys: Sequence[str], hit: Column, within: timedelt
     and including ``within`` later. Hits in that time join it, and any other event discards it.
     """
     flagged = events.select(*keys, "ts", "seq", F.coalesce(hit, F.lit(False)).alias("is_hit"))
-    last_other = F.max(F.when(~F.col("is_hit"), F.col("seq"))).over(Window.partitionBy(*keys, "ts"))
-    survives = F.coalesce(F.col("seq") > F.col("last_other"), F.lit(True))
-    instants = (
-        flagged.withColumn("last_other", last_other)
-        .groupBy(*keys, "ts")
-        .agg(F.bool_or(~F.col("is_hit")).alias("resets"), F.count_if(survives).alias("hits"))
-    )
     fold = _OpenUntil(micros(within))
     state, instant = F.col("state"), F.col("instant")
     joins = F.when(instant["hits"] > 0, fold.step(state, instant))
     discards = F.when(instant["resets"] & _is_open(state, instant), state)
     return (
-        with_state(instants, keys, fold, max(FOLD_CHUNK, within))
+        with_state(_instants(flagged, keys, within), keys, fold)
         .select(*keys, "instant.*", F.posexplode(F.array(joins, discards)).alias("role", "burst"))
         .where(F.col("burst").isNotNull())
         .groupBy(*keys, "burst")
@@ -45,6 +38,28 @@ def bursts(events: DataFrame, keys: Sequence[str], hit: Column, within: timedelt
     )
 
 
+def _instants(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """Per key and time: whether another event ``resets`` there, and the ``hits`` after the last.
+
+    Other events that cannot fall into a burst, which is most of them, are left out.
+    """
+    width, is_hit = max(FOLD_CHUNK, within), F.col("is_hit")
+    backwards = Window.partitionBy(*keys, "chunk").orderBy(F.desc("ts"), F.desc("seq"))
+    from_here_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_other = F.min(F.when(~is_hit, F.col("ts"))).over(from_here_on)
+    # Before a chunk's first event there may be a hit, at the latest when the chunk starts.
+    previous_ts = F.coalesce(F.lead("ts").over(backwards), bucket_start(F.col("chunk"), width))
+    follows_hit = F.lead("is_hit", default=True).over(backwards)
+    matters = is_hit | (follows_hit & (F.col("ts") <= shifted(previous_ts, within)))
+    return (
+        events.withColumn("chunk", bucket_of("ts", width))
+        .withColumns({"survives": ~next_other.eqNullSafe(F.col("ts")), "matters": matters})
+        .where("matters")
+        .groupBy(*keys, "chunk", "ts")
+        .agg(F.bool_or(~is_hit).alias("resets"), F.count_if("survives").alias("hits"))
+    )
+
+
 def _is_open(until: Column, instant: Column) -> Column:
     return F.unix_micros(instant["ts"]) <= until
 

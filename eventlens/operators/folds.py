@@ -1,13 +1,12 @@
 """Greedy rules, where each decision depends on all earlier ones, run in parallel over time."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MINUTE, bucket_of
+from eventlens.functions.times import MINUTE
 
 FOLD_CHUNK = 10 * MINUTE
 
@@ -25,18 +24,16 @@ class Fold(Protocol):
         """The state after the instants that ``summary`` describes."""
 
 
-def with_state(
-    instants: DataFrame, keys: Sequence[str], fold: Fold, chunk: timedelta = FOLD_CHUNK
-) -> DataFrame:
+def with_state(instants: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
     """Give each row its ``instant`` as a struct and the ``state`` that the fold has before it.
 
-    There must be one row per key and ``ts``. Each chunk of time is summarized on its own, the
-    summaries alone are played in order to find the state at the start of every chunk, and the
-    chunks are then stepped through on their own. No array grows with the traffic: one holds at
-    most the distinct times of a chunk, and the other one summary per chunk.
+    There must be one row per key and ``ts``, with the number of its ``chunk`` of time. Each chunk
+    is summarized on its own, the summaries alone are played in order to find the state at the start
+    of every chunk, and the chunks are then stepped through on their own. No array grows with the
+    traffic: one holds at most the distinct times of a chunk, and the other one summary per chunk.
     """
-    fields = [name for name in instants.columns if name not in (*keys, "ts")]
-    chunks = instants.groupBy(*keys, bucket_of("ts", chunk).alias("chunk")).agg(
+    fields = [name for name in instants.columns if name not in (*keys, "chunk", "ts")]
+    chunks = instants.groupBy(*keys, "chunk").agg(
         F.sort_array(F.collect_list(F.struct("ts", *fields))).alias("instants")
     )
     summary = F.struct("chunk", fold.summarize(F.col("instants")).alias("summary"))

@@ -4,8 +4,6 @@ Every iteration is checkpointed to the shared folder, so plans stay short and a
 part of one iteration.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, edge_count = checkpointed_with_count(_simple(edges))
     while edge_count or not merges:
         priority = F.xxhash64("dst", F.lit(len(merges))) if len(merges) % 2 else F.col("dst")
-        merge = broadcast_if_small(*checkpointed_with_count(_lowest_neighbours(edges, priority)))
-        merges.append(merge)
-        contracted = _relabel(_relabel(edges, "src", merge), "dst", merge)
+        merges.append(checkpointed_with_count(_lowest_neighbours(edges, priority)))
+        contracted = _relabel(_relabel(edges, "src", *merges[-1]), "dst", *merges[-1])
         edges, edge_count = checkpointed_with_count(_simple(contracted))
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
+    labels, label_count = merges.pop()
+    for merge, node_count in reversed(merges):
+        labels, label_count = _relabel(merge, "component", labels, label_count), node_count
     return labels
 
 
@@ -46,9 +43,9 @@ def _lowest_neighbours(edges: DataFrame, priority: Column) -> DataFrame:
     return around.groupBy("node").agg(F.min_by("dst", priority).alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_count: int) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(lookup, column, "left")
+    joined = rows.join(broadcast_if_small(lookup, label_count), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -80,13 +77,42 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that edges lead to from ``starts``, with the fewest of them, ``depth``."""
-    edges = checkpointed(edges.select(F.col("src").alias("node"), "dst"))
-    reached, fresh = checkpointed_with_count(starts.select("node", F.lit(0).alias("depth")))
-    for depth in count(1):
-        if not fresh:
+    starts = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("improved"))
+    reached, improved = checkpointed_with_count(starts)
+    inward = edges.join(reached.select(F.col("node").alias("dst")), "dst", "left_anti")
+    links = _with_shortcuts(inward).withColumnRenamed("src", "node")
+    while improved:
+        frontier = broadcast_if_small(reached.where("improved"), improved)
+        offers = links.join(frontier, "node").selectExpr("dst AS node", "depth + length AS offer")
+        best, known = F.min(F.least("depth", "offer")), F.min("depth")
+        merged = (
+            reached.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(best.alias("depth"), (~best.eqNullSafe(known)).alias("improved"))
+        )
+        reached, improved = checkpointed_with(merged, F.count_if("improved"))
+    return reached.select("node", F.col("depth").cast("int"))
+
+
+def _with_shortcuts(edges: DataFrame) -> DataFrame:
+    """Edges with a ``length``, in which a node on a chain hangs directly from the chain's head.
+
+    A crawler that visits each page once leaves a chain that would take an iteration per page. A
+    node with only one way in can skip a predecessor that also has only one, which halves all
+    chains at once.
+    """
+    ways_in = edges.groupBy("dst").agg((F.count("*") == 1).alias("is_sole"))
+    marked = edges.join(ways_in, "dst").selectExpr("src", "dst", "1L AS length", "is_sole")
+    marked, sole_count = checkpointed_with(marked, F.count_if("is_sole"))
+    chains = marked.where("is_sole").drop("is_sole")
+    # A closed loop has no head and would be halved for ever.
+    for _ in range(sole_count.bit_length()):
+        previous = chains.selectExpr("dst AS src", "src AS origin", "length AS skipped")
+        halved = chains.join(broadcast_if_small(previous, sole_count), "src", "left")
+        halved, skips = checkpointed_with(halved, F.count("origin"))
+        chains = halved.selectExpr(
+            "coalesce(origin, src) AS src", "dst", "length + coalesce(skipped, 0) AS length"
+        )
+        if not skips:
             break
-        frontier = broadcast_if_small(reached.where(F.col("depth") == depth - 1), fresh)
-        neighbours = edges.join(frontier, "node", "left_semi").select("dst", F.lit(depth))
-        nearest = reached.union(neighbours).groupBy("node").agg(F.min("depth").alias("depth"))
-        reached, fresh = checkpointed_with(nearest, F.count_if(F.col("depth") == depth))
-    return reached
+    return chains.union(marked.where("NOT is_sole").drop("is_sole"))

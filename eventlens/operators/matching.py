@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import micros, shifted
-from eventlens.operators.folds import with_state
+from eventlens.functions.times import bucket_of, micros, shifted
+from eventlens.operators.folds import FOLD_CHUNK, with_state
 from eventlens.operators.scans import by_time, scan, up_to_here
 from eventlens.plans.lineage import checkpointed
 
@@ -64,6 +64,7 @@ def _settle_contested(rows: DataFrame, key: str, tolerance: timedelta) -> DataFr
             F.min("rights").alias("expired"),
             F.max("rights").alias("offered"),
         )
+        .withColumn("chunk", bucket_of("ts", FOLD_CHUNK))
     )
     turns = with_state(instants, [key], _UsedUp()).select(key, "state", "instant.*")
     wanted = F.greatest("state", "expired") + 1 + F.col("lefts") - F.col("first_taker")

@@ -32,7 +32,7 @@ def by_time(*ties: str, chunk: timedelta = MINUTE) -> Order:
 
 
 def by_arrival(*ties: str) -> Order:
-    """By ``seq``, then ``ties``. Whatever its gaps, no group at any level spans over 2^22 values."""
+    """By ``seq``, then ``ties``. No group at any level spans more than 2^22 values."""
     return Order(["seq", *ties], [F.shiftright("seq", 22), F.shiftright("seq", 43)])
 
 

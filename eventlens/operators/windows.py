@@ -19,6 +19,8 @@ from eventlens.operators.ranking import top_n
 
 # The column of a stream that carries its watermark.
 EVENT_CLOCK = "event_clock"
+# From this many windows on, it is worth a join to avoid spreading a plateau over them.
+LONG_PLATEAU = 30
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,8 @@ def sliding_sums(
     panes: DataFrame, windows: Sliding, keys: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:
     """Add up the panes' ``cnt``, and any further ``sums``, per non-empty window and ``keys``."""
-    return each_window(plateaus(pane_spans(panes, windows), windows, keys, sums), windows)
+    levels = plateaus(pane_spans(panes, windows), windows, keys, sums)
+    return each_window(levels, windows).drop("block")
 
 
 def sliding_distinct(panes: DataFrame, windows: Sliding, member: str) -> DataFrame:
@@ -92,32 +95,38 @@ def sliding_distinct(panes: DataFrame, windows: Sliding, member: str) -> DataFra
     both = F.array(_span(start, F.col("leaves")), _span(returns, start + overlap - 1))
     spans = stays.select(F.inline(both)).where(first <= last)
     members = spans.groupBy(first, last).agg(F.count("*").alias("cnt"))
-    return each_window(plateaus(members, windows, []), windows)
+    return each_window(plateaus(members, windows, []), windows).drop("block")
 
 
 def sliding_top_n(spans: DataFrame, windows: Sliding, key: str, n: int) -> DataFrame:
     """Each window's ``n`` keys with the highest ``cnt``, the lowest key first on ties.
 
-    If ``n`` keys stay at or above some count throughout a block, nothing below that count can rank
-    there. The long tail is discarded on that ground before it is spread over single windows.
+    Of all plateaus over the very same windows, only the ``n`` highest can rank in any of them. What
+    is left of a block no longer grows with the number of keys, so one task can finish it.
     """
-    levels = plateaus(spans, windows, [key])
-    covered = F.sum(F.col("last_window") - F.col("first_window") + 1)
-    steady = (
-        levels.groupBy(key, "block")
-        .agg(F.min("cnt").alias("floor"), covered.alias("covered"))
-        .where(F.col("covered") == windows.overlap)
-    )
-    floors = top_n(steady, ["block"], [F.desc("floor")], n).where(F.col("rank") == n)
-    contenders = (
-        levels.join(floors.select("block", "floor"), "block", "left")
-        .where(F.col("cnt") >= F.coalesce("floor", F.lit(0)))
-        .drop("floor")
-    )
-    ranked = top_n(each_window(contenders, windows), ["window_end"], [F.desc("cnt"), key], n)
+    order = [F.desc("cnt"), key]
+    contenders = top_n(plateaus(spans, windows, [key]), ["first_window", "last_window"], order, n)
+    contenders = _above_floor(contenders.repartition("block"), windows, key, n)
+    ranked = top_n(each_window(contenders, windows), ["block", "window_end"], order, n)
     return ranked.select("window_end", "rank", key, "cnt")
 
 
+def _above_floor(levels: DataFrame, windows: Sliding, key: str, n: int) -> DataFrame:
+    """If ``n`` keys stay at or above some count throughout a block, nothing lower ranks there."""
+    own = Window.partitionBy("block", key)
+    covered = F.sum(F.col("last_window") - F.col("first_window") + 1).over(own)
+    starts_block = F.col("first_window") == F.col("block") * windows.overlap
+    steady = F.when(starts_block & (covered == windows.overlap), F.min("cnt").over(own))
+    highest_first = Window.partitionBy("block").orderBy(F.desc("steady"))
+    whole_block = highest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        levels.withColumn("steady", steady)
+        .withColumn("floor", F.nth_value("steady", n).over(whole_block))
+        .where(F.col("cnt") >= F.zeroifnull("floor"))
+        .drop("steady", "floor")
+    )
+
+
 def pane_spans(panes: DataFrame, windows: Sliding) -> DataFrame:
     """Replace a pane's ``window_end`` by ``first_window`` and ``last_window`` that hold it."""
     first = bucket_of("window_end", windows.slide)
@@ -159,9 +168,10 @@ def plateaus(
 
 def each_window(spans: DataFrame, windows: Sliding) -> DataFrame:
     """One row, with its ``window_end``, for every window of every span."""
-    others = [c for c in spans.columns if c not in ("block", "first_window", "last_window")]
+    others = spans.drop("first_window", "last_window").columns
     numbered = spans.withColumn("number", F.explode(F.sequence("first_window", "last_window")))
-    return numbered.select(bucket_start(F.col("number"), windows.slide).alias("window_end"), *others)
+    end = bucket_start(F.col("number"), windows.slide)
+    return numbered.select(end.alias("window_end"), *others)
 
 
 def _span(first: Column, last: Column) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+TEXT_BYTES_WORTH_A_TASK = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -22,11 +24,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread ``rows`` over all cores if ``scan``, a batch read of their files, would not.
+def on_all_cores(text_rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Spread rows of text over the cores if their files are too small for Spark to split.
 
-    Text compresses well and is costly to parse, so a few small files can hold much work. Input of
-    any size to speak of has enough splits and is left as it is.
+    Text compresses well and is costly to parse, so a few megabytes can hold much work. Larger
+    input has enough splits and is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "seq") if scan.rdd.getNumPartitions() < cores else rows
+    cores = text_rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // TEXT_BYTES_WORTH_A_TASK)
+    splits = stored_bytes // SMALLEST_SPLIT_BYTES + 1
+    return text_rows.repartition(tasks, "seq") if tasks >= 2 * splits else text_rows

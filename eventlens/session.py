@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from eventlens.plans.settings import PARALLELISM
+
+SETTINGS = PARALLELISM | {
     # Results do not depend on the session's zone; this only makes printed times UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every step; let Spark drop the steps they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -26,6 +26,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and under everything that a path or pattern names."""
+    system, location = _locate(spark, pattern)
+    entries = system.globStatus(location) or []
+    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

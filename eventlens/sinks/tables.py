@@ -11,6 +11,7 @@ from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.sinks import files
 
@@ -32,12 +33,15 @@ class Table:
     part: str = ""
     outputs: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    _own_versions: set[int] = field(default_factory=set, init=False)
+    _known_schema: StructType | None = field(default=None, init=False)
 
     @property
     def name(self) -> str:
         return self.part or self.path.rpartition("/")[2]
 
     def folder(self, version: int) -> str:
+        """Where a version lies."""
         return f"{self.path}/{VERSION_PREFIX}{version}"
 
     def versions(self) -> list[int]:
@@ -45,12 +49,19 @@ class Table:
         names = (n for n in files.names_in(self.spark, self.path) if n.startswith(VERSION_PREFIX))
         return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names)
 
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
-
     def write(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Store ``rows`` as ``version``, by default the next. False if that is already there."""
-        return write_together({self: rows}, version)
+        """Store ``rows`` as ``version``, by default the next. False if that is already there.
+
+        Versions that this very object wrote, and that have long been superseded, are removed.
+        """
+        if version is not None and files.exists(self.spark, self.folder(version)):
+            return False
+        outdated = self._own_versions.intersection(self._superseded()) if self._own_versions else ()
+        self._own_versions.add(write_together({self: rows}, version))
+        for old in outdated:
+            files.remove(self.spark, self.folder(old))
+            self._own_versions.remove(old)
+        return True
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -65,23 +76,20 @@ class Table:
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one write."""
-        return self._combine([version])
+        return self._load([version])
 
     def stored(self, before: int | None = None) -> DataFrame | None:
         """The rows as they are, or as they were ``before`` a version; None without any write."""
         versions = [v for v in self.versions() if before is None or v < before]
-        return self._combine(versions) if versions else None
+        return self._combine(self._needed(versions)) if versions else None
 
     def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` the table does not hold yet."""
         stored = self.stored()
         return rows if stored is None else rows.join(stored, list(keys), "left_anti")
 
-    def _combine(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).option("recursiveFileLookup", True)
-        return reader.load([f"{self.folder(version)}/{self.part}" for version in versions])
-
-    def _save(self, rows: DataFrame, folder: str, version: int) -> None:
+    def save_files(self, rows: DataFrame, folder: str, version: int) -> None:
+        """Write the files of a version into a folder that readers do not see yet."""
         writer = rows.write
         if self.outputs:
             routes = (F.when(F.expr(condition), name) for name, condition in self.outputs.items())
@@ -90,13 +98,32 @@ class Table:
         if self.outputs and not any("=" in name for name in files.names_in(self.spark, folder)):
             # A partitioned write of no rows leaves no file from which to learn the columns.
             rows.limit(0).write.format(self.file_format).save(folder, mode="append")
+        if self.file_format == "parquet":
+            self._known_schema = rows.schema
+
+    def _needed(self, versions: Sequence[int]) -> Sequence[int]:
+        return versions
+
+    def _superseded(self) -> set[int]:
+        return set()
+
+    def _combine(self, versions: Sequence[int]) -> DataFrame:
+        return self._load(versions)
+
+    def _load(self, versions: Sequence[int]) -> DataFrame:
+        folders = [f"{self.folder(version)}/{self.part}" for version in versions]
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.load(folders, self.file_format, self._known_schema)
 
 
 class SnapshotTable(Table):
     """A table that each write replaces: its rows are those of the newest version."""
 
-    def _combine(self, versions: Sequence[int]) -> DataFrame:
-        return super()._combine(versions[-1:])
+    def _needed(self, versions: Sequence[int]) -> Sequence[int]:
+        return versions[-1:]
+
+    def _superseded(self) -> set[int]:
+        return set(self.versions()[:-1])
 
 
 @dataclass(eq=False)
@@ -111,48 +138,50 @@ class KeyedTable(Table):
     compact_after: int = 32
 
     def read_version(self, version: int) -> DataFrame:
-        return super()._combine([version]).where(F.col("_version") == version).drop("_version")
-
-    def _combine(self, versions: Sequence[int]) -> DataFrame:
-        needed = self._since_compaction(versions)
-        rows = super()._combine(needed)
-        return (self._newest(rows) if len(needed) > 1 else rows).drop("_version")
+        return self._load([version]).where(F.col("_version") == version).drop("_version")
 
-    def _save(self, rows: DataFrame, folder: str, version: int) -> None:
+    def save_files(self, rows: DataFrame, folder: str, version: int) -> None:
         rows = rows.withColumn("_version", F.lit(version).cast("long"))
-        piled_up = self._since_compaction(self.versions())
+        piled_up = self._needed(self.versions())
         if len(piled_up) < self.compact_after:
-            super()._save(rows, folder, version)
+            super().save_files(rows, folder, version)
         else:
-            whole = self._newest(super()._combine(piled_up).unionByName(rows))
-            super()._save(whole, folder, version)
+            whole = self._newest(self._load(piled_up).unionByName(rows))
+            super().save_files(whole, folder, version)
             files.write_note(self.spark, f"{folder}/_COMPACTED", "")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max("_version").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
-
-    def _since_compaction(self, versions: Sequence[int]) -> Sequence[int]:
+    def _needed(self, versions: Sequence[int]) -> Sequence[int]:
         for position in range(len(versions) - 1, 0, -1):
             marker = f"{self.folder(versions[position])}/{self.part}/_COMPACTED"
             if files.exists(self.spark, marker):
                 return versions[position:]
         return versions
 
+    def _superseded(self) -> set[int]:
+        # Readers that started before the last compaction get some more versions' time to finish.
+        versions = self.versions()
+        return set(versions[: -2 * self.compact_after]).difference(self._needed(versions))
+
+    def _combine(self, versions: Sequence[int]) -> DataFrame:
+        rows = self._load(versions)
+        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
 
-def write_together(writes: Mapping[Table, DataFrame], version: int | None = None) -> bool:
-    """Write tables that share a path as one version: readers see all the writes or none."""
+def write_together(writes: Mapping[Table, DataFrame], version: int | None = None) -> int:
+    """Write tables that share a path as one version, which is returned. Readers see all or none."""
     first = next(iter(writes))
     if any(table.path != first.path for table in writes):
         raise ValueError("tables written together must be parts of the same path")
     if version is None:
-        version = first.next_version()
-    elif files.exists(first.spark, first.folder(version)):
-        return False
+        version = max(first.versions(), default=-1) + 1
     with files.staged(first.spark, first.folder(version)) as draft:
         for table, rows in writes.items():
-            table._save(rows, f"{draft}/{table.part}", version)
-    return True
+            table.save_files(rows, f"{draft}/{table.part}", version)
+    return version
 
 
 def save_snapshot(rows: DataFrame, path: str) -> SnapshotTable:

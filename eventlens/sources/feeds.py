@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.hints import on_all_cores
+from eventlens.sinks import files
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,9 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """This feed's table from a folder of tables."""
-        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
-        return on_all_cores(rows, scan=rows) if self.is_text else rows
+        path = self.path(data_dir)
+        rows = spark.read.schema(self.schema).parquet(path)
+        return on_all_cores(rows, files.total_size(spark, path)) if self.is_text else rows
 
 
 BEHAVIOR = Feed(

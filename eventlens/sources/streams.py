@@ -11,7 +11,6 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from eventlens.plans.hints import on_all_cores
 from eventlens.sinks import files
@@ -30,18 +29,19 @@ class Subscription:
 
     def read_files(self, path: str, file_format: str, schema: str) -> DataFrame:
         """A stream of the files under ``path``, which may also name a single file."""
-        reader: DataStreamReader = self.spark.readStream.format(file_format).schema(schema)
+        reader = self.spark.readStream.format(file_format).schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so make a pattern that matches one name.
             path = re.sub(r"([^/]+)$", r"{\1}", path)
-        return reader.option("recursiveFileLookup", True).load(path)
+        # By default Spark skips a newly delivered file that was written a week before the newest.
+        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(path)
 
     def read_numbered_text(self, path: str, schema: str) -> DataFrame:
         """A stream of Parquet files whose rows have a ``seq`` and text that is yet to be parsed."""
-        scan = self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-        return on_all_cores(self.read_files(path, "parquet", schema), scan)
+        rows = self.read_files(path, "parquet", schema)
+        return on_all_cores(rows, files.total_size(self.spark, path))
 
 
 class Source(Protocol):

@@ -1,12 +1,10 @@
 """What a job's ``foreachBatch`` step works with."""
 
-from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from eventlens.sinks import files
 from eventlens.sinks.console import print_version
 from eventlens.sinks.tables import SnapshotTable, Table
 from eventlens.streaming.options import StreamOptions
@@ -19,10 +17,10 @@ class MicroBatch:
 
     id: int
     rows: DataFrame
-    is_empty: bool
-    watermark: Watermark
-    previous_watermark: Watermark
     options: StreamOptions
+    watermark: Watermark = Watermark()
+    previous_watermark: Watermark = Watermark()
+    known_empty: bool = False
 
     def passed(self, ts: Column | str) -> Column:
         """True where ``ts`` is behind the watermark."""
@@ -32,20 +30,23 @@ class MicroBatch:
         """True in exactly one micro-batch for any time: the first in which it has passed."""
         return self.watermark.passed(ts) & ~self.previous_watermark.passed(ts)
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Write results, unless an earlier attempt at this batch has done so."""
-        if table.write(rows, self.id) and self.options.console:
+    def write(self, table: Table, rows: DataFrame) -> bool:
+        """Write results. False if an earlier attempt at this batch has done so."""
+        is_first_attempt = table.write(rows, self.id)
+        if is_first_attempt and self.options.console:
             print_version(table, self.id, self.options.label)
+        return is_first_attempt
 
 
 Step = Callable[[MicroBatch], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def writing_to(table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Step:
+def writing_to(table: Table, finish: Transform = lambda rows: rows) -> Step:
     """The step that writes ``finish`` of each micro-batch to ``table``."""
 
     def step(batch: MicroBatch) -> None:
-        if batch.id == 0 or not batch.is_empty:
+        if batch.id == 0 or not batch.known_empty:
             batch.write(table, finish(batch.rows))
 
     return step
@@ -59,7 +60,6 @@ class Carry:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(spark, path)
-        self._written_in_this_run: deque[int] = deque()
 
     def received(self, batch: MicroBatch) -> DataFrame | None:
         """What the batch before handed on; None at the start."""
@@ -71,9 +71,6 @@ class Carry:
         return rows if received is None else rows.unionByName(received)
 
     def hand_on(self, batch: MicroBatch, rows: DataFrame) -> None:
-        """Store ``rows`` for the next batch, and drop this run's copies that no replay needs."""
-        if batch.watermark.input_ended or not self._table.write(rows, batch.id):
-            return
-        self._written_in_this_run.append(batch.id)
-        if len(self._written_in_this_run) > 2:
-            files.remove(self._table.spark, self._table.folder(self._written_in_this_run.popleft()))
+        """Store ``rows`` for the next batch, if there can be one."""
+        if not batch.watermark.input_ended:
+            self._table.write(rows, batch.id)

@@ -61,7 +61,11 @@ def probably_new(
 
     timeout = GroupStateTimeout.NoTimeout if wait is None else GroupStateTimeout.EventTimeTimeout
     announced = sightings.groupBy("window", "shard").applyInPandasWithState(
-        announce, "window long, member long", "members long, layers array<binary>", "append", timeout
+        announce,
+        outputStructType="window long, member long",
+        stateStructType="members long, layers array<binary>",
+        outputMode="append",
+        timeoutConf=timeout,
     )
     return announced.select(
         F.timestamp_millis("window").alias("window_end"), F.col("member").alias(member)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,7 @@ from eventlens.sources.csv_lines import parse_lines
 from eventlens.sources.events import missing_field, stop_at_bad_row
 from eventlens.sources.feeds import Feed
 from eventlens.sources.streams import Source, Subscription
-from eventlens.streaming.batches import Carry, MicroBatch, Step
+from eventlens.streaming.batches import Carry, MicroBatch, Step, Transform
 from eventlens.streaming.landing import land
 from eventlens.streaming.options import StreamOptions, Until
 from eventlens.streaming.queries import run_queries
@@ -56,13 +56,20 @@ class StreamJob:
         """The table in which this job numbers and keeps the feed's bare text."""
         return Table(self.spark, f"{self.output}/landed/{feed.name}")
 
-    def events(self, source: Source, feed: Feed, required: Sequence[str]) -> DataFrame:
-        """The typed events of a source of rows or CSV lines that have the ``required`` fields."""
+    def events(
+        self, source: Source, feed: Feed, required: Sequence[str], fault: Column | None = None
+    ) -> DataFrame:
+        """The typed events of a source of rows or CSV lines that have the ``required`` fields.
+
+        ``fault`` may give a further reason to reject an event, and is null for a sound one.
+        """
         rows = self.open(source, feed)
         if feed.raw_column in rows.columns:
             checked = parse_lines(rows, feed)
         else:
             checked = rows.withColumn("reason", missing_field(*required))
+        if fault is not None:
+            checked = checked.withColumn("reason", F.coalesce("reason", fault))
         return self.accept(checked, feed, rows.columns).select(*feed.columns)
 
     def accept(self, checked: DataFrame, feed: Feed, evidence: Sequence[str]) -> DataFrame:
@@ -99,14 +106,33 @@ class StreamJob:
             files.write_note(self.spark, note, str(int(value)))
         return int(files.read_note(self.spark, note))
 
-    def run(self, rows: DataFrame, step: Step, *, mode: str = "append") -> None:
-        """Run a job that waits for nothing: ``step`` gets each micro-batch of ``rows``."""
-        self._run_main(rows, mode, partial(self._take_batch, step))
+    def run_into(self, table: Table, rows: DataFrame, *, mode: str = "append") -> Table:
+        """Run a job that writes each micro-batch of ``rows`` to ``table`` as it is."""
+
+        def take(batch_rows: DataFrame, batch_id: int) -> None:
+            if not MicroBatch(batch_id, batch_rows, self.options).write(table, batch_rows):
+                # A replay has nothing to write, but the state store must still see the batch.
+                batch_rows.write.format("noop").mode("append").save()
+
+        self._run_main(rows, mode, take)
+        return table
+
+    def run_stateless(self, rows: DataFrame, step: Step) -> None:
+        """Run a job whose ``step`` gets each micro-batch of a stream that has no state."""
+
+        def take(batch_rows: DataFrame, batch_id: int) -> None:
+            self._call(step, MicroBatch(batch_id, batch_rows, self.options))
+
+        self._run_main(rows, "append", take)
+
+    def run_updates(self, aggregated: DataFrame, step: Step) -> None:
+        """Run a job whose ``step`` gets the rows of an aggregate that each micro-batch changes."""
+        self._run_main(aggregated, "update", partial(self._take_batch, step))
 
     def run_settled(
         self,
         streams: Sequence[DataFrame],
-        aggregate: Callable[[DataFrame], DataFrame],
+        aggregate: Transform,
         step: Step,
         *,
         wait: timedelta = NO_WAIT,
@@ -150,6 +176,8 @@ class StreamJob:
         run_queries(self.spark, self._landings)
 
     def _run_main(self, rows: DataFrame, mode: str, take: Callable[[DataFrame, int], None]) -> None:
+        if self.remembered("live", self.options.live) != self.options.live:
+            raise ValueError(f"{self.output} was started with live={not self.options.live}")
         self._queries.append(self._writer(rows, "main").outputMode(mode).foreachBatch(take))
         if self.options.until == Until.STOPPED:
             run_queries(self.spark, self._landings + self._queries)
@@ -166,18 +194,16 @@ class StreamJob:
         try:
             # Counting runs the stateful stage exactly once, whatever the step goes on to do.
             is_empty = rows.count() == 0
-            batch = MicroBatch(batch_id, rows, is_empty, watermark, previous, self.options)
+            batch = MicroBatch(batch_id, rows, self.options, watermark, previous, is_empty)
             # The first batch creates the result table even if it has nothing to put there.
             if not is_empty or watermark != previous or previous.input_ended or batch_id == 0:
                 self._call(step, batch)
         finally:
             rows.unpersist()
 
-    def _take_all(
-        self, aggregate: Callable[[DataFrame], DataFrame], step: Step, rows: DataFrame, batch_id: int
-    ) -> None:
+    def _take_all(self, aggregate: Transform, step: Step, rows: DataFrame, batch_id: int) -> None:
         previous = END_OF_INPUT if batch_id else Watermark()
-        batch = MicroBatch(batch_id, aggregate(rows), False, END_OF_INPUT, previous, self.options)
+        batch = MicroBatch(batch_id, aggregate(rows), self.options, END_OF_INPUT, previous)
         self._call(step, batch)
 
     def _call(self, step: Step, batch: MicroBatch) -> None:

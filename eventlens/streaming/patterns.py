@@ -1,7 +1,5 @@
 """Shapes that several streaming jobs have in common."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +7,12 @@ from eventlens.functions.times import shifted
 from eventlens.operators.sequences import FollowedBy
 from eventlens.operators.windows import Sliding
 from eventlens.sinks.tables import Table
-from eventlens.streaming.batches import Carry, MicroBatch, Step
+from eventlens.streaming.batches import Carry, MicroBatch, Step, Transform
 from eventlens.streaming.job import StreamJob
 
-Finish = Callable[[DataFrame], DataFrame]
-
 
 def closed_windows(
-    batch: MicroBatch, new_panes: DataFrame, carry: Carry, windows: Sliding, finish: Finish
+    batch: MicroBatch, new_panes: DataFrame, carry: Carry, windows: Sliding, finish: Transform
 ) -> DataFrame:
     """The rows that ``finish`` makes of panes, for the sliding windows that close in this batch.
 
@@ -28,7 +24,9 @@ def closed_windows(
     return finish(panes).where(batch.just_passed("window_end"))
 
 
-def writing_closed_windows(job: StreamJob, table: Table, windows: Sliding, finish: Finish) -> Step:
+def writing_closed_windows(
+    job: StreamJob, table: Table, windows: Sliding, finish: Transform
+) -> Step:
     """The step that takes closed panes and writes each sliding window once, when it closes."""
     carry = job.carry("panes")
 

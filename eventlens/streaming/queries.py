@@ -1,11 +1,14 @@
 """Running several streaming queries as one unit."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.plans.settings import using_settings, where_unset
+from eventlens.plans.settings import PARALLELISM, using_settings, where_unset
+
+log = logging.getLogger(__name__)
 
 # State is kept on disk rather than on the heap, and only its changes are uploaded per batch.
 STATE_STORE_DEFAULTS = {
@@ -24,13 +27,35 @@ def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> Non
     """
     # A query's first run fixes its number of state partitions, and Spark's 200 suits few clusters.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = where_unset(spark, STATE_STORE_DEFAULTS | PARALLELISM | partitions)
     running: list[StreamingQuery] = []
     try:
-        with using_settings(spark, where_unset(spark, STATE_STORE_DEFAULTS | partitions)):
+        with using_settings(spark, defaults):
             running.extend(writer.start() for writer in writers)
-        unfinished = running
-        while unfinished:
-            unfinished = [query for query in unfinished if not query.awaitTermination(1)]
+        _await_all(running)
     finally:
         for query in running:
             query.stop()
+
+
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait on each query in turn, so that a failure is noticed while others are still running."""
+    last_reported = dict.fromkeys(queries, -1)
+    while last_reported:
+        for query in list(last_reported):
+            has_ended = query.awaitTermination(1)
+            last_reported[query] = _report_late_rows(query, last_reported[query])
+            if has_ended:
+                del last_reported[query]
+
+
+def _report_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Warn of input that the watermark has dropped since a batch, and return the latest batch."""
+    latest = query.lastProgress
+    if latest is None or latest.batchId == after_batch:
+        return after_batch
+    for progress in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and after_batch < progress.batchId <= latest.batchId:
+            log.warning("micro-batch %d ignored at least %d late rows", progress.batchId, dropped)
+    return latest.batchId

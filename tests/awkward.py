@@ -90,7 +90,8 @@ class AwkwardTables:
 
     def _behavior(self, ts: datetime) -> tuple:
         kind = self._pick("pv", "pv", "pv", "pv", "fav", "cart", "buy", "a,b")
-        return self._soiled(self._user(), self._pick(1, 1, *range(9)), self._pick(1, 2, 3), kind, ts)
+        user, item = self._user(), self._pick(1, 1, *range(9))
+        return self._soiled(user, item, self._pick(1, 2, 3), kind, ts)
 
     def _click(self, ts: datetime) -> tuple:
         place = self._pick("north", "south"), self._pick("port", "hill")

@@ -15,9 +15,11 @@ def results(side_by_side, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for feed in (*FEEDS.values(), CSV_LINES):
         pq.write_table(arrow_table(feed, []), feed.path(folder))
-    return side_by_side(
-        test_no_rows_in_gives_no_rows_out, lambda spark, name: QUERIES[name](spark, folder).collect()
-    )
+
+    def run(spark, name):
+        return QUERIES[name](spark, folder).collect()
+
+    return side_by_side(test_no_rows_in_gives_no_rows_out, run)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -49,7 +49,8 @@ def test_hourly_visitor_estimates(behavior):
 
 def test_reach_from_stored_summaries(behavior, tmp_path):
     visits = views(behavior, "user_id", "category_id").withColumn("day", utc_day("ts"))
-    exact = rows_of(visits.cube("day", "category_id").agg(F.count("*"), F.count_distinct("user_id")))
+    levels = visits.cube("day", "category_id")
+    exact = rows_of(levels.agg(F.count("*"), F.count_distinct("user_id")))
     summaries = traffic.save_visitor_summaries(behavior, str(tmp_path)).read()
     estimates = rows_of(traffic.visitor_summary_rollup(summaries))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
@@ -98,7 +99,8 @@ def test_audience_overlaps(spark):
     user, ad = "pmod(hash(id, 1), 250000)", "if(id % 10 < 8, id % 2, pmod(hash(id), 14))"
     clicks = crowd(spark, feeds.AD_CLICKS, user, ad, "'p'", "'c'", TIME)
     clickers = defaultdict(list)
-    for ad_id, user_id in rows_of(clicks.dropna(subset=["user_id", "ad_id", "ts"]), "ad_id", "user_id"):
+    usable = clicks.dropna(subset=["user_id", "ad_id", "ts"])
+    for ad_id, user_id in rows_of(usable, "ad_id", "user_id"):
         clickers[ad_id].append(user_id)
     leaders = sorted(sorted(clickers, key=lambda ad_id: (-len(clickers[ad_id]), ad_id))[:10])
     estimates = rows_of(ads.ad_audience_overlap(clicks))

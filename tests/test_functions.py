@@ -42,11 +42,11 @@ def test_bitmap_slot_equals_the_polynomial_in_unbounded_integers(spark, size, mu
         return sum(ord(c) * multiplier**power for power, c in enumerate(reversed(text))) % size
 
     ids = [0, 7, -7, 10, 543462, 2**63 - 1, -(2**63), *(10**n - 1 for n in range(1, 19))]
-    slots = evaluate(spark, bitmap_slot(F.col("value"), size, multiplier), ids, "long")
+    slots = evaluate(spark, bitmap_slot("value", size, multiplier), ids, "long")
     assert slots == [polynomial(identifier) for identifier in ids]
 
 
 @pytest.mark.parametrize("size", [0, 1000, 2**32])
 def test_bitmap_size_must_be_a_power_of_two_that_fits(spark, size):
     with pytest.raises(ValueError, match="power of two"):
-        bitmap_slot(F.col("value"), size, 61)
+        bitmap_slot("value", size, 61)

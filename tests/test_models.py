@@ -54,12 +54,12 @@ def test_users_lie_nearest_to_their_own_segment_however_partitioned(spark, behav
     assert rows_of(shoppers.user_segments(behavior.repartition(5), str(tmp_path))) == users
 
 
-@pytest.mark.parametrize("kinds_of_user", [2, 4, 5])
-def test_few_distinct_users_fill_as_many_segments_as_they_can(spark, tmp_path, kinds_of_user):
-    rows = [(user, 1, 1, "pv", None) for user in range(kinds_of_user) for _ in range(user + 1)]
+@pytest.mark.parametrize("user_kinds", [2, 4, 5])
+def test_few_distinct_users_fill_as_many_segments_as_they_can(spark, tmp_path, user_kinds):
+    rows = [(user, 1, 1, "pv", None) for user in range(user_kinds) for _ in range(user + 1)]
     rows += [(user, 1, 1, "pv", None) for user in range(100, 2000)]
     users = shoppers.user_segments(frame(spark, feeds.BEHAVIOR, *rows), str(tmp_path))
-    assert {segment for (segment,) in rows_of(users, "segment")} == set(range(min(kinds_of_user, 4)))
+    assert {segment for (segment,) in rows_of(users, "segment")} == set(range(min(user_kinds, 4)))
 
 
 def test_the_forecast_beats_repeating_yesterday_and_never_sees_today(behavior, is_last_day):
@@ -98,7 +98,8 @@ def test_recommendations_equal_scoring_every_item_for_every_user(spark):
         return sum(amount for other, amount in amounts.items() if category[other] == category[item])
 
     def score(user, item):
-        taste = in_category_of(item, interest[user]) / interest[user].total() if category[item] else 0
+        own = interest[user]
+        taste = in_category_of(item, own) / own.total() if category[item] else 0
         share = popularity[item] / in_category_of(item, popularity)
         return 0.7 * taste * share + 0.3 * popularity[item] / popularity.total()
 
@@ -127,7 +128,8 @@ def test_bots_under_the_cap_stand_out_and_busy_shoppers_do_not(spark):
         activity = 25 if user == 0 else chance.choice([1, 1, 2, 3, 5])
         times = chance.sample(range(86400), activity)
         clicks += [(user, chance.randrange(20), "p", "c", ts) for ts in times]
-        browsing += [(user, 1, 1, "pv", ts) for ts in times * chance.choice([0, 2, 4] if user else [4])]
+        views_per_click = chance.choice([0, 2, 4] if user else [4])
+        browsing += [(user, 1, 1, "pv", ts) for ts in times * views_per_click]
     clicks += [(1000, 1, "p", "c", 3 * n) for n in range(90)]
     clicks += [(1001, n % 10, "p", "c", 200 * n) for n in range(400)]
     clicks += [(1002, 1, "p", "c", n) for n in range(101)] + [(None, 1, "p", "c", 0)] * 50

@@ -113,9 +113,8 @@ def two_sides(spark):
 @pytest.mark.parametrize(("lower", "upper"), [(-5, 5), (0, 0), (2.5, 30), (-9, -1)])
 def test_interval_join_includes_both_bounds(two_sides, lower, upper):
     lefts, rights, left, right = two_sides
-    expected = [
-        (a[1], b[1]) for a in lefts for b in rights if a[2] == b[2] and lower <= b[0] - a[0] <= upper
-    ]
+    same_key = [(a, b) for a in lefts for b in rights if a[2] == b[2]]
+    expected = [(a[1], b[1]) for a, b in same_key if lower <= b[0] - a[0] <= upper]
     right = right.selectExpr("key", "ts AS other_ts", "seq AS other")
     pairs = interval_join(left, right, "key", ("ts", "other_ts"), lower * SECOND, upper * SECOND)
     assert rows_of(pairs, "seq", "other") == sorted(expected)
@@ -225,3 +224,9 @@ def test_distances_follow_edges_one_way_and_survive_cycles(spark):
     edges = [(0, 1), (1, 2), (2, 0), (2, 3), (0, 2), (3, 3), (4, 0)]
     found = distances(spark.range(1).toDF("node"), spark.createDataFrame(edges, ["src", "dst"]))
     assert rows_of(found) == [(0, 0), (1, 1), (2, 1), (3, 2)]
+
+
+def test_distances_along_a_long_chain_with_a_side_entrance_and_a_loop_apart(spark):
+    edges = [*((n, n + 1) for n in range(2000)), (10, 1500), (-1, -2), (-2, -3), (-3, -1), (-3, 5)]
+    found = distances(spark.range(1).toDF("node"), spark.createDataFrame(edges, ["src", "dst"]))
+    assert rows_of(found) == [(n, n if n < 1500 else n - 1489) for n in range(2001)]

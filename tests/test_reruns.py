@@ -79,7 +79,8 @@ def test_exported_files_parse_back_to_the_events(spark, tmp_path):
 def test_an_older_revision_never_displaces_a_newer_count(spark, tmp_path):
     lines = [f"ip - - 01/03/24:00:00:{s:02} +0 GET /a" for s in (1, 6, 2, 3)]
     for count in (4, 3):
-        weblog.save_url_count_revisions(frame(spark, feeds.ACCESS_LOG, *lines[:count]), str(tmp_path))
+        log = frame(spark, feeds.ACCESS_LOG, *lines[:count])
+        weblog.save_url_count_revisions(log, str(tmp_path))
     counts = KeyedTable(spark, f"{tmp_path}/revised_counts", ["window_end", "url"])
     assert rows_of(counts.read(), "window_end", "seq", "cnt") == [(5, 3, 3)]
 

@@ -89,7 +89,8 @@ def test_rings_join_accounts_through_chains_of_addresses(spark):
 
 def test_a_payment_at_the_deadline_is_late_and_one_beyond_the_grace_stands_alone(spark):
     pays = {1: 0, 2: 899, 3: 900, 4: 960, 5: 961, 6: -61}
-    rows = [(order, "create", "", 0) for order in pays] + [(o, "pay", "t", t) for o, t in pays.items()]
+    rows = [(order, "create", "", 0) for order in pays]
+    rows += [(order, "pay", "t", ts) for order, ts in pays.items()]
     events = frame(spark, feeds.ORDERS, *rows)
     assert rows_of(orders.order_timeout(events).dropna(), "order_id") == [(1,), (2,)]
     in_time = orders.order_deadline_check(events).where("paid")
@@ -124,7 +125,8 @@ def test_extracted_device_fields_equal_sql_and_the_sub_object_reads_back(spark,
     raw = feeds.DEVICE_MESSAGES.read(spark, str(folder))
     extracted = messages.device_json_extract(raw)
     assert_same_rows(extracted.drop("device"), sql_result(folder, DEVICE_SCALAR_FIELDS))
-    for message, text in rows_of(extracted.where("is_object").join(raw, "seq"), "message", "device"):
+    objects = extracted.where("is_object").join(raw, "seq")
+    for message, text in rows_of(objects, "message", "device"):
         device = json.loads(message).get("device")
         assert (text and json.loads(text)) == (device if isinstance(device, dict) else None)
 

@@ -19,7 +19,8 @@ from tests.builders import MIDNIGHT, Inbox, rows_of
 
 LIVE = StreamOptions(until=Until.CAUGHT_UP, live=True)
 PATIENT = StreamOptions(until=Until.CAUGHT_UP)
-EPOCH_SECONDS = int(MIDNIGHT.timestamp())
+STRICT = StreamOptions(strict=True)
+NOW = int(MIDNIGHT.timestamp())
 
 
 @pytest.fixture
@@ -43,17 +44,20 @@ def view(ts, user=1, item=1):
     return user, item, 1, "pv", ts
 
 
-def test_a_live_job_writes_closed_windows_and_ignores_late_rows(spark, behavior, output):
+def test_a_live_job_writes_closed_windows_and_warns_of_late_rows(spark, behavior, output, caplog):
     behavior.deliver(view(0), view(3599), view(3601))
     table = traffic.stream_page_views(spark, behavior.source, output, options=LIVE)
     assert rows_of(table.read()) == [(3600, 2)]
     behavior.deliver(view(10), view(3600))
     traffic.stream_page_views(spark, behavior.source, output, options=StreamOptions(live=True))
     assert rows_of(table.read()) == [(3600, 2), (7200, 2)]
+    assert "at least 1 late rows" in caplog.text
+    with pytest.raises(ValueError, match="started with live=True"):
+        traffic.stream_page_views(spark, behavior.source, output)
 
 
 def test_a_job_that_is_not_live_counts_every_row_in_any_order(spark, behavior, output):
-    long_ago = -2 * EPOCH_SECONDS
+    long_ago = -2 * NOW
     behavior.deliver(view(0), view(90_000))
     table = traffic.stream_page_views(spark, behavior.source, output, options=PATIENT)
     assert rows_of(table.read()) == []
@@ -109,13 +113,13 @@ def test_incomplete_rows_are_set_aside_with_their_reason(spark, behavior, output
 def test_a_strict_job_stops_at_a_row_that_a_filter_would_drop(spark, behavior, output):
     behavior.deliver(view(0), (1, 1, 1, "buy", None))
     with pytest.raises(StreamingQueryException, match="bad behavior row at seq 1: missing_ts"):
-        traffic.stream_page_views(spark, behavior.source, output, options=StreamOptions(strict=True))
+        traffic.stream_page_views(spark, behavior.source, output, options=STRICT)
     assert Table(spark, f"{output}/page_views").stored() is None
 
 
 def test_text_files_are_numbered_in_their_order_of_arrival(spark, tmp_path, output):
     def deliver(name, *events):
-        lines = (f"7,10.0.0.1,{kind},{EPOCH_SECONDS + ts}\r\n" for kind, ts in events)
+        lines = (f"7,10.0.0.1,{kind},{NOW + ts}\r\n" for kind, ts in events)
         (folder / name).write_text("".join(lines) + "not a login\n")
         return logins.stream_login_fail_consecutive(spark, TextSource(str(folder)), output)
 
@@ -131,7 +135,7 @@ def test_text_files_are_numbered_in_their_order_of_arrival(spark, tmp_path, outp
 def test_publishing_twice_sends_each_line_once_and_a_consumer_starts_at_the_end(spark, tmp_path):
     def publish(*lines):
         inbox.deliver(*(("behavior", "file", line) for line in lines), ("login", "file", "other"))
-        ingest.publish_lines(spark, CsvLineSource(str(inbox.folder)), topic, f"{tmp_path}/publisher")
+        ingest.publish_lines(spark, CsvLineSource(str(inbox.folder)), topic, f"{tmp_path}/sender")
 
     inbox, topic = Inbox(tmp_path, feeds.CSV_LINES), FolderTopic(str(tmp_path), "clicks")
     publish("old")
@@ -145,7 +149,7 @@ def test_publishing_twice_sends_each_line_once_and_a_consumer_starts_at_the_end(
 
 def test_a_job_reads_a_topic_and_prints_and_files_its_reports(spark, tmp_path, output, capsys):
     topic = FolderTopic(str(tmp_path), "clicks", from_latest=False)
-    lines = [(None, f"1,{item},1,pv,{EPOCH_SECONDS}") for item in (5, 6, 6)]
+    lines = [(None, f"1,{item},1,pv,{NOW}") for item in (5, 6, 6)]
     topic.publish(spark.createDataFrame(lines, "key string, value string"), "shop", 0)
     options = StreamOptions(console=True, label="hot")
     items.stream_hot_items_report(spark, topic, output, slide=60 * MINUTE, options=options)
@@ -199,12 +203,25 @@ def test_a_verdict_waits_for_its_deadline_and_is_never_repeated(spark, tmp_path,
 
 def test_a_silent_order_times_out_into_the_side_output(spark, tmp_path, output):
     inbox = Inbox(tmp_path, feeds.ORDERS)
-    inbox.deliver((1, "create", "", 0), (2, "create", "", 2), (2, "pay", "t", 9), (3, "pay", "", 901))
+    inbox.deliver((1, "create", "", 0), (2, "create", "", 2), (2, "pay", "t", 9))
+    inbox.deliver((3, "pay", "", 901))
     table = orders.stream_order_timeout(spark, inbox.source, output, options=LIVE)
     assert rows_of(table.read_output("timeouts"), "order_id") == [(1,)]
     assert rows_of(table.read_output("paid"), "order_id", "pay_ts") == [(2, 9)]
 
 
+def test_bookings_without_a_transaction_are_set_aside(spark, tmp_path, output):
+    pays, receipts = Inbox(tmp_path, feeds.ORDERS), Inbox(tmp_path, feeds.RECEIPTS)
+    pays.deliver((1, "create", "", 0), (1, "pay", " ", 1), (None, "refund", "t", 2))
+    receipts.deliver((None, "card", 2), ("u", None, 2))
+    table = payments.stream_tx_reconcile(spark, pays.source, receipts.source, output)
+    assert rows_of(table.read_output("unmatched_pay"), "tx_id") == [("t",)]
+    assert rows_of(table.read_output("unmatched_receipt"), "tx_id") == [("u",)]
+    for feed, seq in (("order", 1), ("receipt", 0)):
+        rejects = spark.read.parquet(f"{output}/rejects/{feed}")
+        assert rows_of(rejects, "seq", "reason") == [(seq, "missing_tx_id")]
+
+
 def test_province_counts_come_with_a_blacklist(spark, tmp_path, output):
     inbox = Inbox(tmp_path, feeds.AD_CLICKS)
     inbox.deliver(*((7, 30, "north", "port", ts) for ts in (4, 3, 2, 1)))
@@ -250,13 +267,15 @@ def test_continuous_sql_retracts_a_changed_row_and_ignores_a_replay(spark, tmp_p
 
 def test_the_monitor_labels_the_results_of_both_rules(spark, tmp_path, output):
     def source(name, *lines):
-        (tmp_path / name).write_text("".join(f"{text},{EPOCH_SECONDS + ts}\n" for text, ts in lines))
+        (tmp_path / name).write_text("".join(f"{text},{NOW + ts}\n" for text, ts in lines))
         return TextSource(str(tmp_path / name))
 
-    order_lines = source("o", ("1,create,", 0), ("2,create,", 0), ("1,pay,a", 9), ("3,pay,b", 9))
-    receipt_lines = source("r", ("a,card", 14), ("c,card", 14))
+    sources = (
+        source("orders", ("1,create,", 0), ("2,create,", 0), ("1,pay,a", 9), ("3,pay,b", 9)),
+        source("receipts", ("a,card", 14), ("c,card", 14)),
+    )
     options = StreamOptions(live=True, files_per_batch=1)
-    table = payments.stream_order_monitor(spark, order_lines, receipt_lines, output, options=options)
+    table = payments.stream_order_monitor(spark, *sources, output, options=options)
     assert [(label, json.loads(line).get("order_id")) for label, line in rows_of(table.read())] == [
         ("matched", 1),
         ("payed", 1),

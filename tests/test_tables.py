@@ -42,6 +42,22 @@ def test_an_upsert_replaces_all_rows_of_its_key_also_across_compaction(spark, tm
     assert not any("version=0" in path or "version=1" in path for path in table.read().inputFiles())
 
 
+def test_a_writer_removes_only_superseded_versions_of_its_own(spark, tmp_path, pairs):
+    SnapshotTable(spark, str(tmp_path)).write(pairs(("earlier run", 0)))
+    table = SnapshotTable(spark, str(tmp_path))
+    for value in range(1, 5):
+        table.write(pairs(("this run", value)))
+    assert table.versions() == [0, 3, 4]
+
+
+def test_a_keyed_table_keeps_every_key_while_old_versions_go(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    for value in range(7):
+        table.write(pairs((str(value), value)))
+    assert table.versions() == [2, 3, 4, 5, 6]
+    assert rows_of(table.read(), "value") == [(value,) for value in range(7)]
+
+
 def test_tables_written_together_appear_together_or_not_at_all(spark, tmp_path, pairs):
     first, second = (Table(spark, str(tmp_path), part=name) for name in ("first", "second"))
     broken = pairs(("b", 2)).withColumn("value", F.raise_error("disk full").cast("int"))
