@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# JSON's names for Spark's variant types. All other variant types are numbers.
+JSON_TYPES = dict(OBJECT="object", ARRAY="array", STRING="string", BOOLEAN="boolean", VOID="null")
+
 
 class Defect(IntEnum):
     """How a value departs from its declared type. The highest one found is reported."""
@@ -31,10 +34,8 @@ def members(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
-    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    json_names = {"object": "object", "array": "array", "string": "string", "boolean": "boolean"}
-    json_names["void"] = "null"
-    lookup = F.map_from_arrays(F.lit(list(json_names)), F.lit(list(json_names.values())))
+    name = F.substring_index(F.schema_of_variant(value), "<", 1)
+    lookup = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(lookup, name), F.lit("number")))
 
 

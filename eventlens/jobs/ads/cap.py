@@ -112,6 +112,7 @@ def stream_ad_clicks_by_province(
         return sliding_sums(panes, windows, ["province"])
 
     def step(batch: MicroBatch, numbered: DataFrame) -> None:
+        numbered = batch.reused(numbered)
         panes = count_per_window(rule.kept(numbered), slide, "province")
         batch.write(counts, closed_windows(batch, panes, carry, windows, sum_panes))
         batch.write(blacklist, rule.warnings(numbered))

@@ -12,7 +12,7 @@ from eventlens.functions.times import SECOND, shifted
 from eventlens.jobs.logins.attempts import DISORDER, attempts, streamed_attempts
 from eventlens.operators.bursts import bursts
 from eventlens.operators.scans import before, by_arrival, scan
-from eventlens.operators.sequences import close_neighbours
+from eventlens.operators.sequences import streaks
 from eventlens.sinks.tables import Table
 from eventlens.sources.streams import Source
 from eventlens.streaming.batches import MicroBatch
@@ -33,7 +33,7 @@ def login_fail_consecutive(logins: DataFrame, *, within: timedelta = WITHIN) ->
 
     Nothing is waited for, so an older failure that arrives second always raises the alert.
     """
-    return _arrival_pairs(attempts(logins), within)
+    return _arrival_alerts(attempts(logins), within)
 
 
 def stream_login_fail_consecutive(
@@ -50,7 +50,7 @@ def stream_login_fail_consecutive(
 
     def step(batch: MicroBatch) -> None:
         events = last_failures.added_to(batch, batch.rows)
-        batch.write(table, _arrival_pairs(events, within))
+        batch.write(table, _arrival_alerts(events, within))
         last = (F.max_by(name, "seq").alias(name) for name in ("seq", "ts", "failed"))
         last_failures.hand_on(batch, events.groupBy("user_id").agg(*last).where("failed"))
 
@@ -58,9 +58,14 @@ def stream_login_fail_consecutive(
     return table
 
 
-def login_fail_pattern(logins: DataFrame, *, within: timedelta = WITHIN) -> DataFrame:
-    """Two failures that are adjacent in event time and less than ``within`` apart."""
-    return _time_pairs(attempts(logins), within)
+def login_fail_pattern(
+    logins: DataFrame, *, fails: int = 2, within: timedelta = WITHIN
+) -> DataFrame:
+    """An alert whenever ``fails`` failures are adjacent in event time, all in less than ``within``.
+
+    Matches overlap, so three quick failures give two alerts by default.
+    """
+    return _streak_alerts(attempts(logins), fails, within)
 
 
 def stream_login_fail_pattern(
@@ -68,16 +73,18 @@ def stream_login_fail_pattern(
     source: Source,
     output: str,
     *,
+    fails: int = 2,
     within: timedelta = WITHIN,
     options: StreamOptions = TO_THE_END,
 ) -> Table:
-    """Alert on two quick failures once no event between them can still arrive."""
+    """Alert on quick failures once no event between them can still arrive."""
     job = StreamJob(spark, output, options)
     table, recent = Table(spark, f"{output}/alerts"), job.carry("recent_events")
 
     def step(batch: MicroBatch) -> None:
         events = recent.added_to(batch, batch.rows)
-        batch.write(table, _time_pairs(events, within).where(batch.just_passed("last_fail_ts")))
+        alerts = _streak_alerts(events, fails, within)
+        batch.write(table, alerts.where(batch.just_passed("last_fail_ts")))
         recent.hand_on(batch, events.where(~batch.passed(shifted("ts", within))))
 
     job.run_in_time_order([streamed_attempts(job, source).select(*NEEDED)], step, wait=DISORDER)
@@ -119,22 +126,26 @@ def stream_login_fail_burst(
     return table
 
 
-def _arrival_pairs(events: DataFrame, within: timedelta) -> DataFrame:
+def _arrival_alerts(events: DataFrame, within: timedelta) -> DataFrame:
     previous = before(F.max, F.struct("seq", "ts", "failed"))
-    pairs = scan(events, ["user_id"], by_arrival(), previous=previous)
-    quick = pairs.where(F.col("ts") < shifted("previous.ts", within))
-    return _pair_alerts(quick, CONSECUTIVE_MESSAGE.format(seconds=within.total_seconds()))
+    pairs = (
+        scan(events, ["user_id"], by_arrival(), previous=previous)
+        .withColumn("first_ts", F.col("previous.ts"))
+        .where("failed AND previous.failed")
+        .where(F.col("ts") < shifted("first_ts", within))
+    )
+    return _alerts(pairs, CONSECUTIVE_MESSAGE.format(seconds=within.total_seconds()))
 
 
-def _time_pairs(events: DataFrame, within: timedelta) -> DataFrame:
-    return _pair_alerts(close_neighbours(events, ["user_id"], within, ["failed"]), PATTERN_MESSAGE)
+def _streak_alerts(events: DataFrame, fails: int, within: timedelta) -> DataFrame:
+    return _alerts(streaks(events, ["user_id"], F.col("failed"), fails, within), PATTERN_MESSAGE)
 
 
-def _pair_alerts(pairs: DataFrame, message: str) -> DataFrame:
-    return pairs.where("failed AND previous.failed").select(
+def _alerts(last_failures: DataFrame, message: str) -> DataFrame:
+    return last_failures.select(
         "user_id",
         F.col("seq").alias("last_seq"),
-        F.col("previous.ts").alias("first_fail_ts"),
+        F.col("first_ts").alias("first_fail_ts"),
         F.col("ts").alias("last_fail_ts"),
         F.lit(message).alias("msg"),
     )

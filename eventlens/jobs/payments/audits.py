@@ -19,7 +19,7 @@ from eventlens.jobs.payments.bookings import (
 )
 from eventlens.operators.matching import match_one_to_one
 from eventlens.operators.scans import after, before, by_time, scan
-from eventlens.sinks.tables import Table, save_snapshot
+from eventlens.sinks.tables import KeyedTable, Table
 
 
 def tx_unmatched(
@@ -98,8 +98,10 @@ def tx_reconcile_by_id(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def save_tx_ledger(orders: DataFrame, receipts: DataFrame, output: str) -> Table:
-    """Store the closing ledger, with one row per transaction."""
-    return save_snapshot(tx_reconcile_by_id(orders, receipts), f"{output}/ledger")
+    """Upsert the closing ledger into a table keyed by transaction."""
+    ledger = KeyedTable(orders.sparkSession, f"{output}/ledger", ["tx_id"])
+    ledger.write(tx_reconcile_by_id(orders, receipts))
+    return ledger
 
 
 def tx_match_one_to_one(

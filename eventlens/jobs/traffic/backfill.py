@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import HOUR
 from eventlens.operators.windows import count_per_window
+from eventlens.plans.hints import broadcast_if_small
 from eventlens.plans.lineage import checkpointed_with_count
 from eventlens.sinks.tables import KeyedTable, Table, write_together
 from eventlens.sources.csv_lines import lines_of, parse_lines
@@ -24,23 +25,24 @@ def merge_behavior_files(lines: DataFrame, output: str) -> Table:
     loaded, visitors, rejects = (
         Table(spark, output, part=part) for part in ("loaded_files", "visitors", "rejects")
     )
-    is_bad = F.col("reason").isNotNull()
-    parsed = parse_lines(loaded.unknown(lines_of(lines, BEHAVIOR), ["file_name"]), BEHAVIOR)
-    parsed, line_count = checkpointed_with_count(
-        parsed.withColumn("line", F.when(is_bad, F.col("line"))).drop("item_id", "category_id")
-    )
-    stored = hourly.stored()
-    if stored is not None and not line_count:
+    is_first_run, is_bad = not loaded.versions(), F.col("reason").isNotNull()
+    lines = lines_of(lines, BEHAVIOR)
+    if not is_first_run:
+        lines = lines.join(loaded.read(), "file_name", "left_anti")
+    parsed = parse_lines(lines, BEHAVIOR).withColumn("line", F.when(is_bad, F.col("line")))
+    parsed, line_count = checkpointed_with_count(parsed.drop("item_id", "category_id"))
+    if not (line_count or is_first_run):
         return hourly
 
     visits = count_per_window(views(parsed.where(~is_bad)), HOUR, "user_id")
-    new_visitors = visitors.unknown(visits.drop("cnt"), ["window_end", "user_id"])
-    amounts = visits.select("window_end", F.col("cnt").alias("pv"), F.lit(0).alias("uv")).union(
-        new_visitors.select("window_end", F.lit(0), F.lit(1))
-    )
-    if stored is not None:
-        touched = visits.select("window_end").distinct()
-        amounts = amounts.unionByName(stored.join(touched, "window_end", "left_semi"))
+    new_visitors = visits.drop("cnt")
+    amounts = visits.selectExpr("window_end", "cnt AS pv", "0 AS uv")
+    if not is_first_run:
+        hours = broadcast_if_small(*checkpointed_with_count(visits.select("window_end").distinct()))
+        known_visitors = visitors.read().join(hours, "window_end", "left_semi")
+        new_visitors = new_visitors.join(known_visitors, ["window_end", "user_id"], "left_anti")
+        amounts = amounts.union(hourly.read().join(hours, "window_end", "left_semi"))
+    amounts = amounts.union(new_visitors.selectExpr("window_end", "0 AS pv", "1 AS uv"))
     totals = amounts.groupBy("window_end").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
     write_together(
         {

@@ -14,22 +14,25 @@ from eventlens.operators.scans import after, by_time, scan
 FUNNEL_CHUNK = 5 * MINUTE
 
 
-def close_neighbours(
-    events: DataFrame, keys: Sequence[str], within: timedelta, columns: Sequence[str]
+def streaks(
+    events: DataFrame, keys: Sequence[str], hit: Column, length: int, within: timedelta
 ) -> DataFrame:
-    """Events less than ``within`` after the event directly before them, which is ``previous``.
+    """Each event that completes ``length`` adjacent hits in less than ``within``.
 
-    ``previous`` is a struct of that event's ``ts`` and ``columns``. A key's events are sorted in
+    ``first_ts`` is the time of the first of them. Streaks overlap. A key's events are sorted in
     buckets of time, each with a copy of the tail of the bucket before it.
     """
+    if length < 1:
+        raise ValueError("a streak needs at least one event")
     width = max(MINUTE, 4 * within)
     in_order = Window.partitionBy(*keys, "bucket").orderBy("ts", "seq")
+    hits = F.count_if(hit).over(in_order.rowsBetween(1 - length, Window.currentRow))
     return (
         in_time_buckets(events, "ts", width, timedelta(0), within)
-        .withColumn("previous", F.lag(F.struct("ts", *columns)).over(in_order))
+        .withColumns({"hits": hits, "first_ts": F.lag("ts", length - 1).over(in_order)})
         .where(F.col("bucket") == bucket_of("ts", width))
-        .where(F.col("ts") < shifted("previous.ts", within))
-        .drop("bucket")
+        .where((F.col("hits") == length) & (F.col("ts") < shifted("first_ts", within)))
+        .drop("bucket", "hits")
     )
 
 

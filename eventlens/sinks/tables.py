@@ -7,8 +7,10 @@ streaming checkpoint, a table needs a file system with atomic rename and one wri
 """
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import KW_ONLY, dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,11 +85,6 @@ class Table:
         versions = [v for v in self.versions() if before is None or v < before]
         return self._combine(self._needed(versions)) if versions else None
 
-    def unknown(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` the table does not hold yet."""
-        stored = self.stored()
-        return rows if stored is None else rows.join(stored, list(keys), "left_anti")
-
     def save_files(self, rows: DataFrame, folder: str, version: int) -> None:
         """Write the files of a version into a folder that readers do not see yet."""
         writer = rows.write
@@ -179,8 +176,15 @@ def write_together(writes: Mapping[Table, DataFrame], version: int | None = None
     if version is None:
         version = max(first.versions(), default=-1) + 1
     with files.staged(first.spark, first.folder(version)) as draft:
-        for table, rows in writes.items():
-            table.save_files(rows, f"{draft}/{table.part}", version)
+
+        def save(table: Table) -> None:
+            table.save_files(writes[table], f"{draft}/{table.part}", version)
+
+        if len(writes) == 1:
+            save(first)
+        else:
+            with ThreadPoolExecutor(len(writes)) as pool:
+                list(pool.map(inheritable_thread_target(first.spark)(save), writes))
     return version
 
 

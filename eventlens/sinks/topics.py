@@ -1,7 +1,8 @@
 """Message topics, which jobs publish to and also read as sources."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,22 @@ class Topic(Source, Protocol):
 class KafkaTopic:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
-    Kafka delivery is at least once: a batch that was cut short is sent again in full.
+    Kafka delivery is at least once: a batch that was cut short is sent again in full. ``options``
+    go to the connector as they are, for authentication or ``maxOffsetsPerTrigger``.
     """
 
     servers: str
     name: str
     from_latest: bool = True
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
+        """The connector's options for reading this topic."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest" if self.from_latest else "earliest",
+            **self.options,
         }
 
     def stream(self, subscription: Subscription) -> DataFrame:
@@ -50,7 +55,7 @@ class KafkaTopic:
         return records.select(F.col("partition").alias("origin"), text.alias("text"))
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
-        writer = messages.select("key", "value").write.format("kafka")
+        writer = messages.select("key", "value").write.format("kafka").options(**self.options)
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
 

@@ -1,7 +1,7 @@
 """What a job's ``foreachBatch`` step works with."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ class MicroBatch:
     watermark: Watermark = Watermark()
     previous_watermark: Watermark = Watermark()
     known_empty: bool = False
+    cached: list[DataFrame] = field(default_factory=list)
 
     def passed(self, ts: Column | str) -> Column:
         """True where ``ts`` is behind the watermark."""
@@ -30,6 +31,11 @@ class MicroBatch:
         """True in exactly one micro-batch for any time: the first in which it has passed."""
         return self.watermark.passed(ts) & ~self.previous_watermark.passed(ts)
 
+    def reused(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed only once for all their uses in this batch."""
+        self.cached.append(rows.persist())
+        return rows
+
     def write(self, table: Table, rows: DataFrame) -> bool:
         """Write results. False if an earlier attempt at this batch has done so."""
         is_first_attempt = table.write(rows, self.id)

@@ -211,7 +211,11 @@ class StreamJob:
             raise RuntimeError(f"new input for {self.output}, whose input was declared complete")
         # Spark turns adaptive execution off for a stateful query, but the step is batch work.
         with using_settings(batch.rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            step(batch)
+            try:
+                step(batch)
+            finally:
+                for rows in batch.cached:
+                    rows.unpersist()
 
     def _watermarked(self, events: DataFrame, delay: timedelta | None) -> DataFrame:
         return with_watermark(events, delay, self._state_path("end"))

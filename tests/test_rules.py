@@ -67,6 +67,12 @@ def test_the_two_orders_of_failed_logins(spark, events, on_arrival, in_event_tim
     assert logins.login_fail_pattern(attempts).count() == in_event_time
 
 
+def test_a_longer_streak_of_failures_must_fit_the_time_as_a_whole(spark):
+    attempts = login_frame(spark, *(("fail", ts) for ts in (58, 59, 60, 62, 63)))
+    alerts = logins.login_fail_pattern(attempts, fails=3, within=3 * SECOND)
+    assert rows_of(alerts, "first_fail_ts", "last_fail_ts") == [(58, 60)]
+
+
 def test_a_burst_includes_its_last_moment_and_any_other_event_discards_it(spark):
     failures = [(" fail", ts) for ts in (0, 1, 2, 3, 5, 10, 11, 20, 30, 30, None)]
     attempts = login_frame(spark, *failures, (None, 12), ("success", 33))
