@@ -22,7 +22,8 @@ from eventlens.streaming.options import StreamOptions
 SUBJECTS = "items traffic weblog shoppers marketing ads logins orders payments messages ingest"
 UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 VALUE_HELP = """\
-A duration is written like 500ms, 5s, 15m, 1h or 1d. A table is the path of Parquet files.
+A duration is written like 500ms, 5s, 15m, 1h or 1d, and a negative one like --lower=-5s.
+A table is the path of Parquet files.
 A source is such a path, csv-lines:PATH, text:PATH, socket://HOST:PORT or a topic.
 A topic is kafka://SERVERS/NAME or topic:FOLDER/NAME; append ?earliest to read it from its start.
 --until is end, caught-up or stopped."""
@@ -153,7 +154,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 required=required,
                 nargs="+" if get_origin(kind) in (Sequence, Mapping) else None,
                 metavar="NAME=VALUE" if get_origin(kind) is Mapping else None,
-                help=None if required else f"default: {parameter.default}",
+                help=None if required else f"default: {_as_typed(parameter.default)}",
             )
 
 
@@ -181,5 +182,20 @@ def _convert(value: Any, kind: Any) -> Any:
     return PARSERS.get(kind, kind)(value)
 
 
+def _as_typed(value: Any) -> str:
+    """A value as it would be written on the command line."""
+    if isinstance(value, timedelta):
+        lengths = {unit: timedelta(**{name: 1}) for unit, name in UNITS.items()}
+        unit = [unit for unit, length in lengths.items() if not value % length][-1]
+        return f"{value // lengths[unit]}{unit}"
+    if isinstance(value, Mapping):
+        return " ".join(f"{key}={item}" for key, item in value.items())
+    if isinstance(value, tuple):
+        return " ".join(map(str, value)) or "none"
+    if isinstance(value, Feed):
+        return value.name
+    return "none" if value is None else str(value)
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

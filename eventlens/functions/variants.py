@@ -39,9 +39,9 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(lookup, name), F.lit("number")))
 
 
-def object_text(value: Column) -> Column:
-    """An object as JSON text; null for anything else."""
-    return F.when(members(value).isNotNull(), F.to_json(value))
+def is_object(value: Column) -> Column:
+    """True for an object, and false for anything else."""
+    return value.try_cast(T.StructType()).isNotNull()
 
 
 def scalar(value: Column, data_type: T.DataType) -> Column:
@@ -64,7 +64,8 @@ def defect(value: Column, data_type: T.DataType) -> Column:
     sound, wrong_type, missing = (F.lit(kind.value) for kind in Defect)
     if isinstance(data_type, T.StructType):
         fields = [defect(at(value, f'$["{f.name}"]'), f.dataType) for f in data_type.fields]
-        inside = F.when(members(value).isNotNull(), F.greatest(sound, *fields))
+        inside = F.when(_has_exact_shape(value, data_type), sound)
+        inside = inside.when(is_object(value), F.greatest(sound, *fields))
     elif isinstance(data_type, T.ArrayType):
         inside = F.aggregate(
             F.try_variant_get(value, "$", "array<variant>"),
@@ -75,3 +76,13 @@ def defect(value: Column, data_type: T.DataType) -> Column:
         inside = F.when(scalar(value, data_type).isNotNull(), sound)
     unusable = F.when(value.isNull(), missing).when(F.is_variant_null(value), sound)
     return F.coalesce(inside, unusable, wrong_type)
+
+
+def _has_exact_shape(value: Column, struct: T.StructType) -> Column:
+    """A quick test for the usual flat object, with just the declared fields and no null."""
+    plain = (T.StringType(), T.LongType(), T.BooleanType())
+    if any(field.dataType not in plain for field in struct):
+        return F.lit(False)
+    types = {field.name: field.dataType.simpleString().upper() for field in struct}
+    shape = ", ".join(f"{name}: {kind}" for name, kind in sorted(types.items()))
+    return F.schema_of_variant(value) == f"OBJECT<{shape}>"

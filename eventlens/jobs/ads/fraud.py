@@ -27,7 +27,10 @@ def daily_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def ad_fraud_summary(clicks: DataFrame, *, cap: int = CAP) -> DataFrame:
-    """Per ad and day: all clicks, those kept and dropped by the cap, and the users behind them."""
+    """Per ad and day: all clicks, those kept and dropped by the cap, and the users behind them.
+
+    The ``kept`` clicks are the billable ones. They follow from counts alone, so nothing is sorted.
+    """
     return (
         daily_clicks(clicks)
         .groupBy("ad_id", "day")
@@ -45,7 +48,11 @@ def ad_fraud_summary(clicks: DataFrame, *, cap: int = CAP) -> DataFrame:
 def traffic_without_click_fraud(
     behavior: DataFrame, clicks: DataFrame, *, cap: int = CAP
 ) -> DataFrame:
-    """Hourly views and visitors, with those of the day's blacklisted users counted apart."""
+    """Hourly views and visitors, with those of the day's blacklisted users counted apart.
+
+    A user who goes over the cap on any ad is removed for that whole UTC day, also for the hours
+    before the click that gave them away.
+    """
     blacklisted = daily_clicks(clicks).where(F.col("clicks") > cap)
     blacklisted = blacklisted.select("user_id", "day", F.lit(True).alias("removed")).distinct()
     removed = F.col("removed").isNotNull()

@@ -18,7 +18,11 @@ MOST_COMPARED_ADS = 100
 
 
 def ad_geo_rollup(clicks: DataFrame, *, cap: int = CAP) -> DataFrame:
-    """Each day's kept clicks, users and leading ad by city, by province and in total."""
+    """Each day's kept clicks, users and leading ad by city, by province and in total.
+
+    ``geo_level`` is ``city``, ``province`` or ``all``, and tells a rolled-up place from one that is
+    null in the data. The lower id wins a tie for the leading ad.
+    """
     kept = ad_click_filter(clicks, cap=cap).withColumn("day", utc_day("ts"))
     places = (["day", "province", "city"], ["day", "province"], ["day"])
     level = F.when(F.grouping("city") == 0, "city").when(F.grouping("province") == 0, "province")
@@ -37,7 +41,11 @@ def ad_geo_rollup(clicks: DataFrame, *, cap: int = CAP) -> DataFrame:
 def ad_purchase_attribution(
     behavior: DataFrame, clicks: DataFrame, *, cap: int = CAP, lookback: timedelta = HOUR
 ) -> DataFrame:
-    """Every purchase with the buyer's last kept click less than ``lookback`` before it, if any."""
+    """Every purchase with the buyer's last kept click less than ``lookback`` before it, if any.
+
+    Clicks over the fraud cap earn nothing. A click at the very time of the purchase counts, the
+    later to arrive wins a tie, and one click may earn several purchases.
+    """
     purchases = actions(behavior, "user_id", "ts").where(F.col("behavior") == BUY)
     kept = ad_click_filter(clicks, cap=cap).select("user_id", "ts", "seq", "ad_id")
     credited = F.when(F.col("ts") < shifted("click.ts", lookback), F.col("click"))

@@ -22,7 +22,10 @@ WAITS = (1, 3, 5, 61)
 
 
 def drop_resent_events(behavior: DataFrame) -> DataFrame:
-    """Each behavior event once, however often its sender delivered it."""
+    """Each behavior event once, however often its sender delivered it.
+
+    Copies differ only in ``seq`` and padding, and would inflate every count. Null equals null.
+    """
     return actions(behavior, "ts").select(*BEHAVIOR.fields).distinct()
 
 

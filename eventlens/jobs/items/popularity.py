@@ -15,7 +15,11 @@ from eventlens.sources.events import views
 def hot_items_by_category(
     behavior: DataFrame, *, top: int = 3, size: timedelta = HOUR
 ) -> DataFrame:
-    """Each category's hottest items per window, by viewers so that reloads don't decide."""
+    """Each category's hottest items per window, by viewers so that reloads don't decide.
+
+    Ties go to the item with more views, then to the lower id. A view counts under the category of
+    its own row, so an item may rank in several.
+    """
     items = per_window(
         views(behavior, "user_id", "item_id", "category_id"),
         size,
@@ -29,7 +33,11 @@ def hot_items_by_category(
 
 
 def trending_items(behavior: DataFrame, *, top: int = 3, size: timedelta = HOUR) -> DataFrame:
-    """The items whose views rose most against the window before."""
+    """The items whose views rose most against the window before.
+
+    A ranking by views is held by the same best sellers all day; this one shows what is taking off.
+    An item without views in the window before starts from 0, and only gains are listed.
+    """
     counts = count_per_window(views(behavior, "item_id"), size, "item_id")
     history = Window.partitionBy("item_id").orderBy("window_end")
     adjacent = F.lag("window_end").over(history) == shifted("window_end", -size)

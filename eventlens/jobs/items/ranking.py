@@ -89,7 +89,11 @@ def stream_hot_items_report(
 def hot_item_streaks(
     behavior: DataFrame, *, top: int = TOP, size: timedelta = HOUR, slide: timedelta = SLIDE
 ) -> DataFrame:
-    """Every unbroken stay of an item in the ranking, with its best rank and its peak of views."""
+    """Every unbroken stay of an item in the ranking, with its best rank and its peak of views.
+
+    This tells lasting favourites from short spikes. A window in which the item does not rank, or
+    which has no views at all, ends the stay.
+    """
     ranking = hot_items(behavior, top=top, size=size, slide=slide)
     # Along consecutive windows the window's number and the item's row number rise together.
     appearance = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end"))

@@ -26,7 +26,10 @@ SLIDE = 5 * MINUTE
 def login_fail_by_ip(
     logins: DataFrame, *, users: int = 5, size: timedelta = SIZE, slide: timedelta = SLIDE
 ) -> DataFrame:
-    """Addresses that fail on at least ``users`` accounts within a sliding window."""
+    """Addresses that fail on at least ``users`` accounts within a sliding window.
+
+    The address's ``successes`` in the window help to tell an attack from a busy shared gateway.
+    """
     return _alerts(_panes(_with_address(attempts(logins)), slide), Sliding(size, slide), users)
 
 

@@ -18,7 +18,13 @@ from eventlens.streaming.options import TO_THE_END, StreamOptions
 def login_takeover_alerts(
     logins: DataFrame, *, fails: int = 3, within: timedelta = MINUTE
 ) -> DataFrame:
-    """Each success less than ``within`` after a run of at least ``fails`` failures."""
+    """Each success less than ``within`` after a run of at least ``fails`` failures.
+
+    A run is any number of a user's failures that are adjacent in event time, however long they
+    take. The alert gives its length, its start and its number of distinct addresses. Columns:
+    ``success_seq``, ``user_id``, ``success_ts``, ``ip``, ``fails``, ``first_fail_ts``,
+    ``fail_ips``.
+    """
     return _alerts(_failures_with_ending(_as_tallies(attempts(logins))), fails, within)
 
 

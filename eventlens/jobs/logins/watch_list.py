@@ -14,7 +14,11 @@ from eventlens.sources.events import BUY, actions
 
 
 def user_risk_daily(logins: DataFrame, clicks: DataFrame, behavior: DataFrame) -> DataFrame:
-    """Each user and day with a login alert or a blacklisted ad, and that day's purchases."""
+    """Each user and day with a login alert or a blacklisted ad, and that day's purchases.
+
+    Login alerts are those of ``login_fail_pattern`` and belong to the UTC day of their second
+    failure. Columns: ``user_id``, ``day``, ``login_alerts``, ``blacklisted_ads``, ``buys``.
+    """
     purchases = actions(behavior, "user_id", "ts").where(F.col("behavior") == BUY)
     findings = {
         "login_alerts": login_fail_pattern(logins).withColumn("day", utc_day("last_fail_ts")),

@@ -29,7 +29,10 @@ TOTAL_LABELS = {"channel": "app marketing", "behavior": "total"}
 def marketing_by_channel(
     marketing: DataFrame, *, size: timedelta = HOUR, slide: timedelta = SLIDE
 ) -> DataFrame:
-    """Marketing events per sliding window, channel and behavior."""
+    """Marketing events per sliding window, channel and behavior.
+
+    Unknown behaviors count under their own name, and a null or empty channel is a group too.
+    """
     return _sum_panes(count_per_window(_counted(marketing), slide, *GROUPS), Sliding(size, slide))
 
 

@@ -17,7 +17,11 @@ STEPS = {"clicked": CLICK, "downloaded": DOWNLOAD, "installed": INSTALL, "uninst
 
 
 def marketing_funnel(marketing: DataFrame) -> DataFrame:
-    """Per channel of the first click, the users who go on to download, install and uninstall."""
+    """Per channel of the first click, the users who go on to download, install and uninstall.
+
+    The steps must follow one another in event time, on any channel and without a time limit. A user
+    counts once per step, and users who never click do not count.
+    """
     steps = [F.col("behavior") == behavior for behavior in STEPS.values()]
     counts = (F.count_if(F.col("reached") > done).alias(name) for done, name in enumerate(STEPS))
     return (

@@ -31,7 +31,10 @@ DEVICE_FIELDS = {
 def device_json_extract(
     messages: DataFrame, *, fields: Mapping[str, str] = DEVICE_FIELDS
 ) -> DataFrame:
-    """One column per entry of ``fields``, null where the value is absent or of another type."""
+    """One column per entry of ``fields``, null where the value is absent or of another type.
+
+    Every message gives a row; ``is_object`` is false for those that are not one JSON object.
+    """
     return with_document(messages.distinct()).select(
         "seq",
         F.col("document").isNotNull().alias("is_object"),
@@ -118,7 +121,10 @@ def _latest(keyed: DataFrame) -> DataFrame:
 
 
 def device_sdk_adoption(messages: DataFrame) -> DataFrame:
-    """Devices per system and SDK by their last message, and how many came from another SDK."""
+    """Devices per system and SDK by their last message, and how many came from another SDK.
+
+    This shows how far a rollout has come. Messages that name no device or no SDK are ignored.
+    """
     fields = (_field(DEVICE_FIELDS[name]).alias(name) for name in ("tid", "os", "sdk"))
     reports = with_document(messages).select("seq", *fields).where("tid != '' AND sdk != ''")
     devices = reports.groupBy("tid").agg(
@@ -137,5 +143,6 @@ def _field(spec: str) -> Column:
         raise ValueError(f"a field is written like '$.device.tid:string', not {spec!r}")
     value = variants.at(F.col("document"), path)
     if kind == "object":
-        return variants.object_text(value)
+        # Writing the parsed value back out would turn 2.0 into 2.
+        return F.when(variants.is_object(value), F.get_json_object("message", path))
     return variants.scalar(value, DataType.fromDDL(kind))

@@ -34,7 +34,10 @@ PACKAGE_USAGE = f"""
 
 
 def userlog_usage(messages: DataFrame) -> DataFrame:
-    """Each user's messages, distinct packages and total active time per day."""
+    """Each user's messages, distinct packages and total active time per day.
+
+    ``day`` is the text that the message gives. Messages without a user or a day are left out.
+    """
     return json_sql(messages, sql=DAILY_USAGE)
 
 
@@ -55,7 +58,11 @@ def userlog_top_packages(messages: DataFrame, *, top: int = 5) -> DataFrame:
 
 
 def userlog_rejects(messages: DataFrame, *, schema: str = USAGE_SCHEMA) -> DataFrame:
-    """The messages that do not fit ``schema``, each with its ``reason``."""
+    """The messages that do not fit ``schema``, each with its ``reason``.
+
+    A field that is JSON null is valid; one that is absent is ``missing_field``. Quoted numbers and
+    fractions in place of an integer are ``wrong_type``, and unreadable text is ``not_an_object``.
+    """
     invalid = parse_records(messages, schema).where("reason IS NOT NULL")
     return invalid.select("seq", "message", "reason").distinct()
 

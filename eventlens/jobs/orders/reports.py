@@ -22,7 +22,10 @@ PERCENTILES = (50, 90, 99)
 
 
 def order_conversion_hourly(orders: DataFrame, *, limit: timedelta = LIMIT) -> DataFrame:
-    """Per hour of creation: orders paid in time, late and never, the timeout rate and mean wait."""
+    """Per hour of creation: orders paid in time, late and never, the timeout rate and mean wait.
+
+    The mean wait is over the orders paid in time; a payment before its creation waited 0 seconds.
+    """
     status = F.col("result_msg")
     wait = F.greatest(seconds_between("create_ts", "pay_ts"), F.lit(0.0))
     return (
@@ -40,7 +43,12 @@ def order_conversion_hourly(orders: DataFrame, *, limit: timedelta = LIMIT) -> D
 
 
 def open_order_backlog(orders: DataFrame, *, limit: timedelta = LIMIT) -> DataFrame:
-    """Per minute, the orders that start and stop waiting for payment, and those still waiting."""
+    """Per minute, the orders that start and stop waiting for payment, and those still waiting.
+
+    An order waits from its creation to its payment or its deadline, whichever is first. A minute in
+    which nothing changes gives no row. Columns: ``window_end``, ``opened``, ``closed``,
+    ``still_open``.
+    """
     closes = F.greatest("create_ts", F.least("pay_ts", shifted("create_ts", limit)))
     changes = F.explode(F.create_map(F.lit(True), "create_ts", F.lit(False), closes))
     minutes = (
@@ -55,7 +63,11 @@ def open_order_backlog(orders: DataFrame, *, limit: timedelta = LIMIT) -> DataFr
 
 
 def pay_delay_quantiles(orders: DataFrame, *, accuracy: int = 10_000) -> DataFrame:
-    """Daily percentiles of the seconds from creation to payment, to ``1 / accuracy`` in rank."""
+    """Daily percentiles of the seconds from creation to payment, to ``1 / accuracy`` in rank.
+
+    They show whether the time limit suits how people pay, so late payments count too. An order
+    belongs to the UTC day of its creation.
+    """
     shares = [percent / 100 for percent in PERCENTILES]
     quantiles = F.percentile_approx(seconds_between("create_ts", "pay_ts"), shares, accuracy)
     return (

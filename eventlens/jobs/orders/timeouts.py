@@ -26,7 +26,12 @@ OUTPUTS = {"paid": "pay_ts IS NOT NULL", "timeouts": "pay_ts IS NULL"}
 
 
 def order_timeout(orders: DataFrame, *, limit: timedelta = LIMIT) -> DataFrame:
-    """One row per creation, with the time of the first payment after it if that came in time."""
+    """One row per creation, with the time of the first payment after it if that came in time.
+
+    Events are ordered by ``ts``, then ``seq``. Repeated creations each get a row and may share a
+    payment, and a payment without an earlier creation gives none. Columns: ``create_seq``,
+    ``order_id``, ``create_ts``, ``pay_ts``, ``result_msg``.
+    """
     return _results(_pattern(limit).match(creates_and_pays(orders)))
 
 

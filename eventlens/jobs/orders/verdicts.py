@@ -38,7 +38,11 @@ OUTPUTS = {
 
 
 def order_pay_status(orders: DataFrame, *, limit: timedelta = LIMIT) -> DataFrame:
-    """Every order as paid in time, paid late, never paid, or paid without a creation."""
+    """Every order as paid in time, paid late, never paid, or paid without a creation.
+
+    A payment that is stamped before its creation counts as in time. Columns: ``order_id``,
+    ``create_ts``, ``pay_ts``, ``result_msg``.
+    """
     return milestones(creates_and_pays(orders)).withColumn("result_msg", _status(limit))
 
 

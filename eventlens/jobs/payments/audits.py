@@ -25,7 +25,11 @@ from eventlens.sinks.tables import KeyedTable, Table
 def tx_unmatched(
     orders: DataFrame, receipts: DataFrame, *, tolerance: timedelta = TOLERANCE
 ) -> DataFrame:
-    """Every booking without a counterpart within ``tolerance``, with the reason and the nearest."""
+    """Every booking without a counterpart within ``tolerance``, with the reason and the nearest.
+
+    The ``reason`` tells money that is missing, ``no_counterpart``, from a mere delay,
+    ``outside_tolerance``. A counterpart counts even if it matches another booking.
+    """
     is_alone = F.col("nearest_ts").isNull()
     reason = F.when(is_alone, "no_counterpart").otherwise("outside_tolerance")
     return (
@@ -38,7 +42,11 @@ def tx_unmatched(
 def pay_channel_daily(
     orders: DataFrame, receipts: DataFrame, *, tolerance: timedelta = TOLERANCE
 ) -> DataFrame:
-    """Per day and channel: receipts on time, off time and without a payment, and their mean lag."""
+    """Per day and channel: receipts on time, off time and without a payment, and their mean lag.
+
+    A receipt's lag is its distance from the nearest payment of its transaction. It belongs to its
+    own UTC day.
+    """
     distance, allowed = F.col("distance"), tolerance.total_seconds()
     return (
         _with_nearest_counterpart(all_bookings(orders, receipts))
@@ -75,7 +83,11 @@ def _with_nearest_counterpart(bookings: DataFrame) -> DataFrame:
 
 
 def tx_reconcile_by_id(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One row per transaction, whatever the times: matched, unmatched, or booked repeatedly."""
+    """One row per transaction, whatever the times: matched, unmatched, or booked repeatedly.
+
+    This is the check for closing the books, when delays no longer matter. ``matched`` means exactly
+    one payment and one receipt.
+    """
     pays, confirmations = F.col("pays"), F.col("receipts")
     status = (
         F.when(confirmations == 0, UNMATCHED_PAY)
@@ -107,7 +119,12 @@ def save_tx_ledger(orders: DataFrame, receipts: DataFrame, output: str) -> Table
 def tx_match_one_to_one(
     orders: DataFrame, receipts: DataFrame, *, tolerance: timedelta = TOLERANCE
 ) -> DataFrame:
-    """Reconcile so that a receipt settles at most one payment, leaving double bookings visible."""
+    """Reconcile so that a receipt settles at most one payment, leaving double bookings visible.
+
+    Payments choose in order of time, each taking the earliest free receipt within ``tolerance``.
+    Every booking appears exactly once. Columns: ``tx_id``, ``pay_seq``, ``receipt_seq``,
+    ``status``.
+    """
     pairs = match_one_to_one(pay_bookings(orders), receipt_bookings(receipts), "tx_id", tolerance)
     named = pairs.selectExpr("tx_id", "left_seq AS pay_seq", "right_seq AS receipt_seq")
     return named.withColumn("status", pair_status())

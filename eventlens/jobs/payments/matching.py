@@ -40,7 +40,10 @@ def tx_match(
     lower: timedelta = -TOLERANCE,
     upper: timedelta = TOLERANCE,
 ) -> DataFrame:
-    """Payments with each receipt of their transaction from ``lower`` to ``upper`` after them."""
+    """Payments with each receipt of their transaction from ``lower`` to ``upper`` after them.
+
+    Both bounds are included, and bookings without a partner give no row.
+    """
     pays, confirmations = _as_pays(pay_bookings(orders)), _as_receipts(receipt_bookings(receipts))
     return interval_join(pays, confirmations, "tx_id", TIMES, lower, upper).select(*PAIR)
 
@@ -67,7 +70,11 @@ def stream_tx_match(
 def tx_reconcile(
     orders: DataFrame, receipts: DataFrame, *, tolerance: timedelta = TOLERANCE
 ) -> DataFrame:
-    """All pairs within ``tolerance``, and every payment and receipt that is in none."""
+    """All pairs within ``tolerance``, and every payment and receipt that is in none.
+
+    ``status`` is ``matched``, ``unmatched_pay`` or ``unmatched_receipt``, and the columns of an
+    absent side are null. No booking is both matched and unmatched.
+    """
     return _reconcile(pay_bookings(orders), receipt_bookings(receipts), tolerance)
 
 

@@ -23,14 +23,21 @@ OUTPUTS = {status: f"status = '{status}'" for status in (BOUGHT, ABANDONED)}
 
 
 def purchase_funnel(behavior: DataFrame) -> DataFrame:
-    """Per item, the users who viewed it, then saved or carted it, and then bought it."""
+    """Per item, the users who viewed it, then saved or carted it, and then bought it.
+
+    The steps must follow one another in event time, without a time limit, so a purchase straight
+    after a view is not counted. Columns: ``item_id``, ``viewed``, ``considered``, ``bought``.
+    """
     steps = [F.col("behavior").isin(kinds) for kinds in STEPS.values()]
     counts = (F.count_if(F.col("reached") > done).alias(name) for done, name in enumerate(STEPS))
     return funnel(_item_actions(behavior), USER_AND_ITEM, steps).groupBy("item_id").agg(*counts)
 
 
 def cart_abandonment(behavior: DataFrame, *, within: timedelta = HOUR) -> DataFrame:
-    """Every addition to a cart as ``bought`` less than ``within`` later, or ``abandoned``."""
+    """Every addition to a cart as ``bought`` less than ``within`` later, or ``abandoned``.
+
+    The purchase must be by the same user and of the same item. One may serve several additions.
+    """
     return _outcomes(_pattern(within).match(_item_actions(behavior)))
 
 

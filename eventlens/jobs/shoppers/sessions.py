@@ -26,7 +26,10 @@ LONGEST_PANE = 10 * MINUTE
 
 
 def user_sessions(behavior: DataFrame, *, gap: timedelta = GAP) -> DataFrame:
-    """Every session with its first and last time and its numbers of events, views and purchases."""
+    """Every session with its first and last time and its numbers of events, views and purchases.
+
+    Events of any behavior keep a session alive. It may cross midnight and has no maximum length.
+    """
     return _join_pieces(_pieces(actions(behavior, "user_id", "ts"), gap), gap)
 
 

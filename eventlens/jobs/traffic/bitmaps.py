@@ -77,7 +77,12 @@ def stream_unique_visitors_bitmap(
 def running_unique_visitors(
     behavior: DataFrame, *, size: timedelta = HOUR, bits: int = BITS, multiplier: int = MULTIPLIER
 ) -> DataFrame:
-    """For every view, its window's bitmap count as it stands once that view has arrived."""
+    """For every view, its window's bitmap count as it stands once that view has arrived.
+
+    This is what a counter that fires on every event would have shown. Views are taken in order of
+    ``seq``, and each gives a row even if it leaves the count as it was. Columns: ``seq``,
+    ``window_end``, ``uv``.
+    """
     slots = _slots(views(behavior, "user_id"), bits, multiplier)
     setters = per_window(slots, size, ["slot"], F.min("seq").alias("seq"))
     # A bit is set by a marker row just ahead of the view that first brings it.
@@ -115,7 +120,10 @@ def bitmap_size_accuracy(
     size: timedelta = HOUR,
     multiplier: int = MULTIPLIER,
 ) -> DataFrame:
-    """How many of each window's visitors bitmaps of several sizes lose to collisions."""
+    """How many of each window's visitors bitmaps of several sizes lose to collisions.
+
+    Use it to choose ``bits``: a bitmap of size ``n`` here has ``2 ** n`` bits.
+    """
     visitors = count_per_window(views(behavior, "user_id"), size, "user_id")
     # The slot in a smaller bitmap is the low bits of the slot in the largest.
     low_bits = F.expr("slot & (shiftleft(1L, size_log2) - 1)")

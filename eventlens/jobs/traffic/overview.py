@@ -19,7 +19,11 @@ from eventlens.streaming.options import TO_THE_END, StreamOptions
 
 
 def traffic_dashboard(behavior: DataFrame, *, size: timedelta = HOUR) -> DataFrame:
-    """Each window's page views, visitors, number of viewed items and most viewed item."""
+    """Each window's page views, visitors, number of viewed items and most viewed item.
+
+    Views without a user or an item count as views but not as visitors or items. The lower id wins a
+    tie for the top item, which is null if no view names an item.
+    """
     return _figures(_tallies(views(behavior), size))
 
 
@@ -60,7 +64,12 @@ def _figures(tallies: DataFrame) -> DataFrame:
 
 
 def traffic_rollup(behavior: DataFrame) -> DataFrame:
-    """Page views and exact visitors by hour, by day and overall, per category and for all."""
+    """Page views and exact visitors by hour, by day and overall, per category and for all.
+
+    Visitors cannot be added up from finer rows, so every level is counted from the views. ``grain``
+    names the level of time. A null ``category_id`` is a category of its own unless
+    ``all_categories`` is true.
+    """
     visits = (
         views(behavior)
         .groupBy(window_start("ts", HOUR).alias("hour"), "category_id", "user_id")

@@ -23,7 +23,11 @@ from eventlens.streaming.patterns import writing_closed_windows
 
 
 def page_views(behavior: DataFrame, *, size: timedelta = HOUR) -> DataFrame:
-    """The number of page views, ``pv``, per ``window_end``."""
+    """The number of page views, ``pv``, per ``window_end``.
+
+    Every view with a time counts, repeated ones and those without a user or item included. A window
+    without views gives no row.
+    """
     return _count_views(views(behavior), size)
 
 

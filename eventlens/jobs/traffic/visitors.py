@@ -70,7 +70,11 @@ def stream_sliding_unique_visitors(
 
 
 def visitor_retention(behavior: DataFrame) -> DataFrame:
-    """Daily cohorts of first-time visitors, and how many of them view again on each later day."""
+    """Daily cohorts of first-time visitors, and how many of them view again on each later day.
+
+    A user belongs to the cohort of their earliest view's UTC date. Columns: ``cohort_day``,
+    ``day_offset``, ``visitors``, ``cohort_size``, ``retention``.
+    """
     visits = views(behavior, "user_id").select("user_id", utc_day("ts").alias("day")).distinct()
     return (
         visits.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))

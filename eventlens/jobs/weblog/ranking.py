@@ -84,8 +84,10 @@ def stream_hot_urls(
     def step(batch: MicroBatch) -> None:
         panes = carry.added_to(batch, batch.rows)
         if options.live:
+            # A pane is reported again whenever its count has grown.
             panes = panes.groupBy("window_end", "url").agg(F.max("cnt").alias("cnt"))
         carry.hand_on(batch, panes.where(~batch.passed("window_end")))
+        # The watermark is held back, so a window is due, and final, that much ahead of it.
         is_due = batch.passed(shifted("window_end", -hold))
         was_final = batch.previous_watermark.passed(shifted("window_end", -size))
         batch.write(rankings, _rank(panes, windows, top).where(is_due & ~was_final))

@@ -9,6 +9,8 @@ from eventlens.plans.settings import PARALLELISM
 SETTINGS = PARALLELISM | {
     # Results do not depend on the session's zone; this only makes printed times UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this lets readers skip files and row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterative jobs checkpoint every step; let Spark drop the steps they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one existing file, rather than a folder or a pattern."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
@@ -34,11 +36,13 @@ def total_size(spark: SparkSession, pattern: str) -> int:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, folder)
     system.mkdirs(location)
 
 
 def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Callers pass only what they have created themselves in this run."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
 
@@ -62,7 +66,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to the new ``path`` if the block succeeds."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    yield draft
+    try:
+        yield draft
+    except Exception:
+        remove(spark, draft)
+        raise
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(f"another writer has created {path}")

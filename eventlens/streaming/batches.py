@@ -13,7 +13,11 @@ from eventlens.streaming.watermarks import Watermark
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One micro-batch: its rows, and how far it moves the watermark."""
+    """One micro-batch: its rows, and how far it moves the watermark.
+
+    ``known_empty`` is true if the rows have been counted and there are none. ``cached`` holds what
+    is to be released when the batch is done.
+    """
 
     id: int
     rows: DataFrame

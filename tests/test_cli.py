@@ -68,6 +68,12 @@ def test_a_bad_value_is_a_usage_error(clicks, capsys):
     assert "not a duration" in capsys.readouterr().err
 
 
+def test_help_shows_defaults_as_they_are_typed(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["tx-match", "--help"])
+    assert "default: -5s" in capsys.readouterr().out
+
+
 def test_every_command_has_help(capsys):
     parser = cli.build_parser()
     for command in cli.jobs():

@@ -137,6 +137,11 @@ def test_extracted_device_fields_equal_sql_and_the_sub_object_reads_back(spark,
         assert (text and json.loads(text)) == (device if isinstance(device, dict) else None)
 
 
+def test_a_sub_object_keeps_the_kind_of_its_numbers(spark):
+    raw = frame(spark, feeds.DEVICE_MESSAGES, '{"device": {"density": 2.0, "cores": 2}}')
+    assert rows_of(messages.device_json_extract(raw), "device") == [('{"density":2.0,"cores":2}',)]
+
+
 def test_extracting_chosen_paths(spark):
     raw = frame(spark, feeds.DEVICE_MESSAGES, '{"tags": ["a", 2], "screen": {"dpi": 1.5}}')
     fields = {"tag": "$.tags[0]:string", "dpi": "$.screen.dpi:double", "whole": "$.screen.dpi:int"}

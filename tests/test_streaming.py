@@ -13,7 +13,7 @@ from eventlens.jobs import ads, ingest, items, logins, messages, orders, payment
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sinks.topics import FolderTopic, KafkaTopic
 from eventlens.sources import feeds
-from eventlens.sources.streams import CsvLineSource, TextSource
+from eventlens.sources.streams import CsvLineSource, SocketSource, Subscription, TextSource
 from eventlens.streaming.options import StreamOptions, Until
 from tests.builders import MIDNIGHT, Inbox, rows_of
 
@@ -172,6 +172,11 @@ def test_kafka_options_and_decoding(spark):
     assert rows_of(topic.decode(records), "origin", "text") == [(0, None), (3, "é")]
 
 
+def test_a_socket_gives_bare_text_and_connects_only_when_a_query_starts(spark, output):
+    lines = SocketSource("orders.example", 5555).stream(Subscription(spark, feeds.ORDERS, output))
+    assert lines.isStreaming and lines.columns == ["origin", "text"]
+
+
 def test_a_url_ranking_is_replaced_during_its_grace_time_and_not_after(spark, tmp_path, output):
     def first_ranking_after(*requests):
         inbox.deliver(*(f"ip - - 01/03/2024:00:{clock} +0 GET {url}" for clock, url in requests))
