@@ -10,6 +10,7 @@ from eventlens.functions.times import HOUR, shifted, utc_day
 from eventlens.jobs.ads.cap import CAP, CLICK_FIELDS, ad_click_filter
 from eventlens.operators.joins import asof_join
 from eventlens.plans.hints import broadcast_if_small
+from eventlens.plans.lineage import checkpointed
 from eventlens.sources.events import BUY, actions, having
 
 # A theta sketch of 2^16 entries takes at most 1 MiB and has a standard error of 0.4%.
@@ -47,9 +48,9 @@ def ad_purchase_attribution(
     later to arrive wins a tie, and one click may earn several purchases.
     """
     purchases = actions(behavior, "user_id", "ts").where(F.col("behavior") == BUY)
-    kept = ad_click_filter(clicks, cap=cap).select("user_id", "ts", "seq", "ad_id")
+    kept = checkpointed(ad_click_filter(clicks, cap=cap).select("user_id", "ts", "seq", "ad_id"))
     credited = F.when(F.col("ts") < shifted("click.ts", lookback), F.col("click"))
-    return asof_join(purchases, kept, ["user_id"], "click").select(
+    return asof_join(purchases.drop("category_id", "behavior"), kept, ["user_id"], "click").select(
         F.col("seq").alias("buy_seq"),
         "user_id",
         "item_id",

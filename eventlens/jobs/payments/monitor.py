@@ -53,8 +53,9 @@ def stream_order_monitor(
     open_orders, recent = job.carry("open_orders"), job.carry("bookings")
 
     def step(batch: MicroBatch) -> None:
-        new_orders = batch.rows.where("is_order")
-        bookings = all_bookings(new_orders, batch.rows.where("NOT is_order"))
+        events = batch.reused(batch.rows)
+        new_orders = events.where("is_order")
+        bookings = all_bookings(new_orders, events.where("NOT is_order"))
         timeouts = decided_orders(batch, creates_and_pays(new_orders), open_orders, limit)
         books = reconciled_bookings(batch, bookings, recent, tolerance)
         batch.write(table, _labelled(timeouts, "result_msg").union(_labelled(books, "status")))

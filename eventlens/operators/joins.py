@@ -89,4 +89,7 @@ def asof_join(
         offers.withColumn("_tie", F.lit(0)), allowMissingColumns=True
     )
     nearest = after(F.min, F.col(name)) if forward else before(F.max, F.col(name))
-    return scan(merged, keys, by_time("_tie"), **{name: nearest}).where("_tie != 0").drop("_tie")
+    # Any order will do within one side; a hash lets a flood be cut evenly.
+    spread = merged.withColumn("_hash", F.xxhash64(*merged.columns))
+    scanned = scan(spread, keys, by_time("_tie", "_hash"), **{name: nearest})
+    return scanned.where("_tie != 0").drop("_tie", "_hash")

@@ -8,27 +8,51 @@ on its own. Any aggregate that can be applied to its own results will do: ``sum`
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MINUTE, bucket_of
+from eventlens.functions.times import MINUTE
+from eventlens.operators.floods import time_chunks
 
 Aggregate = Callable[[Column | str], Column]
 
 
-class Order(NamedTuple):
-    """Non-null sort columns, and chunk numbers from fine to coarse that never fall along them."""
+@dataclass(frozen=True, eq=False)
+class Order:
+    """Non-null sort columns, and chunk values from fine to coarse that never fall along them."""
 
     columns: Sequence[str]
     chunks: Sequence[Column]
 
+    def with_chunks(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The rows with their chunk columns, and the names of those."""
+        chunks = {f"_chunk_{level}": chunk for level, chunk in enumerate(self.chunks)}
+        return rows.withColumns(chunks), list(chunks)
 
-def by_time(*ties: str, chunk: timedelta = MINUTE) -> Order:
-    """By ``ts``, then ``ties``. A task sorts no more of one key than one ``chunk`` of time."""
-    return Order(["ts", *ties], [bucket_of("ts", chunk)])
+
+@dataclass(frozen=True)
+class TimeOrder:
+    """By ``ts``, then ``ties``, in chunks of at most ``width`` of time."""
+
+    ties: Sequence[str]
+    width: timedelta
+
+    @property
+    def columns(self) -> list[str]:
+        return ["ts", *self.ties]
+
+    def with_chunks(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """The rows with their chunk column, and its name."""
+        return time_chunks(rows, keys, self.ties, self.width, "_chunk"), ["_chunk"]
+
+
+def by_time(*ties: str, chunk: timedelta = MINUTE) -> TimeOrder:
+    """Event order. Without ``ties``, a key must have only one row per time."""
+    return TimeOrder(ties, chunk)
 
 
 def by_arrival(*ties: str) -> Order:
@@ -60,11 +84,13 @@ def after(aggregate: Aggregate, value: Column) -> Running:
     return Running(aggregate, value, looks_ahead=True, includes_own=False)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Order | TimeOrder, **columns: Running
+) -> DataFrame:
     """Add one running aggregate per keyword, taken within ``keys`` along ``order``."""
-    chunks = {f"_chunk_{level}": chunk for level, chunk in enumerate(order.chunks)}
-    staged = rows.withColumns(chunks | {name: running.value for name, running in columns.items()})
-    return _scan_chunks(staged, keys, order.columns, list(chunks), columns).drop(*chunks)
+    chunked, chunks = order.with_chunks(rows, keys)
+    staged = chunked.withColumns({name: running.value for name, running in columns.items()})
+    return _scan_chunks(staged, keys, order.columns, chunks, columns).drop(*chunks)
 
 
 def _scan_chunks(

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MINUTE, bucket_of, shifted
+from eventlens.operators.floods import has_floods, time_chunks
 from eventlens.operators.joins import in_time_buckets
-from eventlens.operators.scans import after, by_time, scan
+from eventlens.operators.scans import after, by_time, scan, up_to_here
+from eventlens.plans.lineage import checkpointed
 
 FUNNEL_CHUNK = 5 * MINUTE
 
@@ -19,23 +21,44 @@ def streaks(
 ) -> DataFrame:
     """Each event that completes ``length`` adjacent hits in less than ``within``.
 
-    ``first_ts`` is the time of the first of them. Streaks overlap. A key's events are sorted in
-    buckets of time, each with a copy of the tail of the bucket before it.
+    ``first_ts`` is the time of the first of them. Streaks overlap.
     """
     if length < 1:
         raise ValueError("a streak needs at least one event")
+    if has_floods(events, keys):
+        completed = _streaks_by_numbering(events, keys, hit, length)
+    else:
+        completed = _streaks_in_buckets(events, keys, hit, length, within)
+    return completed.where(F.col("ts") < shifted("first_ts", within))
+
+
+def _streaks_in_buckets(
+    events: DataFrame, keys: Sequence[str], hit: Column, length: int, within: timedelta
+) -> DataFrame:
+    """One shuffle: sort buckets of time, each with a copy of the tail of the bucket before it."""
     width = max(MINUTE, 4 * within)
     in_order = Window.partitionBy(*keys, "bucket").orderBy("ts", "seq")
     hits = F.count_if(hit).over(in_order.rowsBetween(1 - length, Window.currentRow))
     return (
         in_time_buckets(events, "ts", width, timedelta(0), within)
         .withColumns({"hits": hits, "first_ts": F.lag("ts", length - 1).over(in_order)})
-        .where(F.col("bucket") == bucket_of("ts", width))
-        .where((F.col("hits") == length) & (F.col("ts") < shifted("first_ts", within)))
+        .where((F.col("bucket") == bucket_of("ts", width)) & (F.col("hits") == length))
         .drop("bucket", "hits")
     )
 
 
+def _streaks_by_numbering(
+    events: DataFrame, keys: Sequence[str], hit: Column, length: int
+) -> DataFrame:
+    """Slower, but no bucket can overflow: pair hits by number if no miss lies between them."""
+    is_hit = F.coalesce(hit, F.lit(False))
+    number, misses = (up_to_here(F.sum, flag.cast("long")) for flag in (is_hit, ~is_hit))
+    hits = checkpointed(scan(events, keys, by_time("seq"), number=number, misses=misses).where(hit))
+    last_number = (F.col("number") + length - 1).alias("number")
+    firsts = hits.select(*keys, "misses", last_number, F.col("ts").alias("first_ts"))
+    return hits.join(firsts, [*keys, "misses", "number"]).select(*events.columns, "first_ts")
+
+
 @dataclass(frozen=True, eq=False)
 class FollowedBy:
     """A ``start`` event whose first later ``end`` event comes less than ``within`` after it.
@@ -73,8 +96,8 @@ def funnel(
     are then played in order.
     """
     step = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(steps)))
-    rows = events.withColumns({"step": step, "chunk": bucket_of("ts", FUNNEL_CHUNK)})
-    rows = rows.where(F.col("step").isNotNull()).withColumn("needs", F.col("step"))
+    rows = events.where(step.isNotNull()).withColumns({"step": step, "needs": step})
+    rows = time_chunks(rows, keys, ["seq"], FUNNEL_CHUNK, "chunk")
 
     def least_needed(number: int) -> Column:
         return F.min(F.when(F.col("step") == number, F.col("needs")))

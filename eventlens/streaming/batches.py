@@ -37,7 +37,8 @@ class MicroBatch:
 
     def reused(self, rows: DataFrame) -> DataFrame:
         """``rows``, computed only once for all their uses in this batch."""
-        self.cached.append(rows.persist())
+        if not rows.is_cached:
+            self.cached.append(rows.persist())
         return rows
 
     def write(self, table: Table, rows: DataFrame) -> bool:

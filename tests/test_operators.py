@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MINUTE, SECOND
+from eventlens.operators import floods
 from eventlens.operators.bursts import bursts
 from eventlens.operators.graphs import connected_components, distances, page_rank
 from eventlens.operators.joins import asof_join, interval_join, outer_interval_join
 from eventlens.operators.matching import match_one_to_one
 from eventlens.operators.ranking import earliest_n
 from eventlens.operators.scans import after, before, by_arrival, by_time, scan, up_to_here
-from eventlens.operators.sequences import funnel
+from eventlens.operators.sequences import funnel, streaks
 from eventlens.operators.windows import (
     Sliding,
     count_per_window,
@@ -38,6 +39,17 @@ def event_frame(spark, events):
     return spark.createDataFrame(rows, "ts timestamp, seq long, key long, kind int")
 
 
+@pytest.fixture(params=["calm", "flooded"])
+def with_and_without_floods(request, monkeypatch):
+    """Run a test a second time with two events at one time counting as a flood."""
+    if request.param == "flooded":
+        monkeypatch.setattr(floods, "FLOOD_ROWS", 2)
+        monkeypatch.setattr(floods, "PROBE_ONE_IN", 1)
+
+
+also_flooded = pytest.mark.usefixtures("with_and_without_floods")
+
+
 def by_key(events):
     groups = defaultdict(list)
     for event in events:
@@ -45,6 +57,7 @@ def by_key(events):
     return groups
 
 
+@also_flooded
 @pytest.mark.parametrize("order", ["time", "arrival"])
 def test_scan_sees_across_chunks_in_both_directions(spark, order):
     events = random_events(1, 400, range(-300, 300, 7), keys=(1, 1, 2, None), kinds=(None, 1, 5, 9))
@@ -131,6 +144,7 @@ def test_outer_interval_join_reports_a_lone_row_once_and_a_paired_one_never(two_
     assert Counter(rows_of(joined, "seq", "other")) == Counter(expected)
 
 
+@also_flooded
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_takes_the_nearest_row_including_one_at_the_same_time(two_sides, forward):
     lefts, rights, left, right = two_sides
@@ -142,6 +156,20 @@ def test_asof_join_takes_the_nearest_row_including_one_at_the_same_time(two_side
     assert rows_of(joined.selectExpr("seq", "found.seq AS other")) == sorted(expected)
 
 
+@also_flooded
+@pytest.mark.parametrize("length", [1, 3])
+def test_streaks_equal_a_sliding_look_at_each_key(spark, length):
+    events = random_events(8, 900, range(-70, 70), kinds=(None, 0, 1, 1, 1, 1))
+    expected = []
+    for group in by_key(sorted(events)).values():
+        for run in zip(*(group[start:] for start in range(length))):
+            if all(event[3] for event in run) and run[-1][0] - run[0][0] < 2:
+                expected.append((run[-1][1], run[0][0]))
+    found = streaks(event_frame(spark, events), ["key"], F.col("kind") == 1, length, 2 * SECOND)
+    assert rows_of(found, "seq", "first_ts") == sorted(expected)
+
+
+@also_flooded
 def test_funnel_follows_steps_within_and_across_chunks(spark):
     events = random_events(5, 1500, range(0, 1500, 100), keys=range(150), kinds=range(5))
     expected = []
@@ -156,6 +184,7 @@ def test_funnel_follows_steps_within_and_across_chunks(spark):
     assert rows_of(funnel(rows, ["key"], steps, keep=["first"])) == sorted(expected)
 
 
+@also_flooded
 @pytest.mark.parametrize(
     ("times", "kinds", "within"),
     [
@@ -178,6 +207,7 @@ def test_bursts_equal_a_walk_through_each_key(spark, times, kinds, within):
     assert rows_of(result) == sorted(expected)
 
 
+@also_flooded
 @pytest.mark.parametrize("kinds", [(0, 1), (0, 0, 1), (0, 1, 1)])
 def test_one_to_one_matching_equals_taking_turns(spark, kinds):
     keys = [1] * 1500 + list(range(700))

@@ -75,13 +75,14 @@ def test_a_log_line_is_split_once(read, plan_of):
     assert plan_of(requests(read(feeds.ACCESS_LOG))).count("split(") == 1
 
 
-@pytest.mark.parametrize("order", [lambda: by_time("seq"), by_arrival], ids=["time", "arrival"])
-def test_one_key_is_scanned_by_many_tasks(spark, order):
-    rows = spark.sql("SELECT id * 50000 seq, timestamp_seconds(id) ts, 1 key FROM range(20000)")
-    numbered = scan(rows, ["key"], order(), number=up_to_here(F.sum, F.lit(1)))
+@pytest.mark.parametrize(("order", "second"), [("time", "id"), ("time", "7"), ("arrival", "7")])
+def test_one_key_is_scanned_by_many_tasks_even_if_all_its_rows_are_copies(spark, order, second):
+    rows = spark.range(50_000).selectExpr("id * 50000 seq", f"timestamp({second}) ts", "1 key")
+    along = by_time("seq") if order == "time" else by_arrival()
+    numbered = scan(rows, ["key"], along, number=up_to_here(F.sum, F.lit(1)))
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("number")).collect()
-    assert max(count for _, count in tasks) < 20_000 / 4
+    assert max(count for _, count in tasks) < 50_000 / 4
 
 
 def test_a_live_join_forgets_rows_that_can_no_longer_match(spark, tmp_path):
