@@ -102,8 +102,7 @@ def stream_latest_device_message(
 ) -> Table:
     """Keep each device's last message in a keyed table. A replayed row never displaces a newer."""
     job = StreamJob(spark, output, options)
-    keyed = _keyed(job.open(source, DEVICE_MESSAGES), key_path)
-    usable = job.accept(keyed, DEVICE_MESSAGES, DEVICE_MESSAGES.columns)
+    usable = job.parsed(source, DEVICE_MESSAGES, lambda messages: _keyed(messages, key_path))
     table = KeyedTable(spark, f"{output}/latest_messages", ["tid"])
     return job.run_into(table, _latest(usable), mode="update")
 

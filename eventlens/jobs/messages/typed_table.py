@@ -72,8 +72,7 @@ def streamed_query(
     job: StreamJob, source: Source, sql: str, schema: str = USAGE_SCHEMA, table: str = USAGE_TABLE
 ) -> DataFrame:
     """The streaming result of ``sql`` over a job's valid messages."""
-    parsed = parse_records(job.open(source, USAGE_MESSAGES), schema)
-    records = job.accept(parsed, USAGE_MESSAGES, USAGE_MESSAGES.columns)
+    records = job.parsed(source, USAGE_MESSAGES, lambda messages: parse_records(messages, schema))
     return _query(records.select("seq", "record").dropDuplicates(["seq"]), sql, table)
 
 

@@ -74,7 +74,7 @@ def stream_hot_urls(
     as text in ``<output>/reports``.
     """
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
-    parsed = parse_requests(job.open(source, ACCESS_LOG), zone)
+    parsed = job.parsed(source, ACCESS_LOG, lambda lines: parse_requests(lines, zone))
     # A pane takes requests for as long as the last window that holds it can be revised.
     hold = size + grace
     rankings = KeyedTable(spark, f"{output}/hot_urls", ["window_end"])
@@ -95,7 +95,7 @@ def stream_hot_urls(
             batch.write(reports, REPORT.render(rankings.read_version(batch.id), "url"))
 
     job.run_settled(
-        [job.accept(parsed, ACCESS_LOG, ACCESS_LOG.columns).select("url", "ts")],
+        [parsed.select("url", "ts")],
         lambda timed: count_per_window(timed, slide, "url"),
         step,
         wait=DISORDER,

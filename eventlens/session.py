@@ -11,6 +11,8 @@ SETTINGS = PARALLELISM | {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this lets readers skip files and row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Plans are built anew for every micro-batch, and recording each call site slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs checkpoint every step; let Spark drop the steps they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

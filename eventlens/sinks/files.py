@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything fits a pattern of names."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -41,7 +41,7 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """This feed's table from a folder of tables."""
         path = self.path(data_dir)
-        rows = spark.read.schema(self.schema).parquet(path)
+        rows = spark.read.schema(self.schema).parquet(path).select(*self.columns)
         return on_all_cores(rows, files.total_size(spark, path)) if self.is_text else rows
 
 

@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.plans.hints import on_all_cores
 from eventlens.sinks import files
@@ -32,11 +33,14 @@ class Subscription:
         reader = self.spark.readStream.format(file_format).schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # Folders such as feed=login may hold the values of a column; any others are just searched.
+        reader = reader.option("recursiveFileLookup", not files.matches(self.spark, f"{path}/*=*"))
+        # By default Spark skips a newly delivered file that was written a week before the newest.
+        reader = reader.option("maxFileAge", "36500d")
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so make a pattern that matches one name.
             path = re.sub(r"([^/]+)$", r"{\1}", path)
-        # By default Spark skips a newly delivered file that was written a week before the newest.
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(path)
+        return reader.load(path).select(*StructType.fromDDL(schema).names)
 
     def read_numbered_text(self, path: str, schema: str) -> DataFrame:
         """A stream of Parquet files whose rows have a ``seq`` and text that is yet to be parsed."""

@@ -14,7 +14,7 @@ from eventlens.plans.settings import using_settings
 from eventlens.sinks import files
 from eventlens.sinks.tables import Table
 from eventlens.sources.csv_lines import parse_lines
-from eventlens.sources.events import missing_field, stop_at_bad_row
+from eventlens.sources.events import having, missing_field, stop_at_bad_row
 from eventlens.sources.feeds import Feed
 from eventlens.sources.streams import Source, Subscription
 from eventlens.streaming.batches import Carry, MicroBatch, Step, Transform
@@ -65,25 +65,20 @@ class StreamJob:
         """
         rows = self.open(source, feed)
         if feed.raw_column in rows.columns:
-            checked = parse_lines(rows, feed)
+            checked, is_sound = parse_lines(rows, feed), F.col("reason").isNull()
         else:
+            # Plain null tests reach the scan, which then skips files without incomplete rows.
             checked = rows.withColumn("reason", missing_field(*required))
+            is_sound = having(*required)
         if fault is not None:
             checked = checked.withColumn("reason", F.coalesce("reason", fault))
-        return self.accept(checked, feed, rows.columns).select(*feed.columns)
+            is_sound &= fault.isNull()
+        return self._sift(checked, is_sound, feed, rows.columns).select(*feed.columns)
 
-    def accept(self, checked: DataFrame, feed: Feed, evidence: Sequence[str]) -> DataFrame:
-        """The rows without a ``reason``. The others stop a strict job.
-
-        Otherwise their ``evidence`` columns and reason go to ``rejects/<feed>``.
-        """
-        if self.options.strict:
-            return stop_at_bad_row(checked, feed)
-        is_sound = F.col("reason").isNull()
-        rejects = checked.where(~is_sound).select(*evidence, "reason")
-        writer = self._writer(rejects, f"rejects_{feed.name}").format("parquet")
-        self._queries.append(writer.option("path", f"{self.output}/rejects/{feed.name}"))
-        return checked.where(is_sound).drop("reason")
+    def parsed(self, source: Source, feed: Feed, parse: Transform) -> DataFrame:
+        """What ``parse`` makes of a source of text, without the rows it gives a ``reason``."""
+        text = self.open(source, feed)
+        return self._sift(parse(text), F.col("reason").isNull(), feed, text.columns)
 
     def wait(self, default: timedelta = NO_WAIT) -> timedelta | None:
         """How long this run waits for out-of-order events; None means to the end of the input."""
@@ -175,6 +170,17 @@ class StreamJob:
         """Run only the landing of bare text."""
         run_queries(self.spark, self._landings)
 
+    def _sift(
+        self, checked: DataFrame, is_sound: Column, feed: Feed, evidence: Sequence[str]
+    ) -> DataFrame:
+        """Bad rows stop a strict job; otherwise they go to ``rejects/<feed>`` as they came."""
+        if self.options.strict:
+            return stop_at_bad_row(checked, feed)
+        rejects = checked.where(~is_sound).select(*evidence, "reason")
+        writer = self._writer(rejects, f"rejects_{feed.name}").format("parquet")
+        self._queries.append(writer.option("path", f"{self.output}/rejects/{feed.name}"))
+        return checked.where(is_sound).drop("reason")
+
     def _run_main(self, rows: DataFrame, mode: str, take: Callable[[DataFrame, int], None]) -> None:
         if self.remembered("live", self.options.live) != self.options.live:
             raise ValueError(f"{self.output} was started with live={not self.options.live}")

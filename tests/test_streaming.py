@@ -13,9 +13,15 @@ from eventlens.jobs import ads, ingest, items, logins, messages, orders, payment
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sinks.topics import FolderTopic, KafkaTopic
 from eventlens.sources import feeds
-from eventlens.sources.streams import CsvLineSource, SocketSource, Subscription, TextSource
+from eventlens.sources.streams import (
+    CsvLineSource,
+    ParquetSource,
+    SocketSource,
+    Subscription,
+    TextSource,
+)
 from eventlens.streaming.options import StreamOptions, Until
-from tests.builders import MIDNIGHT, Inbox, rows_of
+from tests.builders import MIDNIGHT, Inbox, frame, rows_of
 
 LIVE = StreamOptions(until=Until.CAUGHT_UP, live=True)
 PATIENT = StreamOptions(until=Until.CAUGHT_UP)
@@ -87,7 +93,7 @@ def test_a_job_runs_until_it_is_stopped(spark, behavior, output):
     job.start()
     behavior.deliver(view(0), view(4000))
     table, deadline = Table(spark, f"{output}/page_views"), time.monotonic() + 120
-    while not rows_of(table.stored()) and time.monotonic() < deadline:
+    while job.is_alive() and not rows_of(table.stored()) and time.monotonic() < deadline:
         time.sleep(0.5)
     was_running = job.is_alive()
     for query in spark.streams.active:
@@ -117,6 +123,13 @@ def test_a_strict_job_stops_at_a_row_that_a_filter_would_drop(spark, behavior, o
     assert Table(spark, f"{output}/page_views").stored() is None
 
 
+def test_a_source_may_be_partitioned_by_its_own_columns_and_by_others(spark, tmp_path, output):
+    rows = frame(spark, feeds.BEHAVIOR, view(0), (1, 1, 1, "buy", 0)).selectExpr("*", "7 AS shop")
+    rows.write.partitionBy("shop", "behavior").parquet(f"{tmp_path}/events")
+    table = traffic.stream_page_views(spark, ParquetSource(f"{tmp_path}/events"), output)
+    assert rows_of(table.read()) == [(3600, 1)]
+
+
 def test_text_files_are_numbered_in_their_order_of_arrival(spark, tmp_path, output):
     def deliver(name, *events):
         lines = (f"7,10.0.0.1,{kind},{NOW + ts}\r\n" for kind, ts in events)
