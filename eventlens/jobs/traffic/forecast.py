@@ -17,6 +17,8 @@ TRUSTED_VIEWS = 500
 # The part of the latest change in daily volume that is expected to continue, and its limit.
 TREND_DAMPING = 0.5
 MAX_DAILY_CHANGE = 1.25
+# An hour with more than this many times its usual views, plus some for chance, is a one-off.
+SPIKE_FACTOR, SPIKE_SLACK = 2, 20
 
 
 class _ShopOutlook(NamedTuple):
@@ -40,12 +42,14 @@ def traffic_forecast(behavior: DataFrame) -> DataFrame:
     )
     counts, today = checkpointed_with(counts, F.zeroifnull(F.max("day")))
     is_past = F.col("day") < today
-    outlook = _shop_outlook(counts.where(is_past), today)
+    history = _without_spikes(counts.where(is_past))
+    outlook = _shop_outlook(history, today)
 
-    categories = counts.where(is_past).select("category_id").distinct()
+    categories = history.select("category_id").distinct()
     every_hour = categories.withColumn("hour", F.explode(F.lit(HOURS)))
     cells = (
-        counts.unionByName(every_hour, allowMissingColumns=True)
+        history.union(counts.where(~is_past))
+        .unionByName(every_hour, allowMissingColumns=True)
         .groupBy("category_id", "hour")
         .agg(sum_if(is_past, "views").alias("seen"), sum_if(~is_past, "views").alias("actual"))
         .withColumn("category_views", F.sum("seen").over(Window.partitionBy("category_id")))
@@ -66,6 +70,12 @@ def save_traffic_forecast(behavior: DataFrame, output: str) -> Table:
     return save_snapshot(traffic_forecast(behavior), f"{output}/traffic_forecast")
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Trim hours that a crawler or a promotion blew up, so that they do not pass for a rhythm."""
+    usual = F.percentile_approx("views", 0.5).over(Window.partitionBy("category_id", "hour"))
+    return history.withColumn("views", F.least("views", SPIKE_FACTOR * usual + SPIKE_SLACK))
+
+
 def _shop_outlook(history: DataFrame, today: int) -> _ShopOutlook:
     """Today's volume is yesterday's, moved a little further along its trend."""
     *by_hour, yesterday, day_before, days = history.agg(

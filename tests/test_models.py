@@ -76,6 +76,12 @@ def test_the_forecast_beats_repeating_yesterday_and_never_sees_today(behavior, i
     assert rows_of(busier.drop("actual")) == rows_of(forecast.drop("actual"))
 
 
+def test_a_spike_in_the_history_is_not_expected_again(spark):
+    usual = [(1, 1, 7, "pv", day * 86400) for day in (-2, -1, 0)] * 100
+    behavior = frame(spark, feeds.BEHAVIOR, *usual, *[(1, 1, 7, "pv", -86400)] * 5000)
+    assert max(rows_of(traffic.traffic_forecast(behavior), "forecast")) < (300,)
+
+
 def test_the_forecast_covers_every_hour_of_known_categories_only(spark):
     rows = (1, 1, 7, "pv", -3 * 86400), (1, 1, 7, "pv", 3600), (1, 1, 8, "pv", 0)
     forecast = rows_of(traffic.traffic_forecast(frame(spark, feeds.BEHAVIOR, *rows)))

@@ -1,5 +1,6 @@
-"""A live job that is stopped, replayed and resumed ends with the result of its batch function."""
+"""However its input is delivered, a streaming job ends with the result of its batch function."""
 
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -55,32 +56,64 @@ def forget_last_commit(output: Path) -> None:
         (commits / name).unlink()
 
 
-def check_job(spark, name, folders):
-    package, inputs = JOBS[name]
-    tables = [AwkwardTables(MIDNIGHT).table(feed) for feed in inputs]
-    inboxes = [Inbox(folders / name, feed) for feed in inputs]
-    output = folders / name / "output"
+class Trial:
+    """One job, its awkward input tables, and the folders through which they are delivered."""
 
-    def deliver_and_run(start, stop, until):
-        for inbox, table in zip(inboxes, tables, strict=True):
-            inbox.deliver_table(table[int(start * len(table)) : int(stop * len(table))])
+    def __init__(self, spark, name, folder, midnight):
+        package, inputs = JOBS[name]
+        self.spark = spark
+        self.stream, self.batch = getattr(package, f"stream_{name}"), getattr(package, name)
+        self.tables = [AwkwardTables(midnight).table(feed) for feed in inputs]
+        self.inboxes = [Inbox(folder / name, feed) for feed in inputs]
+        self.output = folder / name / "output"
+
+    def run(self, options, choose_rows):
+        for inbox, table in zip(self.inboxes, self.tables, strict=True):
+            inbox.deliver_table(choose_rows(table))
+        sources = (inbox.source for inbox in self.inboxes)
+        return self.stream(self.spark, *sources, str(self.output), options=options)
+
+    def batch_result(self):
+        return self.batch(*map(self.spark.createDataFrame, self.tables))
+
+
+def check_live(spark, name, folder):
+    def run(until, start, stop):
         options = StreamOptions(until=until, live=True, wait=DISORDER)
-        sources = (inbox.source for inbox in inboxes)
-        return getattr(package, f"stream_{name}")(spark, *sources, str(output), options=options)
+        return trial.run(options, lambda rows: rows[int(start * len(rows)) : int(stop * len(rows))])
+
+    trial = Trial(spark, name, folder, MIDNIGHT)
+    assert not run(Until.CAUGHT_UP, 0, 0.4).read().isEmpty()
+    forget_last_commit(trial.output)
+    run(Until.CAUGHT_UP, 0.4, 0.55)
+    assert_same_rows(run(Until.END, 0.55, 1).read(), trial.batch_result())
+
 
-    assert not deliver_and_run(0, 0.4, Until.CAUGHT_UP).read().isEmpty()
-    forget_last_commit(output)
-    deliver_and_run(0.4, 0.55, Until.CAUGHT_UP)
-    result = deliver_and_run(0.55, 1, Until.END)
-    assert_same_rows(result.read(), getattr(package, name)(*map(spark.createDataFrame, tables)))
+def check_unordered(spark, name, folder):
+    trial = Trial(spark, name, folder, datetime(1970, 1, 1, tzinfo=UTC))
+    trial.run(StreamOptions(until=Until.CAUGHT_UP), lambda rows: rows[1::2])
+    result = trial.run(StreamOptions(until=Until.END), lambda rows: rows[::2])
+    assert_same_rows(result.read(), trial.batch_result())
 
 
 @pytest.fixture(scope="module")
-def runs(side_by_side, tmp_path_factory):
-    check = partial(check_job, folders=tmp_path_factory.mktemp("streams"))
-    return side_by_side(test_resumed_live_stream_matches_batch, check)
+def live_runs(side_by_side, tmp_path_factory):
+    check = partial(check_live, folder=tmp_path_factory.mktemp("live"))
+    return side_by_side(test_a_live_job_that_is_stopped_replayed_and_resumed, check)
+
+
+@pytest.fixture(scope="module")
+def unordered_runs(side_by_side, tmp_path_factory):
+    check = partial(check_unordered, folder=tmp_path_factory.mktemp("unordered"))
+    return side_by_side(test_a_job_that_gets_half_of_its_rows_a_run_late, check)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_resumed_live_stream_matches_batch(runs, name):
-    runs[(name,)].result()
+def test_a_live_job_that_is_stopped_replayed_and_resumed(live_runs, name):
+    live_runs[(name,)].result()
+
+
+# The one rule that is defined by the order of arrival needs its rows in that order.
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "login_fail_consecutive"])
+def test_a_job_that_gets_half_of_its_rows_a_run_late(unordered_runs, name):
+    unordered_runs[(name,)].result()
