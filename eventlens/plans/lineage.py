@@ -7,7 +7,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.plans.settings import using_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,3 +47,23 @@ def checkpointed_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]
 def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
     return checkpointed_with(rows, F.count("*"))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as a table and continue from there.
+
+    Unlike a checkpoint, the table is compressed and can be read column by column. The shuffle
+    files that led to it are released at once, so a long job holds those of only one step.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, name)
+    with using_settings(spark, RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_with(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` as a table and take aggregates over them in the same pass."""
+    observation = Observation()
+    named = (measure.alias(label) for label, measure in measures.items())
+    return stored(rows.observe(observation, *named), name), observation.get

@@ -33,3 +33,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of ``defaults`` for which the session has no value of its own."""
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
