@@ -75,7 +75,7 @@ def fit(docs: DataFrame, sample_size: int = 1000, clusters: int = 4) -> Language
     return LanguageModel(idf, np.ascontiguousarray(centroids.T), languages, scatter)
 
 
-def identify(docs: DataFrame, model: LanguageModel, tolerance: float = 0.4) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5) -> DataFrame:
     """Add ``lang_pred``, its cosine as ``score``, and ``rejected``, all from the text alone.
 
     A text is rejected if its cosine is at most ``tolerance`` times the typical one for its length;
