@@ -114,7 +114,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, segments: int) ->
     verified = F.filter(
         "members", lambda other: F.bit_count(other.bitwiseXOR(fingerprint)).between(1, max_distance)
     )
-    fetched = keys_within(max_distance // segments).join(table, ["mask", "key"])
+    # Spark's size estimate ignores that the probes are exploded, and it would broadcast them.
+    fetched = keys_within(max_distance // segments).join(table.hint("merge"), ["mask", "key"])
     matches = fetched.select("fingerprint", verified.alias("close"))
     return map_batches(matches, _forests, "src bigint, dst bigint")
 
