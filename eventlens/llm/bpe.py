@@ -12,6 +12,7 @@ from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,8 +64,9 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of each document, and its ``token_ids``.
+    """The ``keep`` columns of each document, its ``token_ids``, and the same as ``packed_ids``.
 
+    Packed ids are little-endian unsigned 32-bit integers, the form that training loaders read.
     Each match of the pattern is encoded on its own, and there are no special tokens. Among equal
     merges the leftmost comes first. A null or empty text has no tokens.
     """
@@ -78,9 +80,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     merged = numbered.withColumn(
         "new_words", F.transform("new_words", lambda word: encoded_word(word, vocabulary))
     )
-    encoded = map_batches(merged, _assemble, f"{kept}, token_ids array<int>")
-    passed_on = (F.col("kept")[name].alias(name) for name in keep if name.lower() != "token_ids")
-    return encoded.select(*passed_on, "token_ids")
+    encoded = map_batches(merged, _assemble, f"{kept}, token_ids array<int>, packed_ids binary")
+    results = encoded.columns[1:]
+    passed_on = (F.col("kept")[name].alias(name) for name in keep if name.lower() not in results)
+    return encoded.select(*passed_on, *results)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -210,6 +213,12 @@ def _assemble(batches: Batches) -> Batches:
             lexicon = pa.concat_arrays([lexicon if known[start] else no_words, new_ids])
             words = lexicon.take(rows["words"].flatten())
             first_words = rows["words"].offsets.to_numpy()
-            first_ids = words.offsets.take(first_words - first_words[0])
-            token_ids = pa.ListArray.from_arrays(first_ids, words.values)
-            yield pa.record_batch({"kept": rows["kept"], "token_ids": token_ids})
+            bounds = words.offsets.to_numpy()[first_words - first_words[0]]
+            ids = words.values.to_numpy().astype("<u4")
+            yield pa.record_batch(
+                {
+                    "kept": rows["kept"],
+                    "token_ids": pa.ListArray.from_arrays(bounds, words.values),
+                    "packed_ids": [ids[first:stop].tobytes() for first, stop in pairwise(bounds)],
+                }
+            )

@@ -3,16 +3,10 @@
 Long outputs are reported as digests, so that two runs are cheap to store and to compare.
 """
 
-import hashlib
-from collections.abc import Iterator
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, language, mixing, pii, simhash, spot_signatures
-from eventlens.llm.batches import Batches, with_results
 from eventlens.llm.html.extraction import extract_main_text
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.token_counts import load_model, with_token_counts
@@ -39,17 +33,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """Add ``n_tokens``, ``ids_sha256`` of the ids as 32-bit words, and ``decoded_sha256``."""
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    digested = with_results(counted, F.col("token_ids"), _id_digests, "ids_sha256 string")
-    return digested.withColumn("decoded_sha256", F.sha2(bpe.decoded("token_ids", vocabulary), 256))
-
-
-def _id_digests(batches: Iterator[pa.Array]) -> Batches:
-    for lists in batches:
-        ids, bounds = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-        digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)]
-        yield pa.record_batch({"ids_sha256": pa.array(digests, pa.string())})
+    """Add ``n_tokens`` and ``decoded_sha256``, and replace ``packed_ids`` by ``ids_sha256``."""
+    digests = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+        "decoded_sha256": F.sha2(bpe.decoded("token_ids", vocabulary), 256),
+    }
+    return encoded.withColumns(digests).drop("packed_ids")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

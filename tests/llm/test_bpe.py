@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -33,8 +34,9 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, monkeypatch, ranks, l
     rows = [*enumerate(texts), (None, "no id"), (3, texts[3]), (3, texts[3])]
 
     encoded = bpe.encode(documents(spark, rows), vocabulary, keep=["doc_id", "words", "token_ids"])
-    assert encoded.columns == ["doc_id", "words", "token_ids"]
+    assert encoded.columns == ["doc_id", "words", "token_ids", "packed_ids"]
     found = encoded.withColumn("back", bpe.decoded("token_ids", vocabulary)).collect()
+    assert all(np.frombuffer(r.packed_ids, "<u4").tolist() == r.token_ids for r in found)
     encode = tiktoken_encoding(vocabulary).encode_ordinary
     assert Counter((r.doc_id, tuple(r.token_ids), bytes(r.back)) for r in found) == Counter(
         (doc_id, tuple(encode(text or "")), (text or "").encode()) for doc_id, text in rows
