@@ -31,6 +31,7 @@ LABELS = {
     UNMATCHED_PAY: "unmatchedPays",
     UNMATCHED_RECEIPT: "unmatchedReceipts",
 }
+OUTPUTS = {label: f"label = '{label}'" for label in LABELS.values()}
 
 
 def stream_order_monitor(
@@ -46,10 +47,10 @@ def stream_order_monitor(
     """Watch order and receipt lines, typically from two sockets, for timeouts and mismatches.
 
     Each source is read once for both rules. Every result becomes a ``label`` and a JSON ``line``,
-    which the ``console`` option also prints.
+    which the ``console`` option also prints under that label.
     """
     job = StreamJob(spark, output, options)
-    table = Table(spark, f"{output}/monitor")
+    table = Table(spark, f"{output}/monitor", outputs=OUTPUTS)
     open_orders, recent = job.carry("open_orders"), job.carry("bookings")
 
     def step(batch: MicroBatch) -> None:

@@ -1,18 +1,16 @@
-"""Labelled console output, for watching a job by eye. The result table has every row."""
+"""Labelled console output, for watching a job by eye."""
 
 from eventlens.sinks.tables import Table
 
-ROWS_SHOWN = 100
-
 
 def print_version(table: Table, version: int, label: str | None = None) -> None:
-    """Print the first rows of one write as ``label> values``, each output under its own name."""
+    """Print every row of one write as ``label> values``, each output under its own name.
+
+    Rows are fetched one partition at a time, so a write of any size can be printed.
+    """
     rows = table.read_version(version)
     parts = {name: rows.where(condition) for name, condition in table.outputs.items()}
     for name, part in (parts or {"": rows}).items():
         prefix = " ".join(filter(None, [label, name])) or table.name
-        shown = part.take(ROWS_SHOWN + 1)
-        for row in shown[:ROWS_SHOWN]:
+        for row in part.toLocalIterator():
             print(f"{prefix}> {', '.join(map(str, row))}")
-        if len(shown) > ROWS_SHOWN:
-            print(f"{prefix}> ... the rest is in {table.folder(version)}")

@@ -29,7 +29,7 @@ class StreamOptions:
             the same for all runs into one output.
         wait: How long a live job waits for out-of-order events, if not the job's own default.
         strict: Stop at the first bad input row instead of setting it aside.
-        console: Also print the first rows of every write.
+        console: Also print every row that is written.
         label: What printed rows start with, if not the name of their table.
         every: The pause between micro-batches of a job that runs until it is stopped.
         files_per_batch: The most input files that one micro-batch takes.
