@@ -154,7 +154,7 @@ class _Cap:
             if earlier is not None:
                 rank = F.col("rank") + F.zeroifnull("clicks")
                 numbered = numbered.join(earlier, COUNTER, "left").withColumn("rank", rank)
-            emit(batch, numbered)
+            emit(batch, batch.also_carried(numbered))
             clicks = counters.added_to(batch, numbered.select(*COUNTER, F.lit(1).alias("clicks")))
             if self.period is not None:
                 clicks = clicks.where(~batch.passed(bucket_start(F.col("period") + 1, self.period)))

@@ -3,6 +3,7 @@
 Any other event of the user between two failures, even one without a type, separates them.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from eventlens.operators.scans import before, by_arrival, scan
 from eventlens.operators.sequences import streaks
 from eventlens.sinks.tables import Table
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import MicroBatch
+from eventlens.streaming.batches import MicroBatch, writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
+log = logging.getLogger(__name__)
+
 WITHIN = 2 * SECOND
 NEEDED = ("seq", "user_id", "ts", "failed")
 
@@ -44,17 +47,39 @@ def stream_login_fail_consecutive(
     within: timedelta = WITHIN,
     options: StreamOptions = TO_THE_END,
 ) -> Table:
-    """Alert on two quick failures as soon as the second arrives. No event is ever late."""
-    job = StreamJob(spark, output, options)
-    table, last_failures = Table(spark, f"{output}/alerts"), job.carry("last_failures")
+    """Alert on two quick failures. No event is late by its time.
+
+    A live job alerts as soon as the second arrives, and needs its micro-batches in order of
+    ``seq``. A row from before an earlier batch goes to ``<output>/out_of_order`` with a warning.
+    Otherwise the rows may lie in the files in any order, and are judged when the input ends.
+    """
+    job, table = StreamJob(spark, output, options), Table(spark, f"{output}/alerts")
+    last_failures, progress = job.carry("last_failures"), job.carry("last_seq")
+    out_of_order = Table(spark, f"{output}/out_of_order")
+
+    def in_order(batch: MicroBatch) -> DataFrame:
+        rows, earlier = batch.reused(batch.rows), progress.received(batch)
+        seen = progress.added_to(batch, rows.select("seq"))
+        progress.hand_on(batch, seen.agg(F.max("seq").alias("seq")))
+        if earlier is None or (last_seq := earlier.first().seq) is None:
+            return rows
+        stragglers = rows.where(F.col("seq") <= last_seq)
+        if not stragglers.isEmpty():
+            out_of_order.write(stragglers, batch.id)
+            log.warning("micro-batch %d set aside rows from before seq %d", batch.id, last_seq)
+        return rows.where(F.col("seq") > last_seq)
 
     def step(batch: MicroBatch) -> None:
-        events = last_failures.added_to(batch, batch.rows)
+        events = last_failures.added_to(batch, in_order(batch))
         batch.write(table, _arrival_alerts(events, within))
         last = (F.max_by(name, "seq").alias(name) for name in ("seq", "ts", "failed"))
         last_failures.hand_on(batch, events.groupBy("user_id").agg(*last).where("failed"))
 
-    job.run_stateless(streamed_attempts(job, source).select(*NEEDED), step)
+    logins = streamed_attempts(job, source).select(*NEEDED)
+    if options.live:
+        job.run_stateless(logins, step)
+    else:
+        job.run_at_end(logins, writing_to(table, lambda events: _arrival_alerts(events, within)))
     return table
 
 
@@ -115,7 +140,7 @@ def stream_login_fail_burst(
 
     def step(batch: MicroBatch) -> None:
         events = open_bursts.added_to(batch, batch.rows)
-        found = bursts(events, ["user_id"], F.col("failed"), within)
+        found = batch.also_carried(bursts(events, ["user_id"], F.col("failed"), within))
         is_over = batch.passed(shifted("first_ts", within))
         batch.write(table, _burst_alerts(found.where(is_over), fails, within))
         recent = events.where(~batch.passed(shifted("ts", within)))

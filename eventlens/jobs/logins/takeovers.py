@@ -42,7 +42,8 @@ def stream_login_takeover_alerts(
     table, open_runs = Table(spark, f"{output}/alerts"), job.carry("open_runs")
 
     def step(batch: MicroBatch) -> None:
-        failures = _failures_with_ending(open_runs.added_to(batch, _as_tallies(batch.rows)))
+        events = open_runs.added_to(batch, _as_tallies(batch.rows))
+        failures = batch.also_carried(_failures_with_ending(events))
         batch.write(table, _alerts(failures, fails, within))
         addresses = failures.where("ending IS NULL").groupBy("user_id", "ip", "failed", "succeeded")
         open_runs.hand_on(batch, addresses.agg(F.max("seq").alias("seq"), *_run_totals()))

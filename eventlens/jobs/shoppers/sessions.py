@@ -47,7 +47,7 @@ def stream_user_sessions(
     table, open_sessions = Table(spark, f"{output}/sessions"), job.carry("open_sessions")
 
     def step(batch: MicroBatch) -> None:
-        sessions = _join_pieces(open_sessions.added_to(batch, batch.rows), gap)
+        sessions = batch.also_carried(_join_pieces(open_sessions.added_to(batch, batch.rows), gap))
         is_closed = batch.passed(window_end(shifted("session_end", gap), pane))
         batch.write(table, sessions.where(is_closed))
         open_sessions.hand_on(batch, sessions.where(~is_closed))

@@ -100,8 +100,7 @@ def stream_hot_urls(
         step,
         wait=DISORDER,
         hold=hold,
-        # Only a live job needs to hear of a pane before the pane is complete.
-        mode="update" if options.live else "append",
+        mode="update",
     )
     return rankings
 

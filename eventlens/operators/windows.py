@@ -19,8 +19,6 @@ from eventlens.operators.ranking import top_n
 
 # The column of a stream that carries its watermark.
 EVENT_CLOCK = "event_clock"
-# From this many windows on, it is worth a join to avoid spreading a plateau over them.
-LONG_PLATEAU = 30
 
 
 @dataclass(frozen=True)

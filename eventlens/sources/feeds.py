@@ -84,3 +84,5 @@ CSV_LINES = Feed("csv_line", "csv_line", dict(feed="string", file_name="string",
 CSV_FEEDS = (BEHAVIOR, AD_CLICKS, LOGINS, ORDERS, RECEIPTS)
 EVENT_FEEDS = (*CSV_FEEDS, MARKETING)
 FEEDS = {feed.name: feed for feed in (*EVENT_FEEDS, ACCESS_LOG, USAGE_MESSAGES, DEVICE_MESSAGES)}
+# The feeds that may deliver a whole row again, its seq included.
+REPLAYING_FEEDS = (USAGE_MESSAGES, DEVICE_MESSAGES)

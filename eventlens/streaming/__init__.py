@@ -1,8 +1,11 @@
 """What all streaming jobs share: options, input handling, watermarks and restartable output.
 
-A job has two stages. The first is a Structured Streaming query whose state store and watermark
-reduce the input to what is settled: closed panes, or events that nothing can precede any more. The
-second runs in ``foreachBatch`` and applies the job's batch function to those rows, together with
-the few rows that it carried over from the batch before. So a rule is written once, and its stream
-and batch results agree.
+A live job has two stages. The first is a Structured Streaming query whose state store and
+watermark reduce the input to what is settled: closed panes, or events that nothing can precede any
+more. The second runs in ``foreachBatch`` and applies the job's batch function to those rows,
+together with the few rows that it carried over from the batch before. So a rule is written once,
+and its stream and batch results agree.
+
+A job that is not live settles nothing before its input ends. It stores the columns that it needs
+of each micro-batch, and applies the same second stage once to all of them.
 """

@@ -41,6 +41,10 @@ class MicroBatch:
             self.cached.append(rows.persist())
         return rows
 
+    def also_carried(self, rows: DataFrame) -> DataFrame:
+        """``rows`` that give both results and a carry; at the end of input there is no carry."""
+        return rows if self.watermark.input_ended else self.reused(rows)
+
     def write(self, table: Table, rows: DataFrame) -> bool:
         """Write results. False if an earlier attempt at this batch has done so."""
         is_first_attempt = table.write(rows, self.id)

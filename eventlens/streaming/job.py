@@ -10,20 +10,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.functions.times import interval_text
 from eventlens.operators.windows import EVENT_CLOCK
-from eventlens.plans.settings import using_settings
+from eventlens.plans.settings import shuffle_partitions, using_settings, where_unset
 from eventlens.sinks import files
 from eventlens.sinks.tables import Table
 from eventlens.sources.csv_lines import parse_lines
 from eventlens.sources.events import having, missing_field, stop_at_bad_row
-from eventlens.sources.feeds import Feed
+from eventlens.sources.feeds import REPLAYING_FEEDS, Feed
 from eventlens.sources.streams import Source, Subscription
 from eventlens.streaming.batches import Carry, MicroBatch, Step, Transform
 from eventlens.streaming.landing import land
 from eventlens.streaming.options import StreamOptions, Until
-from eventlens.streaming.queries import run_queries
-from eventlens.streaming.watermarks import END_OF_INPUT, Watermark, announce_end, with_watermark
+from eventlens.streaming.queries import run_queries, stream_defaults
+from eventlens.streaming.watermarks import (
+    END_OF_INPUT,
+    Watermark,
+    announce_end,
+    has_ended,
+    with_watermark,
+)
 
 NO_WAIT = timedelta(0)
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# How much of a step's input, counted or as stored, one task of its shuffles should get.
+ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 8 * 2**20
 
 
 class StreamJob:
@@ -38,6 +48,7 @@ class StreamJob:
         self.options = options
         self._landings: list[DataStreamWriter] = []
         self._queries: list[DataStreamWriter] = []
+        self._sound_rows: list[DataFrame] = []
 
     def open(self, source: Source, feed: Feed) -> DataFrame:
         """The source as a stream with ``seq``: typed rows, or text in the feed's raw column."""
@@ -88,7 +99,9 @@ class StreamJob:
 
     def expiring(self, events: DataFrame) -> DataFrame:
         """For results that are kept current: let a live job forget windows that have closed."""
-        return self._watermarked(events, self.wait()) if self.options.live else events
+        if not self.options.live:
+            return events
+        return self._watermarked(events, *self._sound_rows, self.wait())
 
     def carry(self, name: str) -> Carry:
         """A place for rows that one micro-batch hands to the next."""
@@ -136,24 +149,47 @@ class StreamJob:
     ) -> None:
         """Run a job that waits for event time: ``step`` gets what the watermark settles.
 
-        ``aggregate`` is applied to the merged streams, whose watermark follows the slowest. It
-        trails by the waiting time, of which ``wait`` is the job's default, plus ``hold``.
-
-        If the job's first run finds its whole input in one micro-batch, there is nothing to wait
-        for. ``aggregate`` then runs inside that batch, which spares the state store a copy of it.
+        ``aggregate`` is applied to the merged streams, one for each source in the order of their
+        opening. The watermark follows the slowest source, and trails it by the waiting time, of
+        which ``wait`` is the job's default, plus ``hold``. If the job is not live, nothing is
+        settled before the end of the input.
         """
-        ends = self.options.until == Until.END
-        if self.remembered("single_batch", ends and not self.options.files_per_batch):
-            self._run_main(_merged(streams), "append", partial(self._take_all, aggregate, step))
+        if not self.options.live:
+            self.run_at_end(_merged(streams), step, aggregate)
             return
-        waiting_time = self.wait(wait)
-        delay = None if waiting_time is None else waiting_time + hold
-        rows = aggregate(_merged([self._watermarked(stream, delay) for stream in streams]))
+        delay = self.wait(wait) + hold
+        pairs = zip(streams, self._sound_rows, strict=True)
+        rows = aggregate(_merged([self._watermarked(*pair, delay) for pair in pairs]))
         self._run_main(rows, mode, partial(self._take_batch, step))
-        if ends:
+        if self.options.until == Until.END:
             announce_end(self.spark, self._state_path("end"))
             run_queries(self.spark, self._queries)
 
+    def run_at_end(self, rows: DataFrame, step: Step, aggregate: Transform | None = None) -> None:
+        """Run a job that stores each micro-batch, and whose ``step`` gets them all at the end.
+
+        A stop costs only the micro-batch in progress. A run that has never found any input does
+        not end the job, and a run before the end leaves an empty result table.
+        """
+        backlog, end = Table(self.spark, self._state_path("backlog")), self._state_path("end")
+
+        def keep(batch_rows: DataFrame, batch_id: int) -> None:
+            if has_ended(self.spark, end):
+                raise self._input_after_end()
+            backlog.write(batch_rows, batch_id)
+
+        self._run_main(rows, "append", keep)
+        kept = backlog.stored() if self.options.until == Until.END else None
+        if kept is None:
+            version, kept = 0, self.spark.createDataFrame([], rows.schema).limit(0)
+        else:
+            version = 1
+            announce_end(self.spark, end)
+        settled = aggregate(kept) if aggregate else kept
+        batch = MicroBatch(version, settled, self.options, END_OF_INPUT)
+        with using_settings(self.spark, stream_defaults(self.spark)):
+            self._call(step, batch, files.total_size(self.spark, backlog.path) // BYTES_PER_TASK)
+
     def run_in_time_order(
         self, streams: Sequence[DataFrame], step: Step, *, wait: timedelta = NO_WAIT
     ) -> None:
@@ -175,11 +211,16 @@ class StreamJob:
     ) -> DataFrame:
         """Bad rows stop a strict job; otherwise they go to ``rejects/<feed>`` as they came."""
         if self.options.strict:
-            return stop_at_bad_row(checked, feed)
-        rejects = checked.where(~is_sound).select(*evidence, "reason")
-        writer = self._writer(rejects, f"rejects_{feed.name}").format("parquet")
-        self._queries.append(writer.option("path", f"{self.output}/rejects/{feed.name}"))
-        return checked.where(is_sound).drop("reason")
+            sound = stop_at_bad_row(checked, feed)
+        else:
+            sound = checked.where(is_sound).drop("reason")
+            rejects = checked.where(~is_sound).select(*evidence, "reason")
+            if feed in REPLAYING_FEEDS:
+                rejects = rejects.dropDuplicates(["seq"])
+            writer = self._writer(rejects, f"rejects_{feed.name}").format("parquet")
+            self._queries.append(writer.option("path", f"{self.output}/rejects/{feed.name}"))
+        self._sound_rows.append(sound)
+        return sound
 
     def _run_main(self, rows: DataFrame, mode: str, take: Callable[[DataFrame, int], None]) -> None:
         if self.remembered("live", self.options.live) != self.options.live:
@@ -199,32 +240,33 @@ class StreamJob:
         rows.persist()
         try:
             # Counting runs the stateful stage exactly once, whatever the step goes on to do.
-            is_empty = rows.count() == 0
-            batch = MicroBatch(batch_id, rows, self.options, watermark, previous, is_empty)
+            count = rows.count()
+            batch = MicroBatch(batch_id, rows, self.options, watermark, previous, not count)
+            if previous.input_ended:
+                raise self._input_after_end()
             # The first batch creates the result table even if it has nothing to put there.
-            if not is_empty or watermark != previous or previous.input_ended or batch_id == 0:
-                self._call(step, batch)
+            if count or watermark != previous or batch_id == 0:
+                self._call(step, batch, count // ROWS_PER_TASK)
         finally:
             rows.unpersist()
 
-    def _take_all(self, aggregate: Transform, step: Step, rows: DataFrame, batch_id: int) -> None:
-        previous = END_OF_INPUT if batch_id else Watermark()
-        batch = MicroBatch(batch_id, aggregate(rows), self.options, END_OF_INPUT, previous)
-        self._call(step, batch)
-
-    def _call(self, step: Step, batch: MicroBatch) -> None:
-        if batch.previous_watermark.input_ended:
-            raise RuntimeError(f"new input for {self.output}, whose input was declared complete")
-        # Spark turns adaptive execution off for a stateful query, but the step is batch work.
-        with using_settings(batch.rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+    def _call(self, step: Step, batch: MicroBatch, tasks: int = 0) -> None:
+        """Run a step as the batch work it is: adaptive, and with shuffles as wide as its data."""
+        spark = batch.rows.sparkSession
+        width = {INITIAL_PARTITIONS: str(max(tasks, shuffle_partitions(spark)))}
+        settings = where_unset(spark, width) | {"spark.sql.adaptive.enabled": "true"}
+        with using_settings(spark, settings):
             try:
                 step(batch)
             finally:
                 for rows in batch.cached:
                     rows.unpersist()
 
-    def _watermarked(self, events: DataFrame, delay: timedelta | None) -> DataFrame:
-        return with_watermark(events, delay, self._state_path("end"))
+    def _input_after_end(self) -> RuntimeError:
+        return RuntimeError(f"new input for {self.output}, whose input was declared complete")
+
+    def _watermarked(self, events: DataFrame, sound_rows: DataFrame, delay: timedelta) -> DataFrame:
+        return with_watermark(events, sound_rows, delay, self._state_path("end"))
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self._state_path(name))

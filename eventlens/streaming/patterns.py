@@ -43,7 +43,7 @@ def decided_starts(
 
     ``events`` must come in time order. Starts that are still waiting are carried.
     """
-    starts = pattern.match(carry.added_to(batch, events))
+    starts = batch.also_carried(pattern.match(carry.added_to(batch, events)))
     decided = F.col("end_ts").isNotNull() | batch.passed(shifted("ts", pattern.within))
     carry.hand_on(batch, starts.where(~decided).drop("end_ts"))
     return starts.where(decided)

@@ -20,17 +20,18 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
-    """Run queries side by side until all have ended. If one fails, stop the rest and raise.
-
-    The defaults apply only where the session has no setting of its own.
-    """
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that suit streaming jobs, as far as the session has none of its own."""
     # A query's first run fixes its number of state partitions, and Spark's 200 suits few clusters.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = where_unset(spark, STATE_STORE_DEFAULTS | PARALLELISM | partitions)
+    return where_unset(spark, STATE_STORE_DEFAULTS | PARALLELISM | partitions)
+
+
+def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+    """Run queries side by side until all have ended. If one fails, stop the rest and raise."""
     running: list[StreamingQuery] = []
     try:
-        with using_settings(spark, defaults):
+        with using_settings(spark, stream_defaults(spark)):
             running.extend(writer.start() for writer in writers)
         _await_all(running)
     finally:

@@ -21,29 +21,45 @@ FOREVER = timedelta(days=365 * 100_000)
 LAST_EVENT_SECONDS = 2 * FOREVER // SECOND
 
 
-def with_watermark(events: DataFrame, wait: timedelta | None, end_folder: str) -> DataFrame:
-    """Add the watermarked clock to a stream. With no ``wait``, only the end of input moves it."""
-    spark = events.sparkSession
-    # Spark drops rows at or before the watermark, and starts the watermark at the epoch. Hence the
-    # floor under the clock, and the extra millisecond of delay.
-    clocked = events.withColumn(EVENT_CLOCK, F.greatest("ts", F.timestamp_millis(F.lit(1))))
-    delay = FOREVER if wait is None else wait + MILLISECOND
-    # All columns are made nullable, or the schema of the state would change when the end comes.
-    nullable = {name: F.when(F.col("ts").isNotNull(), F.col(name)) for name in clocked.columns}
-    files.make_folder(spark, end_folder)
+def with_watermark(
+    events: DataFrame, ticks: DataFrame, wait: timedelta, end_folder: str
+) -> DataFrame:
+    """Add the watermarked clock to a stream. The times of ``ticks`` move it too.
+
+    They are all rows of the source, so time passes even while none of them concerns the job.
+    """
+
+    def clocked(rows: DataFrame) -> DataFrame:
+        # Spark drops rows at or before the watermark, and starts the watermark at the epoch. Hence
+        # the floor under the clock, and the extra millisecond of delay below.
+        rows = rows.withColumn(EVENT_CLOCK, F.greatest("ts", F.timestamp_millis(F.lit(1))))
+        # All columns are made nullable, or the schema of the state would change when the end comes.
+        return rows.withColumns({c: F.when(F.col("ts").isNotNull(), rows[c]) for c in rows.columns})
+
+    files.make_folder(events.sparkSession, end_folder)
+    end = events.sparkSession.readStream.schema(f"{EVENT_CLOCK} timestamp").json(end_folder)
+    # Spark moves a filter below the watermark unless it depends on the clock. So instead of a
+    # flag, rows carry a limit for their clock, which only events can meet.
+    passing = clocked(events).withColumn("clock_limit", F.lit(LAST_EVENT_SECONDS))
+    stopped = clocked(ticks.select("ts")).drop("ts").union(end).withColumn("clock_limit", F.lit(0))
     return (
-        clocked.withColumns(nullable)
-        .union(spark.readStream.schema(clocked.schema).json(end_folder))
-        .withWatermark(EVENT_CLOCK, interval_text(delay))
-        .where(F.unix_seconds(EVENT_CLOCK) < LAST_EVENT_SECONDS)
+        passing.unionByName(stopped, allowMissingColumns=True)
+        .withWatermark(EVENT_CLOCK, interval_text(wait + MILLISECOND))
+        .where(F.unix_seconds(EVENT_CLOCK) < F.col("clock_limit"))
+        .drop("clock_limit")
     )
 
 
 def announce_end(spark: SparkSession, end_folder: str) -> None:
     """Declare that no more input will come to the streams that listen to ``end_folder``."""
-    path = f"{end_folder}/end.json"
-    if not files.exists(spark, path):
-        files.write_note(spark, path, json.dumps({EVENT_CLOCK: LAST_EVENT_SECONDS}))
+    if not has_ended(spark, end_folder):
+        last_event = json.dumps({EVENT_CLOCK: LAST_EVENT_SECONDS})
+        files.write_note(spark, f"{end_folder}/end.json", last_event)
+
+
+def has_ended(spark: SparkSession, end_folder: str) -> bool:
+    """Whether the end of the input has been declared."""
+    return files.exists(spark, f"{end_folder}/end.json")
 
 
 @dataclass(frozen=True)
