@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import bucket_of, epoch_seconds
+from eventlens.functions.times import bucket_of
 from eventlens.plans.hints import broadcast_if_small
 from eventlens.plans.lineage import checkpointed_with_count
 
@@ -29,27 +29,31 @@ def time_chunks(
 ) -> DataFrame:
     """Add the chunk ``name``, which never falls along a key's order by ``ts`` and then ``ties``.
 
-    A chunk is ``width`` of time. If it has floods it is cut into seconds, and its largest flood
-    into parts by the last of ``ties``, which must be a number.
+    A chunk is ``width`` of time. If it has floods it is cut at every time, and each flood into
+    parts by the last of ``ties``, which must be a number.
     """
     span = bucket_of("ts", width)
     if not ties or (floods := _floods(rows, keys, ties[-1])).isEmpty():
         return rows.withColumn(name, span)
 
+    floods, flood_count = checkpointed_with_count(floods)
+    for column, time in {"_flood_in_span": span, "_flood": F.col("ts")}.items():
+        # Should the hashes of two places collide, one is merely cut without need.
+        place = F.xxhash64(*keys, time)
+        found = floods.groupBy(place.alias("_place")).agg(
+            F.max(F.struct("parts", "lowest", "highest")).alias(column)
+        )
+        lookup = broadcast_if_small(found, flood_count)
+        rows = rows.join(lookup, place == F.col("_place"), "left").drop("_place")
+
     flood = F.col("_flood")
-    largest = floods.groupBy(_place(keys, width).alias("_place")).agg(
-        F.max(F.struct("parts", "ts", "lowest", "highest")).alias("_flood")
-    )
-    lookup = broadcast_if_small(*checkpointed_with_count(largest))
     cut = F.width_bucket(ties[-1], flood["lowest"], flood["highest"], flood["parts"])
     chunk = F.struct(
         span.alias("span"),
-        F.when(flood.isNotNull(), epoch_seconds("ts")).alias("second"),
-        (F.col("ts") > flood["ts"]).alias("is_after"),
-        F.when(F.col("ts") == flood["ts"], F.struct(*ties[:-1], cut.alias("cut"))).alias("part"),
+        F.when(F.col("_flood_in_span").isNotNull(), F.col("ts")).alias("ts"),
+        F.when(flood.isNotNull(), F.struct(*ties[:-1], cut.alias("cut"))).alias("part"),
     )
-    marked = rows.join(lookup, _place(keys, width) == F.col("_place"), "left")
-    return marked.withColumn(name, chunk).drop("_place", "_flood")
+    return rows.withColumn(name, chunk).drop("_flood_in_span", "_flood")
 
 
 def _floods(rows: DataFrame, keys: Sequence[str], tie: str) -> DataFrame:
@@ -67,8 +71,3 @@ def _floods(rows: DataFrame, keys: Sequence[str], tie: str) -> DataFrame:
         )
         .where(F.col("size") >= FLOOD_ROWS)
     )
-
-
-def _place(keys: Sequence[str], width: timedelta) -> Column:
-    """A key and span as one number. Should two collide, one is merely cut without need."""
-    return F.xxhash64(*keys, bucket_of("ts", width))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import MINUTE
 
 FOLD_CHUNK = 10 * MINUTE
+STRETCH = 128
 
 
 class Fold(Protocol):
@@ -50,10 +51,23 @@ def with_state(instants: DataFrame, keys: Sequence[str], fold: Fold) -> DataFram
 def _zip_with_states(
     items: Column, initial: Column, step: Callable[[Column, Column], Column]
 ) -> Column:
-    """An array of each ``item`` with the ``state`` before it."""
-    states = F.aggregate(
-        F.slice(items, 1, F.size(items) - 1),
-        F.array(initial.cast("long")),
-        lambda so_far, item: F.concat(so_far, F.array(step(F.element_at(so_far, -1), item))),
-    )
-    return F.arrays_zip(items.alias("item"), states.alias("state"))
+    """An array of each ``item`` with the ``state`` before it.
+
+    Adding a state to an array copies the array. So the states are first found only at the start of
+    each stretch of items, and the stretches are then filled in on their own.
+    """
+
+    def states_before(parts: Column, first: Column, advance: Callable) -> Column:
+        return F.aggregate(
+            F.slice(parts, 1, F.size(parts) - 1),
+            F.array(first.cast("long")),
+            lambda so_far, part: F.concat(so_far, F.array(advance(F.element_at(so_far, -1), part))),
+        )
+
+    def stretch(start: Column) -> Column:
+        return F.slice(items, start, STRETCH)
+
+    starts = F.sequence(F.lit(1), F.size(items), F.lit(STRETCH))
+    entries = states_before(starts, initial, lambda last, at: F.aggregate(stretch(at), last, step))
+    states = F.zip_with(starts, entries, lambda at, entry: states_before(stretch(at), entry, step))
+    return F.arrays_zip(items.alias("item"), F.flatten(states).alias("state"))
