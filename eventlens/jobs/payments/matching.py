@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MILLISECOND, interval_text, shifted
+from eventlens.functions.times import shifted
 from eventlens.jobs.payments.bookings import (
     MATCHED,
     TOLERANCE,
@@ -44,8 +44,7 @@ def tx_match(
 
     Both bounds are included, and bookings without a partner give no row.
     """
-    pays, confirmations = _as_pays(pay_bookings(orders)), _as_receipts(receipt_bookings(receipts))
-    return interval_join(pays, confirmations, "tx_id", TIMES, lower, upper).select(*PAIR)
+    return _pairs(pay_bookings(orders), receipt_bookings(receipts), lower, upper)
 
 
 def stream_tx_match(
@@ -58,13 +57,19 @@ def stream_tx_match(
     upper: timedelta = TOLERANCE,
     options: StreamOptions = TO_THE_END,
 ) -> Table:
-    """Write each pair of payment and receipt as soon as both have arrived."""
+    """Write each pair of payment and receipt once both streams have passed its later time."""
     job = StreamJob(spark, output, options)
-    sides = [streamed_payments(job, orders), streamed_receipts(job, receipts)]
-    if (wait := job.wait()) is not None:
-        sides = [side.withWatermark("ts", interval_text(wait + MILLISECOND)) for side in sides]
-    table = Table(spark, f"{output}/pairs")
-    return job.run_into(table, tx_match(*sides, lower=lower, upper=upper))
+    order_events, receipt_events = streamed_payments(job, orders), streamed_receipts(job, receipts)
+    table, recent = Table(spark, f"{output}/pairs"), job.carry("bookings")
+
+    def step(batch: MicroBatch) -> None:
+        bookings = recent.added_to(batch, batch.rows)
+        pairs = _pairs(bookings.where(is_pay()), bookings.where(~is_pay()), lower, upper)
+        batch.write(table, pairs.where(batch.just_passed(F.greatest(*TIMES))))
+        recent.hand_on(batch, bookings.where(~batch.passed(shifted("ts", max(upper, -lower)))))
+
+    job.run_in_time_order([pay_bookings(order_events), receipt_bookings(receipt_events)], step)
+    return table
 
 
 def tx_reconcile(
@@ -115,6 +120,11 @@ def reconciled_bookings(
     return results.where(batch.just_passed(due))
 
 
+def _pairs(pays: DataFrame, receipts: DataFrame, lower: timedelta, upper: timedelta) -> DataFrame:
+    joined = interval_join(_as_pays(pays), _as_receipts(receipts), "tx_id", TIMES, lower, upper)
+    return joined.select(*PAIR)
+
+
 def _reconcile(pays: DataFrame, receipts: DataFrame, tolerance: timedelta) -> DataFrame:
     joined = outer_interval_join(_as_pays(pays), _as_receipts(receipts), "tx_id", TIMES, tolerance)
     return joined.select(*PAIR, pair_status().alias("status"))

@@ -1,7 +1,7 @@
 """Joins on a key and on closeness in time.
 
 A join on the key alone would compare every row of a recurring key with every other, in one task.
-These joins shuffle by key and time together.
+These joins shuffle by key and time together, and cut a bucket that is still crowded into a grid.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import SECOND, bucket_of, shifted
 from eventlens.operators.scans import after, before, by_time, scan
+from eventlens.plans.hints import broadcast_if_small
+from eventlens.plans.lineage import checkpointed_with_count
+from eventlens.plans.settings import shuffle_partitions
+
+# A side of a bucket with more rows than this is cut into parts of about this size.
+ROWS_PER_PART = 500
+GRID = ("left_part", "right_part")
 
 
 def in_time_buckets(
@@ -46,7 +53,12 @@ def interval_join(
         F.col(left_ts) + F.make_interval(secs=F.lit(bound.total_seconds()))
         for bound in (lower, upper)
     )
-    return probes.join(targets, [key, "bucket"]).where(F.col(right_ts).between(earliest, latest))
+    is_close = F.col(right_ts).between(earliest, latest)
+    crowded = None if left.isStreaming or right.isStreaming else _crowded(probes, targets, key)
+    if crowded is None:
+        return probes.join(targets, [key, "bucket"]).where(is_close)
+    sides = (side.join(crowded, [key, "bucket"], "left") for side in (probes, targets))
+    return _grid_join(*sides, key).where(is_close)
 
 
 def outer_interval_join(
@@ -61,17 +73,80 @@ def outer_interval_join(
         raise ValueError(f"the tolerance must not be negative, but is {tolerance}")
     left_ts, right_ts = times
     width = 6 * max(tolerance, SECOND)
-    lefts = in_time_buckets(left, left_ts, width, -tolerance, tolerance).alias("l")
-    rights = in_time_buckets(right, right_ts, width, -tolerance, tolerance).alias("r")
-    matches = [
-        F.col(f"l.{key}") == F.col(f"r.{key}"),
-        F.col("l.bucket") == F.col("r.bucket"),
-        F.col(right_ts).between(shifted(left_ts, -tolerance), shifted(left_ts, tolerance)),
+    lefts = in_time_buckets(left, left_ts, width, -tolerance, tolerance)
+    rights = in_time_buckets(right, right_ts, width, -tolerance, tolerance)
+    is_close = F.col(right_ts).between(shifted(left_ts, -tolerance), shifted(left_ts, tolerance))
+    place, others = [key, "bucket"], [name for name in left.columns + right.columns if name != key]
+
+    def full_join(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        same_place = [F.col(f"l.{name}") == F.col(f"r.{name}") for name in place]
+        both = ours.alias("l").join(theirs.alias("r"), [*same_place, is_close], "full")
+        return both.select(*(F.coalesce(f"l.{n}", f"r.{n}").alias(n) for n in place), *others)
+
+    if (crowded := _crowded(lefts, rights, key)) is None:
+        joined = full_join(lefts, rights)
+    else:
+        joined = full_join(*(side.join(crowded, place, "left_anti") for side in (lefts, rights)))
+        lefts, rights = (side.join(crowded, place) for side in (lefts, rights))
+        for part in (
+            _grid_join(lefts, rights, key).where(is_close),
+            _without_partner(lefts, rights, place, times, tolerance),
+            _without_partner(rights, lefts, place, times[::-1], tolerance),
+        ):
+            joined = joined.unionByName(part, allowMissingColumns=True)
+    at_home = F.col("bucket") == bucket_of(F.coalesce(left_ts, right_ts), width)
+    return joined.where(at_home).select(key, *others)
+
+
+def _crowded(lefts: DataFrame, rights: DataFrame, key: str) -> DataFrame | None:
+    """The buckets with many rows, and into how many parts each side is cut; None without any."""
+    sides = [
+        rows.select(key, "bucket", F.lit(number).alias("side"))
+        for number, rows in enumerate([lefts, rights])
     ]
-    at_home = F.coalesce("l.bucket", "r.bucket") == bucket_of(F.coalesce(left_ts, right_ts), width)
-    others = [name for name in left.columns + right.columns if name != key]
-    joined = lefts.join(rights, matches, "full").where(at_home)
-    return joined.select(F.coalesce(f"l.{key}", f"r.{key}").alias(key), *others)
+    parts = (
+        F.ceil(F.count_if(F.col("side") == number) / ROWS_PER_PART).alias(f"{name}s")
+        for number, name in enumerate(GRID)
+    )
+    sizes = sides[0].union(sides[1]).groupBy(key, "bucket").agg(*parts)
+    crowded, count = checkpointed_with_count(sizes.where("left_parts > 1 OR right_parts > 1"))
+    return broadcast_if_small(crowded, count) if count else None
+
+
+def _grid_join(lefts: DataFrame, rights: DataFrame, key: str) -> DataFrame:
+    """Join buckets cell by cell: a row is in one part of its side and meets each of the other."""
+    cell = [key, "bucket", *GRID]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_count, other_count = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
+        return (
+            rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_count))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+            .drop(f"{own}s", f"{other}s")
+            # A cell is small but yields many pairs, so Spark must not merge partitions by size.
+            .repartition(shuffle_partitions(rows.sparkSession), *cell)
+        )
+
+    return in_cells(lefts, *GRID).join(in_cells(rights, *GRID[::-1]), cell).drop(*GRID)
+
+
+def _without_partner(
+    rows: DataFrame,
+    others: DataFrame,
+    place: Sequence[str],
+    times: Sequence[str],
+    tolerance: timedelta,
+) -> DataFrame:
+    """Rows with none of ``others`` near. Of those, the first and last of a short span suffice."""
+    own_ts, other_ts = times
+    span = bucket_of(other_ts, max(2 * tolerance, timedelta.resolution))
+    reaches = others.groupBy(*(F.col(name).alias(f"other_{name}") for name in place), span).agg(
+        shifted(F.min(other_ts), -tolerance).alias("reach_start"),
+        shifted(F.max(other_ts), tolerance).alias("reach_end"),
+    )
+    in_reach = F.col(own_ts).between(F.col("reach_start"), F.col("reach_end"))
+    same_place = [F.col(name) == F.col(f"other_{name}") for name in place]
+    return rows.join(reaches, [*same_place, in_reach], "left_anti")
 
 
 def asof_join(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import MINUTE, SECOND
-from eventlens.operators import floods
+from eventlens.operators import floods, joins
 from eventlens.operators.bursts import bursts
 from eventlens.operators.graphs import connected_components, distances, page_rank
 from eventlens.operators.joins import asof_join, interval_join, outer_interval_join
@@ -116,6 +116,16 @@ def test_a_window_must_be_a_whole_number_of_slides():
         Sliding(MINUTE, 7 * SECOND)
 
 
+@pytest.fixture(params=["calm", "crowded"])
+def with_and_without_crowds(request, monkeypatch):
+    """Run a test a second time with three rows in a bucket counting as a crowd."""
+    if request.param == "crowded":
+        monkeypatch.setattr(joins, "ROWS_PER_PART", 2)
+
+
+also_crowded = pytest.mark.usefixtures("with_and_without_crowds")
+
+
 @pytest.fixture
 def two_sides(spark):
     events = random_events(4, 300, [n / 2 for n in range(-400, 400)])
@@ -123,6 +133,7 @@ def two_sides(spark):
     return lefts, rights, event_frame(spark, lefts), event_frame(spark, rights)
 
 
+@also_crowded
 @pytest.mark.parametrize(("lower", "upper"), [(-5, 5), (0, 0), (2.5, 30), (-9, -1)])
 def test_interval_join_includes_both_bounds(two_sides, lower, upper):
     lefts, rights, left, right = two_sides
@@ -133,6 +144,7 @@ def test_interval_join_includes_both_bounds(two_sides, lower, upper):
     assert rows_of(pairs, "seq", "other") == sorted(expected)
 
 
+@also_crowded
 def test_outer_interval_join_reports_a_lone_row_once_and_a_paired_one_never(two_sides):
     lefts, rights, left, right = two_sides
     pairs = [(a[1], b[1]) for a in lefts for b in rights if a[2] == b[2] and abs(b[0] - a[0]) <= 2]
