@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from importlib import import_module
 from types import UnionType
 from typing import Any, get_args, get_origin
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ A duration is written like 500ms, 5s, 15m, 1h or 1d, and a negative one like --l
 A table is the path of Parquet files.
 A source is such a path, csv-lines:PATH, text:PATH, socket://HOST:PORT or a topic.
 A topic is kafka://SERVERS/NAME or topic:FOLDER/NAME; append ?earliest to read it from its start.
+Kafka options are appended likewise, as in ?earliest&maxOffsetsPerTrigger=100000.
 --until is end, caught-up or stopped."""
 
 
@@ -38,12 +39,19 @@ def parse_duration(text: str) -> timedelta:
 
 
 def parse_topic(text: str) -> Topic:
-    """``kafka://SERVERS/NAME`` or ``topic:FOLDER/NAME``, optionally followed by ``?earliest``."""
-    address = text.removesuffix("?earliest")
+    """``kafka://SERVERS/NAME`` or ``topic:FOLDER/NAME``, with settings as in a URL's query.
+
+    ``earliest`` reads the topic from its start. Any others are options of the Kafka connector.
+    """
+    address, _, settings = text.partition("?")
+    pairs = (setting.partition("=") for setting in settings.split("&") if setting)
+    options = {name: unquote(value) for name, _, value in pairs}
+    from_latest = options.pop("earliest", None) is None
     place, _, name = address.rpartition("/")
-    for prefix, kind in (("kafka://", KafkaTopic), ("topic:", FolderTopic)):
-        if place.startswith(prefix):
-            return kind(place.removeprefix(prefix), name, from_latest=address == text)
+    if place.startswith("kafka://"):
+        return KafkaTopic(place.removeprefix("kafka://"), name, from_latest, options)
+    if place.startswith("topic:") and not options:
+        return FolderTopic(place.removeprefix("topic:"), name, from_latest)
     raise ValueError(f"{text!r} is not a topic")
 
 

@@ -1,15 +1,17 @@
 """SQL over JSON messages that have a declared schema."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.sinks.tables import KeyedTable, Table
+from eventlens.plans.statements import only_updates_groups, works_row_by_row
+from eventlens.sinks.tables import KeyedTable, SnapshotTable, Table
 from eventlens.sources.feeds import USAGE_MESSAGES
 from eventlens.sources.json_messages import parse_records
 from eventlens.sources.streams import Source
-from eventlens.streaming.batches import MicroBatch
+from eventlens.streaming.batches import MicroBatch, Step, Transform
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
@@ -44,36 +46,66 @@ def stream_json_sql(
 ) -> Table:
     """Run ``sql`` continuously and write every change of its result, flagged by ``is_insert``.
 
-    A query without aggregation only ever inserts. For one that aggregates, name the ``keys`` of its
-    result. A changed row is then retracted and inserted anew, and ``<output>/current`` holds the
-    result as it stands.
+    A query that works row by row only ever inserts. For any other, a row that changes or leaves the
+    result is retracted, and ``<output>/current`` holds the result as it stands:
+
+    * A plain aggregation whose result ``keys`` are named is kept up to date from Spark's state,
+      and ``current`` is a ``KeyedTable``.
+    * Anything else, such as ``HAVING``, a distinct count, a join or a top n, is run anew over all
+      stored messages for each micro-batch, and ``current`` is a ``SnapshotTable``.
     """
-    job = StreamJob(spark, output, options)
-    result = streamed_query(job, source, sql, schema, table)
-    changes = Table(spark, f"{output}/changes")
-    if not keys:
-        return job.run_into(changes, _flagged(result, is_insert=True))
-    current = KeyedTable(spark, f"{output}/current", keys)
+    job, changes = StreamJob(spark, output, options), Table(spark, f"{output}/changes")
+    records = _streamed_records(job, source, schema)
+    result = _query(records, sql, table)
+    if works_row_by_row(result):
+        job.run_into(changes, _flagged(result, is_insert=True))
+    elif keys and only_updates_groups(result):
+        job.run_updates(result, _upserting(changes, KeyedTable(spark, f"{output}/current", keys)))
+    else:
+        messages = Table(spark, f"{output}/messages")
+        current = SnapshotTable(spark, f"{output}/current")
+        evaluate = partial(_query, sql=sql, table=table)
+        job.run_updates(records, _recomputing(changes, current, messages, evaluate))
+    return changes
+
+
+def streamed_query(
+    job: StreamJob, source: Source, sql: str, schema: str = USAGE_SCHEMA, table: str = USAGE_TABLE
+) -> DataFrame:
+    """The streaming result of ``sql`` over a job's valid messages."""
+    return _query(_streamed_records(job, source, schema), sql, table)
 
+
+def _streamed_records(job: StreamJob, source: Source, schema: str) -> DataFrame:
+    records = job.parsed(source, USAGE_MESSAGES, lambda messages: parse_records(messages, schema))
+    return records.select("seq", "record").dropDuplicates(["seq"])
+
+
+def _upserting(changes: Table, current: KeyedTable) -> Step:
     def step(batch: MicroBatch) -> None:
         log, stored = _flagged(batch.rows, is_insert=True), current.stored(before=batch.id)
         if stored is not None:
-            same_key = [stored[key].eqNullSafe(batch.rows[key]) for key in keys]
+            same_key = [stored[key].eqNullSafe(batch.rows[key]) for key in current.keys]
             replaced = stored.join(batch.rows, same_key, "left_semi")
             log = log.unionByName(_flagged(replaced, is_insert=False))
         batch.write(changes, log)
         current.write(batch.rows, batch.id)
 
-    job.run_updates(result, step)
-    return changes
+    return step
 
 
-def streamed_query(
-    job: StreamJob, source: Source, sql: str, schema: str = USAGE_SCHEMA, table: str = USAGE_TABLE
-) -> DataFrame:
-    """The streaming result of ``sql`` over a job's valid messages."""
-    records = job.parsed(source, USAGE_MESSAGES, lambda messages: parse_records(messages, schema))
-    return _query(records.select("seq", "record").dropDuplicates(["seq"]), sql, table)
+def _recomputing(changes: Table, current: Table, messages: Table, evaluate: Transform) -> Step:
+    def step(batch: MicroBatch) -> None:
+        messages.write(batch.rows, batch.id)
+        current.write(evaluate(messages.read()), batch.id)
+        result, earlier = current.read_version(batch.id), current.stored(before=batch.id)
+        if earlier is None:
+            batch.write(changes, _flagged(result, is_insert=True))
+        else:
+            added = _flagged(result.exceptAll(earlier), is_insert=True)
+            batch.write(changes, added.union(_flagged(earlier.exceptAll(result), is_insert=False)))
+
+    return step
 
 
 def _query(records: DataFrame, sql: str, table: str) -> DataFrame:

@@ -11,8 +11,10 @@ from eventlens.sources.streams import Source
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
-# Summed as decimals, so that absurd times give a null total instead of stopping the job.
-ACTIVE_TIME = "try_cast(coalesce(sum(cast(entry.activetime AS decimal(20))), 0) AS bigint)"
+# Times are summed as decimals, so that absurd ones cannot stop a job. A total that no bigint can
+# hold is reported as the largest or smallest bigint.
+EXACT_TIME = "coalesce(sum(cast(entry.activetime AS decimal(20))), 0)"
+ACTIVE_TIME = f"bigint(least(greatest({EXACT_TIME}, {-(2**63)}), {2**63 - 1}))"
 
 # A stream cannot count distinct values. The set is that of the apps on one user's device.
 DAILY_USAGE = f"""
@@ -26,7 +28,8 @@ DAILY_USAGE = f"""
 """
 
 PACKAGE_USAGE = f"""
-    SELECT day, entry.package, {ACTIVE_TIME} AS active_time, count(DISTINCT userId) AS user_count
+    SELECT day, entry.package, {ACTIVE_TIME} AS active_time, {EXACT_TIME} AS exact_time,
+           count(DISTINCT userId) AS user_count
     FROM userlog LATERAL VIEW explode(data) AS entry
     WHERE day IS NOT NULL AND entry.package IS NOT NULL AND entry.activetime IS NOT NULL
     GROUP BY day, entry.package
@@ -37,6 +40,7 @@ def userlog_usage(messages: DataFrame) -> DataFrame:
     """Each user's messages, distinct packages and total active time per day.
 
     ``day`` is the text that the message gives. Messages without a user or a day are left out.
+    A total that overflows is shown as the nearest ``bigint``.
     """
     return json_sql(messages, sql=DAILY_USAGE)
 
@@ -51,9 +55,12 @@ def stream_userlog_usage(
 
 
 def userlog_top_packages(messages: DataFrame, *, top: int = 5) -> DataFrame:
-    """Each day's packages with the most active time, and how many users they had."""
+    """Each day's packages with the most active time, and how many users they had.
+
+    They are ranked by their exact totals. One that overflows is shown as the nearest ``bigint``.
+    """
     packages = json_sql(messages, sql=PACKAGE_USAGE)
-    ranked = top_n(packages, ["day"], [F.desc("active_time"), "package"], top)
+    ranked = top_n(packages, ["day"], [F.desc("exact_time"), "package"], top)
     return ranked.select("day", "rank", "package", "active_time", "user_count")
 
 

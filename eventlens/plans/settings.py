@@ -35,6 +35,12 @@ def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Give the session those ``defaults`` that it lacks, for a plan that will run later."""
+    for name, value in where_unset(spark, defaults).items():
+        spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

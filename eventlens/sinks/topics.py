@@ -1,5 +1,6 @@
 """Message topics, which jobs publish to and also read as sources."""
 
+import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sinks import files
-from eventlens.sinks.tables import Table
+from eventlens.sinks.tables import VERSION_PREFIX, Table
 from eventlens.sources.streams import Source, Subscription, file_origin
 
 MESSAGE_SCHEMA = "topic string, key string, value string"
+BATCH_FOLDER = rf"([^/]+)/{VERSION_PREFIX}(\d+)/[^/]+$"
 
 
 class Topic(Source, Protocol):
@@ -88,14 +90,18 @@ class FolderTopic:
         files.make_folder(subscription.spark, self.path)
         messages = subscription.read_files(self.path, "parquet", MESSAGE_SCHEMA)
         if self.from_latest:
-            written = F.unix_micros("_metadata.file_modification_time")
-            messages = messages.where(written > self._end_at_first_visit(subscription))
+            publisher, version = (
+                F.regexp_extract("_metadata.file_path", BATCH_FOLDER, group) for group in (1, 2)
+            )
+            ends = F.from_json(F.lit(self._ends_at_first_visit(subscription)), "map<string,bigint>")
+            messages = messages.where(version.cast("long") > F.coalesce(ends[publisher], F.lit(-1)))
         return messages.select(file_origin(), F.col("value").alias("text"))
 
-    def _end_at_first_visit(self, subscription: Subscription) -> int:
-        """When the newest message was written as of this consumer's first run."""
-        spark, bookmark = subscription.spark, f"{subscription.folder}/topic_end"
+    def _ends_at_first_visit(self, subscription: Subscription) -> str:
+        """Each publisher's last batch as of this consumer's first run, in JSON."""
+        spark, bookmark = subscription.spark, f"{subscription.folder}/last_batches"
         if not files.exists(spark, bookmark):
-            newest = F.max(F.unix_micros("_metadata.file_modification_time"))
-            files.write_note(spark, bookmark, str(self.read(spark).agg(newest).first()[0] or 0))
-        return int(files.read_note(spark, bookmark))
+            tables = (Table(spark, f"{self.path}/{n}") for n in files.names_in(spark, self.path))
+            ends = {table.name: max(table.versions(), default=-1) for table in tables}
+            files.write_note(spark, bookmark, json.dumps(ends))
+        return files.read_note(spark, bookmark)

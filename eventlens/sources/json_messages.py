@@ -10,6 +10,7 @@ from eventlens.functions import variants
 from eventlens.functions.text import trimmed
 from eventlens.functions.variants import Defect
 from eventlens.plans.hints import computed_once
+from eventlens.plans.settings import set_defaults
 
 SEAL = secrets.randbits(62)
 
@@ -19,8 +20,9 @@ def with_document(messages: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores whatever follows. So the message is
     parsed as the first element of an array, whose second element must turn out to be a number that
-    the sender cannot know. An object that repeats a key counts as malformed.
+    the sender cannot know. If an object repeats a key, its last value counts.
     """
+    set_defaults(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     sealed = F.try_parse_json(F.concat(F.lit("["), F.col("message"), F.lit(f",{SEAL}]")))
     is_one_value = F.try_variant_get("sealed", "$[1]", "bigint") == SEAL
     is_object = trimmed("message").startswith("{")

@@ -32,6 +32,10 @@ def clicks(tmp_path):
         ("csv-lines:/lines", CsvLineSource("/lines")),
         ("socket://orders.example:5555", SocketSource("orders.example", 5555)),
         ("kafka://a:9092,b:9092/clicks", KafkaTopic("a:9092,b:9092", "clicks")),
+        (
+            "kafka://a:9092/clicks?earliest&kafka.client.id=a%26b",
+            KafkaTopic("a:9092", "clicks", from_latest=False, options={"kafka.client.id": "a&b"}),
+        ),
         ("topic:/topics/clicks?earliest", FolderTopic("/topics", "clicks", from_latest=False)),
     ],
 )
