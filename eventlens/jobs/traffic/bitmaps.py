@@ -14,6 +14,7 @@ from eventlens.functions.times import HOUR, window_end
 from eventlens.jobs.traffic.visitors import VISIT_FIELDS, streamed_visits
 from eventlens.operators.scans import by_arrival, scan, up_to_here
 from eventlens.operators.windows import count_per_window, per_window, window_keys
+from eventlens.plans.lineage import stored
 from eventlens.sinks.tables import KeyedTable, Table, save_snapshot
 from eventlens.sources.events import missing_field, stop_at_bad_row, views
 from eventlens.sources.feeds import BEHAVIOR
@@ -84,10 +85,11 @@ def running_unique_visitors(
     ``window_end``, ``uv``.
     """
     slots = _slots(views(behavior, "user_id"), bits, multiplier)
-    setters = per_window(slots, size, ["slot"], F.min("seq").alias("seq"))
+    slots = stored(slots.select(window_end("ts", size).alias("window_end"), "seq", "slot"), "slots")
+    setters = slots.groupBy("window_end", "slot").agg(F.min("seq").alias("seq"))
     # A bit is set by a marker row just ahead of the view that first brings it.
     rows = setters.select("window_end", "seq", F.lit(False).alias("is_view")).union(
-        slots.select(window_end("ts", size), "seq", F.lit(True))
+        slots.select("window_end", "seq", F.lit(True))
     )
     bits_set = up_to_here(F.sum, (~F.col("is_view")).cast("long"))
     counted = scan(rows, ["window_end"], by_arrival("is_view"), uv=bits_set)
