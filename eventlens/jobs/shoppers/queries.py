@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.jobs import shoppers
 from eventlens.jobs.replay import replay
 from eventlens.plans.lineage import scratch_folder
-from eventlens.sources.feeds import BEHAVIOR
+from eventlens.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,13 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen items for every user."""
     return shoppers.item_recommendations(BEHAVIOR.read(spark, data_dir))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that share at least two baskets."""
+    return shoppers.items_bought_together(BEHAVIOR.read(spark, data_dir))
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's profile from their behavior, ad clicks and logins."""
+    return replay(shoppers.stream_user_profiles, spark, data_dir, BEHAVIOR, AD_CLICKS, LOGINS)

@@ -1,6 +1,6 @@
 """The exact shopper results in plain SQL."""
 
-from eventlens.jobs.sql import ACTIONS
+from eventlens.jobs.sql import ACTIONS, VIEWS, trimmed_table
 
 _EVENTS = f"""
     events AS (
@@ -53,3 +53,44 @@ USER_SESSIONS = f"""
         count(*) FILTER (behavior = 'pv') AS pv, count(*) FILTER (behavior = 'buy') AS buys
     FROM numbered GROUP BY user_id, visit
 """
+
+ITEMS_BOUGHT_TOGETHER = f"""
+    WITH contents AS (
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS held FROM (
+            SELECT DISTINCT user_id, ts::DATE AS day, item_id FROM {ACTIONS}
+            WHERE behavior = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL
+        )
+    )
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS baskets,
+        count(*) / a.held AS confidence,
+        count(*) / a.held / b.held * (SELECT count(DISTINCT (user_id, day)) FROM contents) AS lift
+    FROM contents a JOIN contents b USING (user_id, day)
+    WHERE a.item_id != b.item_id
+    GROUP BY a.item_id, b.item_id, a.held, b.held
+    HAVING count(*) >= 2
+"""
+
+USER_PROFILES = f"""
+    WITH events AS (
+        SELECT user_id, ts, behavior, false AS is_click FROM {ACTIONS}
+        UNION ALL SELECT user_id, ts, NULL, true FROM ad_click
+        UNION ALL SELECT user_id, ts, NULL, false FROM login_event
+    )
+    SELECT user_id, min(ts) AS first_seen, max(ts) AS last_seen,
+        count(*) FILTER (behavior = 'pv') AS pv,
+        count(*) FILTER (behavior = 'buy') AS buys,
+        count(*) FILTER (is_click) AS ad_clicks,
+        (
+            SELECT category_id FROM {VIEWS} v
+            WHERE v.user_id = events.user_id AND category_id IS NOT NULL
+            GROUP BY category_id ORDER BY count(*) DESC, category_id LIMIT 1
+        ) AS top_category_id,
+        (
+            SELECT ip FROM {trimmed_table("login_event", "ip", "event_type")} l
+            WHERE l.user_id = events.user_id AND event_type = 'success' AND ip != ''
+            ORDER BY l.ts DESC, seq DESC LIMIT 1
+        ) AS last_login_ip
+    FROM events
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL
+    GROUP BY user_id
+"""
