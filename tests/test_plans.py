@@ -1,10 +1,12 @@
 """Properties of the physical plans that results alone would not reveal."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import MINUTE, SECOND
 from eventlens.jobs import (
     ads,
     items,
@@ -16,6 +18,9 @@ from eventlens.jobs import (
     traffic,
     weblog,
 )
+from eventlens.operators.bursts import bursts
+from eventlens.operators.floods import time_chunks
+from eventlens.operators.joins import outer_interval_join
 from eventlens.operators.scans import by_arrival, by_time, scan, up_to_here
 from eventlens.plans.hints import MAX_BROADCAST_ROWS, broadcast_if_small, on_all_cores
 from eventlens.plans.lineage import scratch_folder
@@ -85,6 +90,32 @@ def test_one_key_is_scanned_by_many_tasks_even_if_all_its_rows_are_copies(spark,
     assert max(count for _, count in tasks) < 50_000 / 4
 
 
+def test_every_flood_of_a_minute_is_cut(spark):
+    rows = spark.range(150_000).selectExpr("id seq", "timestamp(id % 3 * 7) ts", "1 key")
+    chunks = time_chunks(rows, ["key"], ["seq"], MINUTE, "chunk").groupBy("chunk").count()
+    assert chunks.agg(F.max("count")).first()[0] < 5000
+
+
+def test_a_year_of_one_key_is_folded_in_seconds(spark):
+    rows = spark.range(52_000).selectExpr("id seq", "timestamp(id * 600) ts", "1 key")
+    start = time.monotonic()
+    assert bursts(rows, ["key"], F.lit(True), 2 * SECOND).count() == 52_000
+    assert time.monotonic() - start < 30
+
+
+def test_the_pairs_of_one_crowded_key_are_formed_by_many_tasks(spark):
+    left = spark.range(2000).selectExpr("1 key", "id a", "timestamp(id % 5) ts")
+    right = left.toDF("key", "b", "other_ts")
+    joined = outer_interval_join(left, right, "key", ("ts", "other_ts"), 5 * SECOND)
+    tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000**2
+    assert max(tasks) < 2000**2 / 2.5
+
+
+def test_running_counts_do_not_go_back_to_the_events(read, plan_of):
+    assert "user_id" not in plan_of(traffic.running_unique_visitors(read(feeds.BEHAVIOR)))
+
+
 def test_a_live_join_forgets_rows_that_can_no_longer_match(spark, tmp_path):
     def stream(feed, *fields):
         inbox = Inbox(tmp_path, feed)

@@ -146,3 +146,19 @@ def test_extracting_chosen_paths(spark):
     raw = frame(spark, feeds.DEVICE_MESSAGES, '{"tags": ["a", 2], "screen": {"dpi": 1.5}}')
     fields = {"tag": "$.tags[0]:string", "dpi": "$.screen.dpi:double", "whole": "$.screen.dpi:int"}
     assert rows_of(messages.device_json_extract(raw, fields=fields)) == [(0, True, "a", 1.5, None)]
+
+
+def test_a_total_that_overflows_still_ranks_by_its_exact_value(spark):
+    largest = 2**63 - 1
+    times = [("a", largest)] * 2 + [("b", largest)] * 3 + [("c", 5)]
+    data = [{"package": package, "activetime": time} for package, time in times]
+    usage = frame(spark, feeds.USAGE_MESSAGES, json.dumps({"userId": 1, "day": "d", "data": data}))
+    ranking = rows_of(messages.userlog_top_packages(usage), "rank", "package", "active_time")
+    assert ranking == [(1, "b", largest), (2, "a", largest), (3, "c", 5)]
+    assert rows_of(messages.userlog_usage(usage), "active_time") == [(largest,)]
+
+
+def test_an_enormous_basket_counts_without_forming_its_pairs(spark):
+    kiosk = ((1, item, 1, "buy", 0) for item in range(100_000))
+    behavior = frame(spark, feeds.BEHAVIOR, *kiosk, (2, 5, 1, "buy", 0), (2, 6, 1, "buy", 9))
+    assert rows_of(shoppers.items_bought_together(behavior)) == [(5, 6, 2, 1, 1), (6, 5, 2, 1, 1)]

@@ -1,16 +1,30 @@
 """What all streaming jobs share: lateness, the end of input, bad rows and the kinds of source."""
 
 import json
+import os
 import threading
 import time
+from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventlens.functions.times import MINUTE, SECOND
-from eventlens.jobs import ads, ingest, items, logins, messages, orders, payments, traffic, weblog
-from eventlens.sinks.tables import KeyedTable, Table
+from eventlens.jobs import (
+    ads,
+    ingest,
+    items,
+    logins,
+    messages,
+    orders,
+    payments,
+    shoppers,
+    traffic,
+    weblog,
+)
+from eventlens.sinks.tables import KeyedTable, SnapshotTable, Table
 from eventlens.sinks.topics import FolderTopic, KafkaTopic
 from eventlens.sources import feeds
 from eventlens.sources.streams import (
@@ -131,15 +145,16 @@ def test_a_source_may_be_partitioned_by_its_own_columns_and_by_others(spark, tmp
 
 
 def test_text_files_are_numbered_in_their_order_of_arrival(spark, tmp_path, output):
-    def deliver(name, *events):
+    def deliver(name, until, *events):
         lines = (f"7,10.0.0.1,{kind},{NOW + ts}\r\n" for kind, ts in events)
         (folder / name).write_text("".join(lines) + "not a login\n")
-        return logins.stream_login_fail_consecutive(spark, TextSource(str(folder)), output)
+        source, options = TextSource(str(folder)), StreamOptions(until=until)
+        return logins.stream_login_fail_consecutive(spark, source, output, options=options)
 
     folder = tmp_path / "logins"
     folder.mkdir()
-    deliver("b.csv", ("fail", 0), ("success", 2), ("fail", 1), ("fail", 100))
-    alerts = deliver("a.csv", ("fail", 50), ("success", 51))
+    deliver("b.csv", Until.CAUGHT_UP, ("fail", 0), ("success", 2), ("fail", 1), ("fail", 100))
+    alerts = deliver("a.csv", Until.END, ("fail", 50), ("success", 51))
     assert rows_of(alerts.read(), "first_fail_ts", "last_fail_ts") == [(100, 50)]
     rejects = spark.read.parquet(f"{output}/rejects/login")
     assert rows_of(rejects, "line", "reason") == [("not a login", "too_few_fields")] * 2
@@ -301,3 +316,109 @@ def test_the_monitor_labels_the_results_of_both_rules(spark, tmp_path, output):
         ("unmatchedPays", 3),
         ("unmatchedReceipts", None),
     ]
+
+
+def test_the_monitor_prints_every_result_once_under_its_label(spark, tmp_path, output, capsys):
+    events, receipts = Inbox(tmp_path, feeds.ORDERS), Inbox(tmp_path, feeds.RECEIPTS)
+    events.deliver(*((order, "create", "", 0) for order in range(350)))
+    events.deliver(*((order, "pay", f"t{order}", 9) for order in range(200)))
+    receipts.deliver(*((f"t{order}", "card", 9) for order in range(80, 210)))
+    options = StreamOptions(console=True)
+    payments.stream_order_monitor(spark, events.source, receipts.source, output, options=options)
+    lines = capsys.readouterr().out.splitlines()
+    assert len(set(lines)) == len(lines)
+    assert Counter(line.partition("> ")[0] for line in lines) == Counter(
+        payed=200, timeout=150, matched=120, unmatchedPays=80, unmatchedReceipts=10
+    )
+
+
+def test_a_run_without_any_input_does_not_end_the_job(spark, behavior, output):
+    assert rows_of(traffic.stream_page_views(spark, behavior.source, output).read()) == []
+    behavior.deliver(view(0))
+    behavior.deliver(view(1))
+    one_by_one = StreamOptions(until=Until.CAUGHT_UP, files_per_batch=1)
+    traffic.stream_page_views(spark, behavior.source, output, options=one_by_one)
+    assert rows_of(traffic.stream_page_views(spark, behavior.source, output).read()) == [(3600, 2)]
+
+
+def test_a_stopped_backlog_resumes_from_its_last_batch(spark, behavior, output):
+    behavior.deliver(view(0))
+    (first_file,) = behavior.folder.iterdir()
+    os.utime(first_file, (NOW, NOW))
+    behavior.deliver(view(None))
+    with pytest.raises(StreamingQueryException, match="missing_ts"):
+        options = StreamOptions(strict=True, files_per_batch=1)
+        traffic.stream_page_views(spark, behavior.source, output, options=options)
+    # The file is emptied on purpose: a job that started over would miss its view.
+    pq.write_table(pq.read_table(first_file).slice(0, 0), first_file)
+    behavior.deliver(view(1))
+    assert rows_of(traffic.stream_page_views(spark, behavior.source, output).read()) == [(3600, 2)]
+
+
+def test_a_live_job_sets_aside_logins_from_before_an_earlier_batch(spark, tmp_path, output, caplog):
+    inbox = Inbox(tmp_path, feeds.LOGINS)
+    failures = frame(spark, feeds.LOGINS, *((7, "ip", "fail", ts) for ts in (0, 1, 2))).toArrow()
+    for rows in ([1], [0, 2]):
+        inbox.deliver_table(failures.take(rows))
+        alerts = logins.stream_login_fail_consecutive(spark, inbox.source, output, options=LIVE)
+    assert rows_of(alerts.read(), "last_seq") == [(2,)]
+    assert rows_of(Table(spark, f"{output}/out_of_order").read(), "seq") == [(0,)]
+    assert "from before seq 1" in caplog.text
+
+
+def test_rows_that_a_rule_ignores_still_move_the_live_clock(spark, tmp_path, behavior, output):
+    events = Inbox(tmp_path, feeds.ORDERS)
+    events.deliver((1, "create", "", 0), (2, "modify", "", 6000))
+    table = orders.stream_order_timeout(spark, events.source, f"{output}/orders", options=LIVE)
+    assert rows_of(table.read(), "order_id", "result_msg") == [(1, "timeout")]
+    behavior.deliver((1, 1, 1, "cart", 0), view(20_000))
+    table = shoppers.stream_cart_abandonment(spark, behavior.source, output, options=LIVE)
+    assert rows_of(table.read(), "status") == [("abandoned",)]
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT shop, sum(price) AS total FROM sales GROUP BY shop HAVING total < 10",
+        "SELECT count(*) AS sold FROM sales",
+        "SELECT shop, count(DISTINCT price) AS prices FROM sales GROUP BY shop",
+        "SELECT shop, price FROM sales ORDER BY price DESC LIMIT 2",
+    ],
+)
+def test_continuous_sql_of_any_shape_equals_the_batch_statement(spark, tmp_path, output, sql):
+    inbox = Inbox(tmp_path, feeds.USAGE_MESSAGES)
+    query = {"sql": sql, "schema": "shop string, price bigint", "table": "sales"}
+    keys = ["shop"] if "GROUP BY" in sql else []
+    for sales in ([("a", 1), ("b", 2)], [("a", 100)]):
+        inbox.deliver(*(json.dumps({"shop": shop, "price": price}) for shop, price in sales))
+        changes = messages.stream_json_sql(spark, inbox.source, output, keys=keys, **query)
+        expected = rows_of(messages.json_sql(spark.read.parquet(str(inbox.folder)), **query))
+        assert rows_of(SnapshotTable(spark, f"{output}/current").read()) == expected
+    balance = Counter()
+    for is_insert, *row in rows_of(changes.read()):
+        balance[tuple(row)] += 1 if is_insert else -1
+    assert balance == Counter(expected)
+
+
+def test_a_repeated_key_is_valid_and_a_replayed_reject_counts_once(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, feeds.USAGE_MESSAGES)
+    inbox.deliver('{"x": 1, "x": 1, "userId": 7, "day": "a", "day": "b", "data": null}', "{")
+    inbox.deliver_table(spark.read.parquet(str(inbox.folder)).toArrow())
+    changes = messages.stream_json_sql(spark, inbox.source, output)
+    assert rows_of(changes.read(), "userId", "day") == [(7, "b")]
+    assert rows_of(spark.read.parquet(f"{output}/rejects/userlog"), "seq") == [(1,)]
+    assert not Table(spark, f"{output}/messages").versions()
+
+
+def test_a_consumer_gets_a_later_batch_whose_files_look_older(spark, tmp_path, output):
+    def publish(text, batch_id):
+        message = spark.createDataFrame([(None, text)], "key string, value string")
+        topic.publish(message, "shop", batch_id)
+
+    topic = FolderTopic(str(tmp_path), "clicks")
+    publish("old", 0)
+    ingest.land_messages(spark, topic, output)
+    publish("new", 1)
+    for path in tmp_path.glob("clicks/*/version=1/*.parquet"):
+        os.utime(path, (NOW, NOW))
+    assert rows_of(ingest.land_messages(spark, topic, output).read(), "line") == [("new",)]

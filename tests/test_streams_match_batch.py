@@ -43,6 +43,7 @@ JOBS = {
     for name in package.__all__
     if f"stream_{name}" in package.__all__
 } | {
+    "user_profiles": (shoppers, [feeds.BEHAVIOR, feeds.AD_CLICKS, feeds.LOGINS]),
     "userlog_usage": (messages, [feeds.USAGE_MESSAGES]),
     "latest_device_message": (messages, [feeds.DEVICE_MESSAGES]),
 }
@@ -113,7 +114,6 @@ def test_a_live_job_that_is_stopped_replayed_and_resumed(live_runs, name):
     live_runs[(name,)].result()
 
 
-# The one rule that is defined by the order of arrival needs its rows in that order.
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "login_fail_consecutive"])
+@pytest.mark.parametrize("name", JOBS)
 def test_a_job_that_gets_half_of_its_rows_a_run_late(unordered_runs, name):
     unordered_runs[(name,)].result()
