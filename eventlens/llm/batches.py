@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.plans.settings import where_unset
+from eventlens.plans.settings import set_defaults
 
 # Work on text takes many times its size in Python, outside the memory that Spark manages.
 BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -16,15 +16,9 @@ BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 Batches = Iterator[pa.RecordBatch]
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Make the session's Arrow batches small, unless it has chosen a size of its own."""
-    for name, value in where_unset(spark, BATCH_SIZE).items():
-        spark.conf.set(name, value)
-
-
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The rows that ``work`` makes of the batches of each task."""
-    bound_batches(rows.sparkSession)
+    set_defaults(rows.sparkSession, BATCH_SIZE)
     return rows.mapInArrow(work, schema)
 
 
@@ -36,7 +30,7 @@ def with_results(
     def results(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (batch.to_struct_array() for batch in work(values))
 
-    bound_batches(rows.sparkSession)
+    set_defaults(rows.sparkSession, BATCH_SIZE)
     fields = StructType.fromDDL(schema)
     # Behind a generator, a later filter on the results cannot make Spark compute them twice.
     added = F.inline(F.array(F.arrow_udf(results, fields)(value)))

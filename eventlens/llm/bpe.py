@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.batches import Batches, map_batches, objects
 from eventlens.llm.columns import let, literal, whole_text
+from eventlens.plans.settings import set_defaults
 
 # The split of the 50k byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +37,8 @@ MAX_TOKENS = 2**20
 SPARK_HASH_SEED = 42
 # A task forgets its words, and numbers them anew, when they take more bytes than this.
 LEXICON_BYTES = 8 * 2**20
+# Spark logs and keeps the text of every plan, which would spell out megabytes of literals.
+SHORT_PLAN_TEXT = {"spark.sql.maxPlanStringLength": "200000"}
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     Each match of the pattern is encoded on its own, and there are no special tokens. Among equal
     merges the leftmost comes first. A null or empty text has no tokens.
     """
+    set_defaults(docs.sparkSession, SHORT_PLAN_TEXT)
     texts = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
     kept = texts.select("kept").schema.toDDL()
     numbered = map_batches(
@@ -148,17 +152,28 @@ def _merge_buckets(tokens: Sequence[bytes]) -> list[dict[str, str]]:
 
     Spark searches a map from end to end, so it is cut into a power of two of small maps by hash.
     """
-    symbols = {token: _symbol(rank) for rank, token in enumerate(tokens)}
-    buckets = [{} for _ in range(1 << (len(tokens).bit_length() - 1))]
-    for token, merged in symbols.items():
-        for cut in range(1, len(token)):
-            if token[:cut] in symbols and token[cut:] in symbols:
-                pair = symbols[token[:cut]] + symbols[token[cut:]]
-                digest = xxhash.xxh64_intdigest(pair.encode(), SPARK_HASH_SEED)
-                buckets[digest % len(buckets)][pair] = merged + pair
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    buckets = [{} for _ in range(1 << (len(tokens).bit_length() - 2))]
+    for token, rank in ranks.items():
+        if len(token) > 1:
+            pair = "".join(_symbol(ranks[half]) for half in _halves(token, ranks))
+            digest = xxhash.xxh64_intdigest(pair.encode(), SPARK_HASH_SEED)
+            buckets[digest % len(buckets)][pair] = _symbol(rank) + pair
     return buckets
 
 
+def _halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The two tokens that merge into ``token``, which a rank file does not say."""
+    pieces = [token[at : at + 1] for at in range(len(token))]
+    while len(pieces) > 2:
+        merges = [ranks.get(left + right, MAX_TOKENS) for left, right in pairwise(pieces)]
+        at = merges.index(min(merges))
+        if merges[at] > ranks[token]:
+            raise ValueError(f"the token {token!r} is not the merge of two earlier ones")
+        pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+    return pieces
+
+
 class _Lexicon(dict):
     """Numbers words in the order in which they are first looked up."""
 

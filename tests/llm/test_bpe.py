@@ -53,3 +53,9 @@ def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         bpe.Vocabulary([b"a", b"b", b"ab"])
+
+
+def test_a_token_that_no_merge_makes_is_refused(spark):
+    vocabulary = bpe.Vocabulary([*(bytes([value]) for value in range(256)), b"abc", b"ab"])
+    with pytest.raises(ValueError, match="two earlier ones"):
+        bpe.encode(documents(spark, []), vocabulary)
