@@ -37,6 +37,8 @@ MAX_TOKENS = 2**20
 SPARK_HASH_SEED = 42
 # A task forgets its words, and numbers them anew, when they take more bytes than this.
 LEXICON_BYTES = 8 * 2**20
+TASK_BYTES = 64 * 2**20
+MAX_TASKS = 2**31 - 1
 # Spark logs and keeps the text of every plan, which would spell out megabytes of literals.
 SHORT_PLAN_TEXT = {"spark.sql.maxPlanStringLength": "200000"}
 
@@ -74,7 +76,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     merges the leftmost comes first. A null or empty text has no tokens.
     """
     set_defaults(docs.sparkSession, SHORT_PLAN_TEXT)
-    texts = docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
+    texts = _in_long_tasks(docs).select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
     kept = texts.select("kept").schema.toDDL()
     numbered = map_batches(
         texts,
@@ -135,6 +137,13 @@ def encoded_word(word: Column, vocabulary: Vocabulary) -> Column:
     return F.aggregate(steps, state(spelled, F.lit(False)), step, ranks)
 
 
+def _in_long_tasks(docs: DataFrame) -> DataFrame:
+    """Every task merges the common words anew, so small splits are joined while no core idles."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return docs.coalesce(min(max(size // (TASK_BYTES * cores), 1) * cores, MAX_TASKS))
+
+
 def _symbol(rank: int) -> str:
     return chr(FIRST_SYMBOL + rank)
 
