@@ -55,8 +55,8 @@ def ad_clicks_by_province(
     slide: timedelta = SLIDE,
 ) -> DataFrame:
     """The clicks that count, per sliding window and province."""
-    panes = count_per_window(ad_click_filter(clicks, cap=cap, period=period), slide, "province")
-    return sliding_sums(panes, Sliding(size, slide), ["province"])
+    kept, windows = ad_click_filter(clicks, cap=cap, period=period), Sliding(size, slide)
+    return sliding_sums(count_per_window(kept, windows.pane, "province"), windows, ["province"])
 
 
 def stream_ad_click_filter(
@@ -113,7 +113,7 @@ def stream_ad_clicks_by_province(
 
     def step(batch: MicroBatch, numbered: DataFrame) -> None:
         numbered = batch.reused(numbered)
-        panes = count_per_window(rule.kept(numbered), slide, "province")
+        panes = count_per_window(rule.kept(numbered), windows.pane, "province")
         batch.write(counts, closed_windows(batch, panes, carry, windows, sum_panes))
         batch.write(blacklist, rule.warnings(numbered))
 

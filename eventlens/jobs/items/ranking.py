@@ -32,7 +32,8 @@ def hot_items(
 
     Columns: ``window_end``, ``rank``, ``item_id``, ``cnt``.
     """
-    return _rank(_panes(views(behavior, "item_id"), slide), Sliding(size, slide), top)
+    windows = Sliding(size, slide)
+    return _rank(_panes(views(behavior, "item_id"), windows.pane), windows, top)
 
 
 def stream_hot_items(
@@ -49,7 +50,7 @@ def stream_hot_items(
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
     table = Table(spark, f"{output}/hot_items")
     step = writing_closed_windows(job, table, windows, partial(_rank, windows=windows, top=top))
-    _run_on_panes(job, source, slide, step)
+    _run_on_panes(job, source, windows.pane, step)
     return table
 
 
@@ -82,7 +83,7 @@ def stream_hot_items_report(
         reports = table.read_version(batch.id).sortWithinPartitions("window_end")
         text_files.write(reports.select("report"), batch.id)
 
-    _run_on_panes(job, source, slide, step)
+    _run_on_panes(job, source, windows.pane, step)
     return table
 
 
@@ -111,13 +112,13 @@ def hot_item_streaks(
     )
 
 
-def _panes(item_views: DataFrame, slide: timedelta) -> DataFrame:
-    return count_per_window(item_views, slide, "item_id")
+def _panes(item_views: DataFrame, pane: timedelta) -> DataFrame:
+    return count_per_window(item_views, pane, "item_id")
 
 
-def _run_on_panes(job: StreamJob, source: Source, slide: timedelta, step: Step) -> None:
+def _run_on_panes(job: StreamJob, source: Source, pane: timedelta, step: Step) -> None:
     behavior = job.events(source, BEHAVIOR, required=["item_id", "behavior", "ts"])
-    job.run_settled([views(behavior).select("item_id", "ts")], partial(_panes, slide=slide), step)
+    job.run_settled([views(behavior).select("item_id", "ts")], partial(_panes, pane=pane), step)
 
 
 def _rank(panes: DataFrame, windows: Sliding, top: int) -> DataFrame:

@@ -30,7 +30,8 @@ def login_fail_by_ip(
 
     The address's ``successes`` in the window help to tell an attack from a busy shared gateway.
     """
-    return _alerts(_panes(_with_address(attempts(logins)), slide), Sliding(size, slide), users)
+    windows = Sliding(size, slide)
+    return _alerts(_panes(_with_address(attempts(logins)), windows.pane), windows, users)
 
 
 def stream_login_fail_by_ip(
@@ -48,7 +49,7 @@ def stream_login_fail_by_ip(
     events = _with_address(streamed_attempts(job, source)).drop("seq")
     table = Table(spark, f"{output}/alerts")
     step = writing_closed_windows(job, table, windows, lambda panes: _alerts(panes, windows, users))
-    job.run_settled([events], partial(_panes, slide=slide), step, wait=DISORDER)
+    job.run_settled([events], partial(_panes, pane=windows.pane), step, wait=DISORDER)
     return table
 
 
@@ -56,11 +57,11 @@ def _with_address(events: DataFrame) -> DataFrame:
     return events.where((F.col("ip") != "") & (F.col("failed") | F.col("succeeded")))
 
 
-def _panes(events: DataFrame, slide: timedelta) -> DataFrame:
+def _panes(events: DataFrame, pane: timedelta) -> DataFrame:
     """Attempts per address and ``victim``. Successes have no victim, so they share one row."""
     return per_window(
         events.withColumn("victim", F.when(F.col("failed"), F.col("user_id"))),
-        slide,
+        pane,
         ["ip", "victim"],
         F.count_if("failed").alias("fails"),
         F.count_if("succeeded").alias("successes"),

@@ -33,7 +33,8 @@ def marketing_by_channel(
 
     Unknown behaviors count under their own name, and a null or empty channel is a group too.
     """
-    return _sum_panes(count_per_window(_counted(marketing), slide, *GROUPS), Sliding(size, slide))
+    windows = Sliding(size, slide)
+    return _sum_panes(count_per_window(_counted(marketing), windows.pane, *GROUPS), windows)
 
 
 def marketing_total(
@@ -76,7 +77,7 @@ def _stream(
     table = Table(job.spark, f"{job.output}/marketing_counts")
     job.run_settled(
         [events.select(*GROUPS, "ts")],
-        lambda counted: count_per_window(counted, windows.slide, *GROUPS),
+        lambda counted: count_per_window(counted, windows.pane, *GROUPS),
         writing_closed_windows(job, table, windows, lambda panes: _sum_panes(panes, windows)),
     )
     return table

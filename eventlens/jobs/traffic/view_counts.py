@@ -86,8 +86,9 @@ def window_average(
     A time is taken as whole epoch seconds, and its mean is ``mean_seconds``; that of a number is
     ``mean``. ``mean_truncated`` is the exact mean with its fraction cut off.
     """
-    panes = _value_panes(views(behavior, key, value), key, value, slide)
-    return _means(panes, Sliding(size, slide), key, _is_time(behavior, value))
+    windows = Sliding(size, slide)
+    panes = _value_panes(views(behavior, key, value), key, value, windows.pane)
+    return _means(panes, windows, key, _is_time(behavior, value))
 
 
 def stream_window_average(
@@ -108,7 +109,7 @@ def stream_window_average(
     means = partial(_means, windows=windows, key=key, of_time=_is_time(behavior, value))
     job.run_settled(
         [views(behavior).select(*sorted({key, value, "ts"}))],
-        partial(_value_panes, key=key, value=value, slide=slide),
+        partial(_value_panes, key=key, value=value, pane=windows.pane),
         writing_closed_windows(job, table, windows, means),
     )
     return table
@@ -118,11 +119,11 @@ def _is_time(rows: DataFrame, column: str) -> bool:
     return dict(rows.dtypes)[column] == "timestamp"
 
 
-def _value_panes(viewed: DataFrame, key: str, value: str, slide: timedelta) -> DataFrame:
+def _value_panes(viewed: DataFrame, key: str, value: str, pane: timedelta) -> DataFrame:
     number: Column = epoch_seconds(value) if _is_time(viewed, value) else F.col(value)
     # A bigint would overflow after five billion epoch seconds.
     total = F.sum(number.cast("decimal(28,6)"))
-    return per_window(viewed, slide, [key], F.count("*").alias("cnt"), total.alias("total"))
+    return per_window(viewed, pane, [key], F.count("*").alias("cnt"), total.alias("total"))
 
 
 def _means(panes: DataFrame, windows: Sliding, key: str, of_time: bool) -> DataFrame:

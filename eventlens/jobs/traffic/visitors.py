@@ -49,7 +49,8 @@ def sliding_unique_visitors(
     behavior: DataFrame, *, size: timedelta = HOUR, slide: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """The number of distinct visitors, ``uv``, of each sliding window."""
-    return _count_sliding(_visitors(views(behavior, "user_id"), slide), Sliding(size, slide))
+    windows = Sliding(size, slide)
+    return _count_sliding(_visitors(views(behavior, "user_id"), windows.pane), windows)
 
 
 def stream_sliding_unique_visitors(
@@ -65,7 +66,7 @@ def stream_sliding_unique_visitors(
     job, windows = StreamJob(spark, output, options), Sliding(size, slide)
     table = Table(spark, f"{output}/sliding_unique_visitors")
     step = writing_closed_windows(job, table, windows, partial(_count_sliding, windows=windows))
-    job.run_settled([streamed_visits(job, source)], partial(_visitors, size=slide), step)
+    job.run_settled([streamed_visits(job, source)], partial(_visitors, size=windows.pane), step)
     return table
 
 

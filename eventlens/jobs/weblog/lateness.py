@@ -29,7 +29,7 @@ def hot_urls_late_cutoff(
     grace: timedelta = GRACE,
 ) -> DataFrame:
     """The final URL rankings of a live job, which loses requests that come after the grace time."""
-    windows = Sliding(size, slide)
+    windows = _whole_slides(size, slide)
     spans = _counted_spans(_with_clock(log), windows, disorder + grace)
     return sliding_top_n(spans, windows, "url", top)
 
@@ -55,7 +55,7 @@ def url_count_revisions(
     The clock never goes back, so all punctual requests of a window precede its late ones. A new
     count is therefore the punctual count plus the request's place among the late ones.
     """
-    windows = Sliding(size, slide)
+    windows = _whole_slides(size, slide)
     timed = checkpointed(_with_clock(log))
     first = _first_open_window(slide, disorder + grace)
     last = F.least(_first_open_window(slide, disorder) - 1, _last_window(windows))
@@ -118,3 +118,10 @@ def _counted_spans(timed: DataFrame, windows: Sliding, patience: timedelta) -> D
         .groupBy("url", first.alias("first_window"), last.alias("last_window"))
         .agg(F.count("*").alias("cnt"))
     )
+
+
+def _whole_slides(size: timedelta, slide: timedelta) -> Sliding:
+    windows = Sliding(size, slide)
+    if windows.pane != slide:
+        raise ValueError(f"window size {size} is not a multiple of slide {slide}")
+    return windows

@@ -39,7 +39,8 @@ def hot_urls(
 
     Columns: ``window_end``, ``rank``, ``url``, ``cnt``.
     """
-    return _rank(count_per_window(requests(log, zone), slide, "url"), Sliding(size, slide), top)
+    windows = Sliding(size, slide)
+    return _rank(count_per_window(requests(log, zone), windows.pane, "url"), windows, top)
 
 
 def hot_urls_report(
@@ -96,7 +97,7 @@ def stream_hot_urls(
 
     job.run_settled(
         [parsed.select("url", "ts")],
-        lambda timed: count_per_window(timed, slide, "url"),
+        lambda timed: count_per_window(timed, windows.pane, "url"),
         step,
         wait=DISORDER,
         hold=hold,

@@ -6,6 +6,7 @@ one slide. A pane raises a running total where its first window is and lowers it
 so the work grows with the number of panes and the size of the result, not with the overlap.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import floor_div
-from eventlens.functions.times import bucket_of, bucket_start, interval_text, window_end
+from eventlens.functions.times import bucket_of, bucket_start, interval_text, micros, window_end
 from eventlens.operators.ranking import top_n
 
 # The column of a stream that carries its watermark.
@@ -25,20 +26,26 @@ EVENT_CLOCK = "event_clock"
 class Sliding:
     """Windows of length ``size`` that end on every multiple of ``slide``.
 
-    Window number ``n`` ends at ``n * slide``. A *block* is ``overlap`` consecutive windows.
+    Window number ``n`` ends at ``n * pane``, and only those that end on a slide are reported. A
+    *block* is ``overlap`` consecutive numbers.
     """
 
     size: timedelta
     slide: timedelta
 
     def __post_init__(self) -> None:
-        if not timedelta(0) < self.slide <= self.size or self.size % self.slide:
-            raise ValueError(f"window size {self.size} is not a multiple of slide {self.slide}")
+        if not timedelta(0) < self.slide <= self.size:
+            raise ValueError(f"slide {self.slide} must be positive and at most size {self.size}")
+
+    @property
+    def pane(self) -> timedelta:
+        """The longest span that no window cuts through; the slide, if that divides the size."""
+        return timedelta(microseconds=math.gcd(micros(self.size), micros(self.slide)))
 
     @property
     def overlap(self) -> int:
-        """The number of windows that hold any one moment."""
-        return self.size // self.slide
+        """The number of panes in a window."""
+        return self.size // self.pane
 
 
 def window_keys(events: DataFrame, size: timedelta) -> list[Column]:
@@ -127,7 +134,7 @@ def _above_floor(levels: DataFrame, windows: Sliding, key: str, n: int) -> DataF
 
 def pane_spans(panes: DataFrame, windows: Sliding) -> DataFrame:
     """Replace a pane's ``window_end`` by ``first_window`` and ``last_window`` that hold it."""
-    first = bucket_of("window_end", windows.slide)
+    first = bucket_of("window_end", windows.pane)
     bounds = {"first_window": first, "last_window": first + windows.overlap - 1}
     return panes.withColumns(bounds).drop("window_end")
 
@@ -167,7 +174,11 @@ def plateaus(
 def each_window(spans: DataFrame, windows: Sliding) -> DataFrame:
     """One row, with its ``window_end``, for every window of every span."""
     others = spans.drop("first_window", "last_window").columns
-    numbered = spans.withColumn("number", F.explode(F.sequence("first_window", "last_window")))
+    first, last, step = F.col("first_window"), F.col("last_window"), windows.slide // windows.pane
+    if step > 1:
+        first, last = floor_div(first + step - 1, step), floor_div(last, step)
+        spans = spans.where(first <= last)
+    numbered = spans.withColumn("number", F.explode(F.sequence(first, last)))
     end = bucket_start(F.col("number"), windows.slide)
     return numbered.select(end.alias("window_end"), *others)
 

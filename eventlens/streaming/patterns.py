@@ -19,7 +19,7 @@ def closed_windows(
     A pane is carried until the last window that holds it has closed.
     """
     panes = carry.added_to(batch, new_panes)
-    last_window_end = shifted("window_end", windows.size - windows.slide)
+    last_window_end = shifted("window_end", windows.size - windows.pane)
     carry.hand_on(batch, panes.where(~batch.passed(last_window_end)))
     return finish(panes).where(batch.just_passed("window_end"))
 

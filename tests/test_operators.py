@@ -89,15 +89,15 @@ def test_earliest_n_with_a_limit_below_and_above_what_map_tasks_apply(spark, n):
     assert rows_of(found, "seq", "rank") == sorted(expected)
 
 
-@pytest.mark.parametrize(("size", "slide"), [(35, 5), (10, 10), (60, 2)])
+@pytest.mark.parametrize(("size", "slide"), [(35, 5), (10, 10), (60, 2), (60, 7), (10, 4)])
 def test_sliding_windows_equal_copying_rows_into_every_window(spark, size, slide):
     events = random_events(3, 900, [*range(-99, 99), 500, 777], keys=(1, 1, 1, 2, 2, *range(40)))
     expected = defaultdict(Counter)
     for ts, _, key, _ in events:
-        for step in range(1, size // slide + 1):
-            expected[(ts // slide + step) * slide][key] += 1
+        for end in range((ts // slide + 1) * slide, ts + size + 1, slide):
+            expected[end][key] += 1
     windows = Sliding(size * SECOND, slide * SECOND)
-    panes = count_per_window(event_frame(spark, events), windows.slide, "key")
+    panes = count_per_window(event_frame(spark, events), windows.pane, "key")
 
     counts = [(end, *entry) for end, keys in expected.items() for entry in keys.items()]
     assert rows_of(sliding_sums(panes, windows, ["key"])) == sorted(counts)
@@ -111,9 +111,9 @@ def test_sliding_windows_equal_copying_rows_into_every_window(spark, size, slide
     assert rows_of(sliding_top_n(pane_spans(panes, windows), windows, "key", 2)) == sorted(leaders)
 
 
-def test_a_window_must_be_a_whole_number_of_slides():
-    with pytest.raises(ValueError, match="multiple"):
-        Sliding(MINUTE, 7 * SECOND)
+def test_windows_must_not_leave_gaps():
+    with pytest.raises(ValueError, match="at most"):
+        Sliding(7 * SECOND, MINUTE)
 
 
 @pytest.fixture(params=["calm", "crowded"])

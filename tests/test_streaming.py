@@ -422,3 +422,10 @@ def test_a_consumer_gets_a_later_batch_whose_files_look_older(spark, tmp_path, o
     for path in tmp_path.glob("clicks/*/version=1/*.parquet"):
         os.utime(path, (NOW, NOW))
     assert rows_of(ingest.land_messages(spark, topic, output).read(), "line") == [("new",)]
+
+
+def test_a_live_window_need_not_be_a_multiple_of_its_slide(spark, behavior, output):
+    behavior.deliver(view(1), view(3))
+    windows, options = {"size": 10 * SECOND, "slide": 4 * SECOND}, StreamOptions(live=True)
+    table = items.stream_hot_items(spark, behavior.source, output, options=options, **windows)
+    assert rows_of(table.read(), "window_end", "cnt") == [(4, 2), (8, 2), (12, 1)]
