@@ -94,7 +94,8 @@ def test_sliding_windows_equal_copying_rows_into_every_window(spark, size, slide
     events = random_events(3, 900, [*range(-99, 99), 500, 777], keys=(1, 1, 1, 2, 2, *range(40)))
     expected = defaultdict(Counter)
     for ts, _, key, _ in events:
-        for end in range((ts // slide + 1) * slide, ts + size + 1, slide):
+        into_slide = int(at(ts).timestamp()) % slide
+        for end in range(ts - into_slide + slide, ts + size + 1, slide):
             expected[end][key] += 1
     windows = Sliding(size * SECOND, slide * SECOND)
     panes = count_per_window(event_frame(spark, events), windows.pane, "key")
