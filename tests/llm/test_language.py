@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from eventlens.llm import language, queries
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
