@@ -9,7 +9,8 @@ from eventlens.functions.times import DAY, utc_day
 from eventlens.jobs.ads.cap import CAP
 from eventlens.jobs.ads.fraud import daily_clicks
 from eventlens.jobs.logins.failures import WITHIN, login_fail_pattern
-from eventlens.sinks.tables import SnapshotTable, Table
+from eventlens.sinks.partitioned import PartitionedSnapshot
+from eventlens.sinks.tables import Table
 from eventlens.sources.events import BUY, actions
 
 
@@ -45,8 +46,8 @@ def save_user_risk_daily(
     *,
     day: date | None = None,
 ) -> Table:
-    """Store the watch list. With a ``day``, only that day is computed and replaced."""
-    table = SnapshotTable(logins.sparkSession, f"{output}/watch_list")
+    """Store the watch list. With a ``day``, only that day is computed, written and replaced."""
+    table = PartitionedSnapshot(logins.sparkSession, f"{output}/watch_list", "day")
     if day is None:
         table.write(user_risk_daily(logins, clicks, behavior))
         return table
@@ -58,6 +59,5 @@ def save_user_risk_daily(
 
     # An alert just after midnight may start with a failure just before it.
     rows = user_risk_daily(of_day(logins, WITHIN), of_day(clicks), of_day(behavior))
-    rows, stored = rows.where(F.col("day") == day), table.stored()
-    table.write(rows if stored is None else rows.union(stored.where(F.col("day") != day)))
+    table.replace_partition(day.isoformat(), rows)
     return table

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import trimmed
-from eventlens.functions.times import shifted
+from eventlens.functions.times import HOUR, bucket_of, shifted
 from eventlens.jobs.orders.events import CREATE, LIMIT, PAY
 from eventlens.jobs.payments.bookings import TOLERANCE, receipt_bookings, streamed_receipts
 from eventlens.operators.joins import asof_join
+from eventlens.sinks.partitioned import PartitionedTable
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.events import having
 from eventlens.sources.feeds import ORDERS
@@ -18,6 +19,7 @@ from eventlens.streaming.batches import MicroBatch
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
+FACTS = ("order_id", "create_ts", "pay")
 RECEIPT = ("tx_id", "ts", "seq", "pay_channel")
 
 
@@ -47,31 +49,35 @@ def stream_order_settlement(
 ) -> Table:
     """Keep every order's stage in a keyed table. No event is ever late.
 
-    Each micro-batch is merged into stored order facts and receipts, and the orders that it touches
-    by their id or by their transaction are decided again.
+    The state store holds each order's first creation and payment. Payments and receipts are also
+    stored by the hour, so a micro-batch reads only the hours in which its own can find a partner.
     """
     job = StreamJob(spark, output, options)
     order_events = job.events(orders, ORDERS, required=["order_id", "event_type", "ts"])
     receipt_events = streamed_receipts(job, receipts)
     stages = KeyedTable(spark, f"{output}/settlement", ["order_id"])
-    known_facts = Table(spark, f"{output}/order_facts")
-    known_receipts = Table(spark, f"{output}/receipts")
+    known_payments = PartitionedTable(spark, f"{output}/payments", "hour")
+    known_receipts = PartitionedTable(spark, f"{output}/receipts", "hour")
 
     def step(batch: MicroBatch) -> None:
-        known_facts.write(_earliest(batch.rows.where("order_id IS NOT NULL")), batch.id)
-        known_receipts.write(batch.rows.where("order_id IS NULL").select(*RECEIPT), batch.id)
-        facts, candidates = known_facts.read(), known_receipts.read()
+        changed = batch.rows.where("order_id IS NOT NULL")
+        arrived = batch.rows.where("order_id IS NULL").select(*RECEIPT)
+        # An order is filed under the hours of all its payments, so none keeps only outdated facts.
+        known_payments.write(changed.select(*FACTS, F.explode("pay_hours").alias("hour")), batch.id)
+        known_receipts.write(arrived.withColumn("hour", bucket_of("ts", HOUR)), batch.id)
+        facts, candidates = changed.select(*FACTS), arrived
         if batch.id > 0:
-            new_ids = known_facts.read_version(batch.id).select("order_id")
-            confirmed = known_receipts.read_version(batch.id).select("tx_id").distinct()
-            confirmed_ids = facts.select("order_id", "pay.tx_id").join(confirmed, "tx_id")
-            touched = new_ids.union(confirmed_ids.select("order_id"))
-            facts = _earliest(facts.join(touched, "order_id", "left_semi"))
-            candidates = candidates.join(facts.select("pay.tx_id").distinct(), "tx_id", "left_semi")
-        batch.write(stages, _stages(facts, candidates, limit, tolerance))
-
-    merged = _facts(order_events).unionByName(_receipts(receipt_events), allowMissingColumns=True)
-    job.run_stateless(merged, step)
+            paid = _earliest(known_payments.partitions_of(_hours_around(arrived, "ts", tolerance)))
+            same_transaction = F.col("pay.tx_id") == F.col("tx_id")
+            confirmed = paid.join(arrived.select("tx_id").distinct(), same_transaction, "left_semi")
+            facts = batch.reused(_earliest(facts.union(confirmed)))
+            candidates = known_receipts.partitions_of(_hours_around(facts, "pay.ts", tolerance))
+        batch.write(stages, _stages(facts, candidates.select(*RECEIPT), limit, tolerance))
+
+    pay_hours = F.collect_set(bucket_of("pay.ts", HOUR)).alias("pay_hours")
+    order_facts = _earliest(_facts(order_events), pay_hours)
+    merged = order_facts.unionByName(_receipts(receipt_events), allowMissingColumns=True)
+    job.run_updates(merged, step)
     return stages
 
 
@@ -85,9 +91,14 @@ def _facts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(facts: DataFrame) -> DataFrame:
+def _earliest(facts: DataFrame, *also: Column) -> DataFrame:
     firsts = F.min("create_ts").alias("create_ts"), F.min("pay").alias("pay")
-    return facts.groupBy("order_id").agg(*firsts)
+    return facts.groupBy("order_id").agg(*firsts, *also)
+
+
+def _hours_around(rows: DataFrame, ts: str, tolerance: timedelta) -> DataFrame:
+    first, last = (bucket_of(shifted(ts, by), HOUR) for by in (-tolerance, tolerance))
+    return rows.select(F.explode(F.sequence(first, last)).alias("hour"))
 
 
 def _receipts(receipts: DataFrame) -> DataFrame:

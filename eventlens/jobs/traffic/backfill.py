@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import HOUR
+from eventlens.functions.times import HOUR, shifted, utc_day
 from eventlens.operators.windows import count_per_window
 from eventlens.plans.hints import broadcast_if_small
 from eventlens.plans.lineage import checkpointed_with_count
+from eventlens.sinks.partitioned import PartitionedTable
 from eventlens.sinks.tables import KeyedTable, Table, write_together
 from eventlens.sources.csv_lines import lines_of, parse_lines
 from eventlens.sources.events import views
@@ -17,14 +18,13 @@ def merge_behavior_files(lines: DataFrame, output: str) -> Table:
     """Merge the behavior files that are new to ``output`` into its hourly views and visitors.
 
     Only the hours that the new files touch are written. The visitors of each hour are kept too, so
-    that none counts twice. A run's tables appear together, so one that stops halfway leaves no
-    trace and can be repeated.
+    that none counts twice, and only those of the touched days are read. A run's tables appear
+    together, so one that stops halfway leaves no trace and can be repeated.
     """
     spark = lines.sparkSession
     hourly = KeyedTable(spark, output, ["window_end"], part="hourly_traffic")
-    loaded, visitors, rejects = (
-        Table(spark, output, part=part) for part in ("loaded_files", "visitors", "rejects")
-    )
+    visitors = PartitionedTable(spark, output, "day", part="visitors")
+    loaded, rejects = (Table(spark, output, part=part) for part in ("loaded_files", "rejects"))
     is_first_run, is_bad = not loaded.versions(), F.col("reason").isNotNull()
     lines = lines_of(lines, BEHAVIOR)
     if not is_first_run:
@@ -35,11 +35,12 @@ def merge_behavior_files(lines: DataFrame, output: str) -> Table:
         return hourly
 
     visits = count_per_window(views(parsed.where(~is_bad)), HOUR, "user_id")
-    new_visitors = visits.drop("cnt")
+    new_visitors = visits.drop("cnt").withColumn("day", utc_day(shifted("window_end", -HOUR)))
     amounts = visits.selectExpr("window_end", "cnt AS pv", "0 AS uv")
     if not is_first_run:
-        hours = broadcast_if_small(*checkpointed_with_count(visits.select("window_end").distinct()))
-        known_visitors = visitors.read().join(hours, "window_end", "left_semi")
+        touched, count = checkpointed_with_count(new_visitors.drop("user_id").distinct())
+        hours = broadcast_if_small(touched, count)
+        known_visitors = visitors.partitions_of(touched).join(hours, "window_end", "left_semi")
         new_visitors = new_visitors.join(known_visitors, ["window_end", "user_id"], "left_anti")
         amounts = amounts.union(hourly.read().join(hours, "window_end", "left_semi"))
     amounts = amounts.union(new_visitors.selectExpr("window_end", "0 AS pv", "1 AS uv"))

@@ -42,6 +42,11 @@ class Table:
     def name(self) -> str:
         return self.part or self.path.rpartition("/")[2]
 
+    @property
+    def subfolder(self) -> str:
+        """Where the table's files lie within a version."""
+        return self.part
+
     def folder(self, version: int) -> str:
         """Where a version lies."""
         return f"{self.path}/{VERSION_PREFIX}{version}"
@@ -108,7 +113,7 @@ class Table:
         return self._load(versions)
 
     def _load(self, versions: Sequence[int]) -> DataFrame:
-        folders = [f"{self.folder(version)}/{self.part}" for version in versions]
+        folders = [f"{self.folder(version)}/{self.subfolder}" for version in versions]
         reader = self.spark.read.option("recursiveFileLookup", True)
         return reader.load(folders, self.file_format, self._known_schema)
 
@@ -149,7 +154,7 @@ class KeyedTable(Table):
 
     def _needed(self, versions: Sequence[int]) -> Sequence[int]:
         for position in range(len(versions) - 1, 0, -1):
-            marker = f"{self.folder(versions[position])}/{self.part}/_COMPACTED"
+            marker = f"{self.folder(versions[position])}/{self.subfolder}/_COMPACTED"
             if files.exists(self.spark, marker):
                 return versions[position:]
         return versions
@@ -178,7 +183,7 @@ def write_together(writes: Mapping[Table, DataFrame], version: int | None = None
     with files.staged(first.spark, first.folder(version)) as draft:
 
         def save(table: Table) -> None:
-            table.save_files(writes[table], f"{draft}/{table.part}", version)
+            table.save_files(writes[table], f"{draft}/{table.subfolder}", version)
 
         if len(writes) == 1:
             save(first)

@@ -55,6 +55,14 @@ def rows_of(result: DataFrame | None, *columns: str) -> list[tuple]:
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
 
 
+def make_unreadable(table: Path, partition: str) -> None:
+    """Fill a partition's files with junk that is made up for the test, so that a read fails."""
+    stored = list(table.glob(f"**/{partition}/*.parquet"))
+    assert stored
+    for file in stored:
+        file.write_bytes(b"junk")
+
+
 class Inbox:
     """A folder to which a test delivers a feed's rows, one file at a time."""
 

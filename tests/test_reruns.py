@@ -10,7 +10,7 @@ from eventlens.jobs import ingest, logins, traffic, weblog
 from eventlens.sinks.tables import KeyedTable, SnapshotTable, Table
 from eventlens.sources import feeds
 from eventlens.sources.csv_lines import parse_lines
-from tests.builders import MIDNIGHT, frame, rows_of
+from tests.builders import MIDNIGHT, frame, make_unreadable, rows_of
 
 NOW = int(MIDNIGHT.timestamp())
 
@@ -56,6 +56,15 @@ def test_a_late_file_corrects_only_its_hours_and_a_known_file_changes_nothing(sp
     assert rows_of(Table(spark, str(tmp_path), part="rejects").read(), "line") == [("junk",)]
 
 
+def test_a_late_file_does_not_open_the_visitors_of_other_days(spark, tmp_path):
+    early = behavior_lines(spark, early=[view_line(1, -1), view_line(1)])
+    traffic.merge_behavior_files(early, str(tmp_path))
+    make_unreadable(tmp_path, "day=2024-02-29")
+    late = behavior_lines(spark, late=[view_line(1), view_line(2)])
+    hourly = traffic.merge_behavior_files(late, str(tmp_path))
+    assert rows_of(hourly.read()) == [(0, 1, 1), (3600, 3, 2)]
+
+
 def test_log_times_are_read_in_the_given_zone(spark, tmp_path):
     log = frame(spark, feeds.ACCESS_LOG, "ip u - 01/03/24:08:00:07 +0000 GET /", "cut short")
     for _ in range(2):
@@ -96,6 +105,8 @@ def test_running_a_day_again_replaces_that_day_only(spark, tmp_path):
     assert run(-2, -1, 0, 1) == [(yesterday, 1), (today, 2)]
     assert run(-1, 0, day=today) == [(yesterday, 1), (today, 1)]
     assert run(0, day=today) == [(yesterday, 1)]
+    assert len(list(tmp_path.glob(f"watch_list/*/day={yesterday}"))) == 1
+    assert run(0, 1) == [(today, 1)]
 
 
 def test_running_counts_set_incomplete_rows_aside_or_stop_at_them(spark, tmp_path):

@@ -35,7 +35,7 @@ from eventlens.sources.streams import (
     TextSource,
 )
 from eventlens.streaming.options import StreamOptions, Until
-from tests.builders import MIDNIGHT, Inbox, frame, rows_of
+from tests.builders import MIDNIGHT, Inbox, frame, make_unreadable, rows_of
 
 LIVE = StreamOptions(until=Until.CAUGHT_UP, live=True)
 PATIENT = StreamOptions(until=Until.CAUGHT_UP)
@@ -429,3 +429,29 @@ def test_a_live_window_need_not_be_a_multiple_of_its_slide(spark, behavior, outp
     windows, options = {"size": 10 * SECOND, "slide": 4 * SECOND}, StreamOptions(live=True)
     table = items.stream_hot_items(spark, behavior.source, output, options=options, **windows)
     assert rows_of(table.read(), "window_end", "cnt") == [(4, 2), (8, 2), (12, 1)]
+
+
+def test_settlement_follows_late_rows_and_reads_only_the_hours_near_them(spark, tmp_path, output):
+    events, receipts = Inbox(tmp_path, feeds.ORDERS), Inbox(tmp_path, feeds.RECEIPTS)
+
+    def stages():
+        sources = events.source, receipts.source
+        table = payments.stream_order_settlement(spark, *sources, output, options=PATIENT)
+        return rows_of(table.read(), "order_id", "pay_ts", "status")
+
+    events.deliver(
+        *[(1, "create", "", 0), (1, "pay", "a", 1)],
+        *[(2, "create", "", 10_790), (2, "pay", "b", 10_799)],
+        *[(3, "create", "", 20_000), (3, "pay", "c", 30_000)],
+    )
+    receipts.deliver(("a", "card", 2), ("d", "card", 20_003))
+    assert stages() == [(1, 1, "settled"), (2, 10_799, "unconfirmed"), (3, 30_000, "paid_late")]
+
+    make_unreadable(tmp_path, f"hour={NOW // 3600}")
+    events.deliver((3, "pay", "d", 20_001))
+    receipts.deliver(("b", "card", 10_804))
+    all_settled = [(1, 1, "settled"), (2, 10_799, "settled"), (3, 20_001, "settled")]
+    assert stages() == all_settled
+    # The receipt of a payment that is no longer the order's first must not bring that one back.
+    receipts.deliver(("c", "card", 30_000))
+    assert stages() == all_settled
