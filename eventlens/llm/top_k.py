@@ -4,33 +4,47 @@ An inner product is a sum of partial scores, one for each slice of the dimension
 ranks the rows in a list of its own (Cao and Wang, "Efficient top-k query calculation in distributed
 networks", 2004):
 
-1. Every shard reports the rows at the head of its lists. The k-th best of their scores is a safe
-   cutoff: the true k-th score cannot be lower.
-2. The cutoff is sent to all shards. A row that reaches it must reach an equal share of it in some
-   list, so only such entries are collected. They give upper bounds that rule out more rows.
+1. Every shard reports the rows at the head of its lists, and a ceiling on the score of all others.
+   The k-th best reported score is a safe cutoff: the true k-th score cannot be lower.
+2. The cutoff is sent to the shards whose ceiling reaches it. A row that reaches it must reach an
+   equal share of it in some list, so only such entries are collected. They give upper bounds that
+   rule out more rows.
 3. The scores of the remaining rows are resolved exactly.
 
 A task holds one block of queries and one shard of rows with all their slices, so the last two
-phases need no shuffle between them. It passes on at most k rows per query, however many tie.
+phases need no shuffle between them. It passes on at most k rows per query, however many tie. The
+cutoff rises with the table while a shard's ceiling does not, so ever fewer shards are asked twice.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlens.plans.hints import broadcast_if_small
-from eventlens.plans.lineage import stored_with
+from eventlens.plans.lineage import stored, stored_with
 from eventlens.plans.settings import shuffle_partitions
 
 # Below this squared length, no inner product or bound can overflow 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
 EXACT_IN_DOUBLE = 2**53
 QUERIES_PER_PRODUCT = 64
-HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+TILES_PER_TASK = 64
+# The head of a list is one row in this many. A longer head costs more and lowers the ceiling.
+HEAD_ONE_IN = 50
+TILE = ["block", "shard"]
+REPORTS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "shard": pa.int32(),
+        "vec_ids": pa.list_(pa.int64()),
+        "scores": pa.list_(pa.int64()),
+        "ceiling": pa.int64(),
+    }
+)
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -60,22 +74,31 @@ def top_k(
     queries, asked = stored_with(_usable(queries), "search_queries", count=F.count("*"))
     rows, held = stored_with(_usable(rows), "search_rows", count=F.count("*"))
     blocks, shards = asked["count"] // block_size + 1, held["count"] // block_size + 1
+    partitions = max(shuffle_partitions(rows.sparkSession), blocks * shards // TILES_PER_TASK)
+    queries, rows = _dealt(queries, "block", blocks), _dealt(rows, "shard", shards)
 
-    def search(askers: DataFrame, choose: Callable) -> DataFrame:
+    def search(askers: DataFrame, candidates: DataFrame) -> DataFrame:
         def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _search_tile(block, shard, choose, k, slices)
+            return _search_tile(block, shard, k, slices)
 
-        tiles = _tiled(askers, ("block", blocks), ("shard", shards))
-        tiles = tiles.cogroup(_tiled(rows, ("shard", shards), ("block", blocks)))
-        hits = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = hits.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        left, right = (side.repartition(partitions, *TILE) for side in (askers, candidates))
+        tiles = left.groupBy(*TILE).cogroup(right.groupBy(*TILE))
+        return tiles.applyInArrow(search_tile, from_arrow_schema(REPORTS))
 
-    heads = search(queries.withColumn("cutoff", F.lit(None).cast("long")), partial(_heads, k))
-    cutoffs = heads.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
-    informed = queries.join(broadcast_if_small(cutoffs, asked["count"]), "vec_id", "left")
-    return search(informed, partial(_contenders, k))
+    askers = _sent_to_all(queries, "shard", shards).withColumn("cutoff", F.lit(None).cast("long"))
+    heads = stored(search(askers, _sent_to_all(rows, "block", blocks)), "search_heads")
+    cutoffs = _ranked(heads, k).where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff")
+    informed = heads.join(broadcast_if_small(cutoffs, asked["count"]), "query_id", "left")
+    cutoff = F.col("cutoff")
+    matters = cutoff.isNull() | (F.greatest("ceiling", F.array_max("scores")) >= cutoff)
+    informed = stored(informed.where(matters), "search_cutoffs")
+
+    # A query without a cutoff has fewer than k rows in all, and every one has been reported.
+    is_open = cutoff.isNotNull() & F.col("ceiling").isNotNull() & (F.col("ceiling") >= cutoff)
+    askers = informed.where(is_open).selectExpr("query_id AS vec_id", "shard", "cutoff")
+    open_tiles = _dealt(askers, "block", blocks).select(*TILE).distinct()
+    resolved = search(askers.join(queries, "vec_id"), rows.join(open_tiles, "shard"))
+    return _ranked(resolved.unionByName(informed.where(~is_open).drop("cutoff")), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -87,27 +110,37 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
-    """Group vectors by tile: each lies in one of its ``own`` parts and meets every ``other``."""
-    (own_name, own_count), (other_name, other_count) = own, other
-    return (
-        vectors.withColumn(own_name, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        .withColumn(other_name, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        .repartition(shuffle_partitions(vectors.sparkSession), "block", "shard")
-        .groupBy("block", "shard")
-    )
+def _dealt(vectors: DataFrame, part: str, count: int) -> DataFrame:
+    return vectors.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
+
+
+def _sent_to_all(vectors: DataFrame, part: str, count: int) -> DataFrame:
+    return vectors.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
 
+def _ranked(reports: DataFrame, k: int) -> DataFrame:
+    hit = F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = reports.select("query_id", hit).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
-def _heads(k: int, lists: np.ndarray, cutoff: None) -> np.ndarray:
-    """The rows at the head of any list; one more than k, as the query's own may be among them."""
-    skipped = max(lists.shape[1] - k - 1, 0)
-    return np.unique(np.argpartition(lists, skipped, axis=1)[:, skipped:])
 
+def _heads(lists: np.ndarray, k: int) -> tuple[np.ndarray, int | None]:
+    """The rows at the head of any list, and a score that no other row exceeds, if there is one.
 
-def _contenders(k: int, lists: np.ndarray, cutoff: int | None) -> np.ndarray:
-    """The rows that may still be among the best. Without a cutoff there are fewer than k."""
-    if cutoff is None:
-        return np.arange(lists.shape[1])
+    A head has more than k rows, as the query's own may be among them.
+    """
+    count = lists.shape[1]
+    skipped = count - max(k + 1, count // HEAD_ONE_IN)
+    if skipped <= 0:
+        return np.arange(count), None
+    order = np.argpartition(lists, skipped - 1, axis=1)
+    best_skipped = np.take_along_axis(lists, order[:, skipped - 1 : skipped], axis=1)
+    return np.unique(order[:, skipped:]), int(best_skipped.sum())
+
+
+def _contenders(lists: np.ndarray, k: int, cutoff: int) -> np.ndarray:
+    """The rows that may still be among the best."""
     threshold = -(-cutoff // len(lists))
     collected = np.flatnonzero((lists >= threshold).any(axis=0))
     entries = lists[:, collected]
@@ -119,23 +152,26 @@ def _contenders(k: int, lists: np.ndarray, cutoff: int | None) -> np.ndarray:
     return collected[upper_bounds >= cutoff]
 
 
-def _search_tile(
-    block: pa.Table, shard: pa.Table, choose: Callable, k: int, slices: int
-) -> pa.Table:
-    """For each query, the best ``k`` by exact score of the rows that ``choose`` picks."""
-    if not len(block) or not len(shard):
-        return HITS.empty_table()
+def _search_tile(block: pa.Table, shard: pa.Table, k: int, slices: int) -> pa.Table:
+    """Each query's best ``k`` by exact score: of the heads, or with a cutoff of the contenders."""
+    reports = list(_reports(block, shard, k, slices)) if len(block) and len(shard) else []
+    return pa.Table.from_struct_array(pa.array(reports, pa.struct(REPORTS)))
+
+
+def _reports(block: pa.Table, shard: pa.Table, k: int, slices: int) -> Iterator[tuple]:
     vectors = _matrix(pa.chunked_array(block["vector"].chunks + shard["vector"].chunks))
     queries, rows = vectors[: len(block)], vectors[len(block) :]
     ids, cutoffs = block["vec_id"].to_pylist(), block["cutoff"].to_pylist()
-    row_ids, hits = shard["vec_id"].to_numpy(), []
-    for at, lists in enumerate(_score_lists(queries, rows, slices)):
-        chosen = choose(lists, cutoffs[at])
-        chosen = chosen[row_ids[chosen] != ids[at]]
-        found, scores = row_ids[chosen], rows[chosen] @ queries[at]
+    row_ids, number = shard["vec_id"].to_numpy(), shard["shard"][0].as_py()
+    for own, cutoff, lists in zip(ids, cutoffs, _score_lists(queries, rows, slices), strict=True):
+        if cutoff is None:
+            chosen, ceiling = _heads(lists, k)
+        else:
+            chosen, ceiling = _contenders(lists, k, cutoff), None
+        chosen = chosen[row_ids[chosen] != own]
+        found, scores = row_ids[chosen], lists[:, chosen].sum(axis=0)
         best = np.lexsort((found, -scores))[:k]
-        hits.append(np.stack([np.full(len(best), ids[at]), found[best], scores[best]]))
-    return pa.table(list(np.concatenate(hits, axis=1)), schema=HITS)
+        yield own, number, found[best], scores[best], ceiling
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

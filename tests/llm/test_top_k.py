@@ -45,6 +45,24 @@ def test_ties_negative_scores_and_odd_vectors(spark, k, slices, block_size):
     assert sorted(map(tuple, found.collect())) == plain_top_k(vectors, k)
 
 
+def test_a_row_that_heads_no_list_is_found_once_the_cutoff_is_known(spark):
+    lopsided = [[100 + n, -90] for n in range(150)] + [[-90, 100 + n] for n in range(150)]
+    vectors = {0: [1, 1], 1: [99, 99]} | {5 * at + 2: vector for at, vector in enumerate(lopsided)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    found = top_k(table.where("vec_id % 5 = 0"), table, k=3, block_size=50)
+    expected = plain_top_k(vectors, 3)
+    assert expected[0] == (0, 1, 1, 198)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_shards_that_are_asked_once_and_twice_add_up(spark):
+    rng = random.Random(12)
+    vectors = {at: [round(rng.gauss(0, 30)) for _ in range(4)] for at in range(1500)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
+    found = top_k(table.where("vec_id % 5 = 0"), table, k=5, block_size=150)
+    assert sorted(map(tuple, found.collect())) == plain_top_k(vectors, 5)
+
+
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
     components = [0.5, -0.001, math.nan, math.inf, -math.inf, 1e30, None]
     table = spark.createDataFrame([(components,)], "embedding array<float>")
