@@ -38,6 +38,9 @@ def with_token_counts(docs: DataFrame, model: bytes) -> DataFrame:
     with equal scores, the one whose last piece is longer wins. A character outside the vocabulary
     costs a token per byte if the model has byte pieces; otherwise each run of them costs one.
     Control symbols such as ``<s>`` are ordinary text. A null or empty text has no tokens.
+
+    Scores add up in 64 bits, as in the ``tokenizers`` library. SentencePiece has only 32, so it
+    finds worse segmentations after a piece with an extreme score such as -1e9.
     """
     return with_results(docs, whole_text(), partial(_count_batches, model), "n_tokens bigint")
 

@@ -1,5 +1,6 @@
 """Token counts against the unigram tokenizers of two libraries."""
 
+import math
 import random
 from collections import Counter
 from itertools import product
@@ -30,6 +31,22 @@ def test_counts_equal_those_of_a_unigram_tokenizer_with_byte_fallback(spark):
     assert bag(counted, "doc_id", "n_tokens") == Counter((at, count(text)) for at, text in rows)
 
 
+def test_counts_equal_sentencepieces_on_a_full_vocabulary_with_log_probabilities(spark):
+    # The pieces are real; their scores are made up for the test, by Zipf's law.
+    proto = ModelProto.FromString(load_model())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    for rank, piece in enumerate(proto.pieces, 1):
+        piece.score = -math.log(11 * rank)
+    model = proto.SerializeToString()
+    encode = SentencePieceProcessor(model_proto=model).encode
+
+    rng = random.Random(11)
+    texts = [*ODD_TEXTS, *(f"{odd} 1  2 {prose(rng, 2000)}" for odd in ODD_TEXTS)]
+    counted = with_token_counts(documents(spark, enumerate(texts)), model)
+    expected = Counter((at, len(encode(text or ""))) for at, text in enumerate(texts))
+    assert bag(counted, "doc_id", "n_tokens") == expected
+
+
 def test_ties_and_unknown_runs_follow_sentencepiece(spark):
     # A vocabulary that is made up for the test, with scores that make most segmentations tie.
     rng = random.Random(10)
