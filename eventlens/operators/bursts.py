@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import bucket_of, bucket_start, micros, shifted
-from eventlens.operators.floods import has_floods
+from eventlens.functions.times import bucket_of, micros, shifted
 from eventlens.operators.folds import FOLD_CHUNK, with_state
-from eventlens.operators.scans import after, by_time, scan
+from eventlens.operators.scans import after, before, by_time, scan
 
 
 def bursts(events: DataFrame, keys: Sequence[str], hit: Column, within: timedelta) -> DataFrame:
@@ -42,34 +41,24 @@ def bursts(events: DataFrame, keys: Sequence[str], hit: Column, within: timedelt
 
 def _instants(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
     """Per key and time: whether another event ``resets`` there, and the ``hits`` after the last."""
-    width, is_hit = max(FOLD_CHUNK, within), F.col("is_hit")
-    events = events.withColumns(
-        {"chunk": bucket_of("ts", width), "other_ts": F.when(~is_hit, F.col("ts"))}
+    is_hit, ts = F.col("is_hit"), F.col("ts")
+    scanned = scan(
+        events,
+        keys,
+        by_time("seq"),
+        last_hit=before(F.max, F.when(is_hit, ts)),
+        next_other=after(F.min, F.when(~is_hit, ts)),
     )
-    if has_floods(events, keys):
-        events = scan(events, keys, by_time("seq"), next_other=after(F.min, F.col("other_ts")))
-    else:
-        events = _thinned_out(events, keys, width, within)
-    survives = is_hit & ~F.col("next_other").eqNullSafe(F.col("ts"))
-    return events.groupBy(*keys, "chunk", "ts").agg(
-        F.bool_or(~is_hit).alias("resets"), F.count_if(survives).alias("hits")
+    # Most events follow no hit closely enough to discard a burst, and need not be folded.
+    matters = is_hit | (ts <= shifted("last_hit", within))
+    survives = is_hit & ~F.col("next_other").eqNullSafe(ts)
+    return (
+        scanned.where(matters)
+        .groupBy(*keys, bucket_of(ts, max(FOLD_CHUNK, within)).alias("chunk"), "ts")
+        .agg(F.bool_or(~is_hit).alias("resets"), F.count_if(survives).alias("hits"))
     )
 
 
-def _thinned_out(
-    events: DataFrame, keys: Sequence[str], width: timedelta, within: timedelta
-) -> DataFrame:
-    """Add ``next_other`` within each chunk, and drop the many events that no burst can reach."""
-    backwards = Window.partitionBy(*keys, "chunk").orderBy(F.desc("ts"), F.desc("seq"))
-    next_other = F.min("other_ts").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    # Before a chunk's first event there may be a hit, at the latest when the chunk starts.
-    previous_ts = F.coalesce(F.lead("ts").over(backwards), bucket_start(F.col("chunk"), width))
-    follows_hit = F.lead("is_hit", default=True).over(backwards)
-    in_reach = follows_hit & (F.col("ts") <= shifted(previous_ts, within))
-    marked = events.withColumns({"next_other": next_other, "in_reach": in_reach})
-    return marked.where("is_hit OR in_reach")
-
-
 def _is_open(until: Column, instant: Column) -> Column:
     return F.unix_micros(instant["ts"]) <= until
 

@@ -19,11 +19,6 @@ FLOOD_ROWS = 20_000
 PROBE_ONE_IN = 500
 
 
-def has_floods(events: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has a flood. This runs a Spark job over the keys and times."""
-    return not _floods(events, keys, "seq").isEmpty()
-
-
 def time_chunks(
     rows: DataFrame, keys: Sequence[str], ties: Sequence[str], width: timedelta, name: str
 ) -> DataFrame:

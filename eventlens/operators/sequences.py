@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MINUTE, bucket_of, shifted
-from eventlens.operators.floods import has_floods, time_chunks
-from eventlens.operators.joins import in_time_buckets
-from eventlens.operators.scans import after, by_time, scan, up_to_here
-from eventlens.plans.lineage import checkpointed
+from eventlens.functions.times import MINUTE, shifted
+from eventlens.operators.floods import time_chunks
+from eventlens.operators.scans import after, by_time, scan
 
 FUNNEL_CHUNK = 5 * MINUTE
 
@@ -22,43 +20,31 @@ def streaks(
     """Each event that completes ``length`` adjacent hits in less than ``within``.
 
     ``first_ts`` is the time of the first of them. Streaks overlap.
+
+    A key's events are cut into chunks of time, which are searched on their own. A streak that spans
+    chunks lies within the few events at their edges, so only those are then put in one order.
     """
     if length < 1:
         raise ValueError("a streak needs at least one event")
-    if has_floods(events, keys):
-        completed = _streaks_by_numbering(events, keys, hit, length)
-    else:
-        completed = _streaks_in_buckets(events, keys, hit, length, within)
-    return completed.where(F.col("ts") < shifted("first_ts", within))
 
+    def ending_here(in_order: WindowSpec) -> Column:
+        hits = F.count_if(hit).over(in_order.rowsBetween(1 - length, Window.currentRow))
+        return F.when(hits == length, F.lag("ts", length - 1).over(in_order))
 
-def _streaks_in_buckets(
-    events: DataFrame, keys: Sequence[str], hit: Column, length: int, within: timedelta
-) -> DataFrame:
-    """One shuffle: sort buckets of time, each with a copy of the tail of the bucket before it."""
-    width = max(MINUTE, 4 * within)
-    in_order = Window.partitionBy(*keys, "bucket").orderBy("ts", "seq")
-    hits = F.count_if(hit).over(in_order.rowsBetween(1 - length, Window.currentRow))
+    in_chunk = Window.partitionBy(*keys, "chunk").orderBy("ts", "seq")
+    opens, closes = (look("ts", length - 1).over(in_chunk).isNull() for look in (F.lag, F.lead))
+    inside = F.when(~opens & ~closes, F.col("chunk"))
+    along_edges = Window.partitionBy(*keys, "inside").orderBy("ts", "seq")
+    first_ts = F.when(F.col("opens"), ending_here(along_edges)).otherwise(F.col("first_ts"))
     return (
-        in_time_buckets(events, "ts", width, timedelta(0), within)
-        .withColumns({"hits": hits, "first_ts": F.lag("ts", length - 1).over(in_order)})
-        .where((F.col("bucket") == bucket_of("ts", width)) & (F.col("hits") == length))
-        .drop("bucket", "hits")
+        time_chunks(events, keys, ["seq"], MINUTE, "chunk")
+        .withColumns({"first_ts": ending_here(in_chunk), "opens": opens, "inside": inside})
+        .where("inside IS NULL OR first_ts IS NOT NULL")
+        .select(*events.columns, first_ts.alias("first_ts"))
+        .where(F.col("ts") < shifted("first_ts", within))
     )
 
 
-def _streaks_by_numbering(
-    events: DataFrame, keys: Sequence[str], hit: Column, length: int
-) -> DataFrame:
-    """Slower, but no bucket can overflow: pair hits by number if no miss lies between them."""
-    is_hit = F.coalesce(hit, F.lit(False))
-    number, misses = (up_to_here(F.sum, flag.cast("long")) for flag in (is_hit, ~is_hit))
-    hits = checkpointed(scan(events, keys, by_time("seq"), number=number, misses=misses).where(hit))
-    last_number = (F.col("number") + length - 1).alias("number")
-    firsts = hits.select(*keys, "misses", last_number, F.col("ts").alias("first_ts"))
-    return hits.join(firsts, [*keys, "misses", "number"]).select(*events.columns, "first_ts")
-
-
 @dataclass(frozen=True, eq=False)
 class FollowedBy:
     """A ``start`` event whose first later ``end`` event comes less than ``within`` after it.
