@@ -455,3 +455,35 @@ def test_settlement_follows_late_rows_and_reads_only_the_hours_near_them(spark,
     # The receipt of a payment that is no longer the order's first must not bring that one back.
     receipts.deliver(("c", "card", 30_000))
     assert stages() == all_settled
+
+
+def usage_message(user):
+    usage = [{"package": "example.app", "activetime": 60}]
+    return json.dumps({"userId": user, "day": "2024-03-01", "data": usage})
+
+
+def device_message(number):
+    return json.dumps({"device": {"tid": f"t{number}"}})
+
+
+def view_line(user):
+    return f"{user},1,1,pv,{NOW + 3600 * user}"
+
+
+@pytest.mark.parametrize(
+    ("job", "message", "column", "expected"),
+    [
+        (traffic.stream_page_views, view_line, "window_end", [10_800, 14_400]),
+        (messages.stream_json_sql, usage_message, "userId", [2, 3]),
+        (messages.stream_latest_device_message, device_message, "tid", ["t2", "t3"]),
+    ],
+)
+def test_a_job_on_a_live_topic_skips_its_past_and_misses_nothing_after(
+    spark, tmp_path, output, job, message, column, expected
+):
+    topic = FolderTopic(str(tmp_path), "traffic")
+    for number, options in enumerate([PATIENT, PATIENT, StreamOptions()], 1):
+        sent = spark.createDataFrame([(None, message(number))], "key string, value string")
+        topic.publish(sent, "shop", number)
+        table = job(spark, topic, output, options=options)
+    assert rows_of(table.read(), column) == [(value,) for value in expected]
