@@ -9,10 +9,10 @@ is shuffled and a lost executor costs only its running tasks.
 import base64
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,6 +37,8 @@ MAX_TOKENS = 2**20
 SPARK_HASH_SEED = 42
 # A task forgets its words, and numbers them anew, when they take more bytes than this.
 LEXICON_BYTES = 8 * 2**20
+# Merging takes time with the square of a word's length, so longer words are cut where that is safe.
+LONG_WORD = 64
 TASK_BYTES = 64 * 2**20
 MAX_TASKS = 2**31 - 1
 # Spark logs and keeps the text of every plan, which would spell out megabytes of literals.
@@ -78,9 +80,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     set_defaults(docs.sparkSession, SHORT_PLAN_TEXT)
     texts = _in_long_tasks(docs).select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
     kept = texts.select("kept").schema.toDDL()
+    neighbours = {pair for token in vocabulary.tokens for pair in pairwise(token)}
     numbered = map_batches(
         texts,
-        partial(_number_words, vocabulary.pattern, LEXICON_BYTES),
+        partial(_number_words, vocabulary.pattern, neighbours, LEXICON_BYTES),
         f"{kept}, words array<int>, known_words int, new_words array<binary>",
     )
     merged = numbered.withColumn(
@@ -183,6 +186,15 @@ def _halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return pieces
 
 
+def _fragments(word: str, neighbours: Set[tuple[int, int]]) -> list[str | bytes]:
+    """A long word cut between bytes that are ``neighbours`` in no token, which no merge joins."""
+    if len(word) <= LONG_WORD:
+        return [word]
+    data = word.encode()
+    cuts = (at for at, pair in enumerate(pairwise(data), 1) if pair not in neighbours)
+    return [data[start:end] for start, end in pairwise([0, *cuts, len(data)])]
+
+
 class _Lexicon(dict):
     """Numbers words in the order in which they are first looked up."""
 
@@ -191,8 +203,8 @@ class _Lexicon(dict):
         self.new_words: list[bytes] = []
         self.size = 0
 
-    def __missing__(self, word: str) -> int:
-        self.new_words.append(word.encode())
+    def __missing__(self, word: str | bytes) -> int:
+        self.new_words.append(word.encode() if isinstance(word, str) else word)
         self[word] = number = len(self)
         return number
 
@@ -202,7 +214,9 @@ class _Lexicon(dict):
         return taken
 
 
-def _number_words(pattern: str, lexicon_bytes: int, batches: Batches) -> Batches:
+def _number_words(
+    pattern: str, neighbours: Set[tuple[int, int]], lexicon_bytes: int, batches: Batches
+) -> Batches:
     """Each text as the numbers of its ``words``; those from ``known_words`` on are new."""
     split, lexicon = partial(regex.compile(pattern).findall, concurrent=False), _Lexicon()
     for batch in batches:
@@ -211,7 +225,10 @@ def _number_words(pattern: str, lexicon_bytes: int, batches: Batches) -> Batches
             if lexicon.size > lexicon_bytes:
                 lexicon = _Lexicon()
             known_words.append(len(lexicon))
-            numbers.fromlist(list(map(lexicon.__getitem__, split(text))))
+            found = split(text)
+            if max(map(len, found), default=0) > LONG_WORD:
+                found = chain.from_iterable(_fragments(word, neighbours) for word in found)
+            numbers.fromlist(list(map(lexicon.__getitem__, found)))
             ends.append(len(numbers))
             new_words.append(lexicon.take_new_words())
         words = pa.Array.from_buffers(pa.int32(), len(numbers), [None, pa.py_buffer(numbers)])

@@ -2,6 +2,8 @@
 
 import os
 import random
+import string
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -43,6 +45,17 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, monkeypatch, ranks, l
     )
 
 
+def test_very_long_texts_without_a_space_are_encoded_in_seconds(spark):
+    vocabulary, rng = bpe.Vocabulary.load(), random.Random(4)
+    ideographs = [chr(point) for point in range(0x4E00, 0x9FA0)]
+    texts = ["".join(rng.choices(signs, k=150_000)) for signs in (string.ascii_letters, ideographs)]
+    start = time.monotonic()
+    found = bpe.encode(documents(spark, enumerate(texts)), vocabulary).collect()
+    assert time.monotonic() - start < 60
+    encode = tiktoken_encoding(vocabulary).encode_ordinary
+    assert {row.doc_id: row.token_ids for row in found} == dict(enumerate(map(encode, texts)))
+
+
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     vocabulary = bpe.Vocabulary([bytes([value]) for value in range(256)])
     lists = [([0xC3],), ([0x41, 999, -1, None],), ([],), (None,)]
