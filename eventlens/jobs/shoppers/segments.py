@@ -5,13 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.plans.lineage import checkpointed, checkpointed_with_count
+from eventlens.plans.lineage import checkpointed_with_count
 from eventlens.sinks.tables import save_snapshot
 from eventlens.sources.events import ACTION_COUNTS, action_counts, actions
 
-# The starting points of k-means depend on how its input is partitioned, so that is fixed. Users
-# with equal counts are one weighted point, which keeps the input far smaller than the users.
-TRAINING_PARTITIONS = 8
+# The starting points of k-means depend on how its input is partitioned, so only the data decide
+# that. Users with equal counts are one weighted point, so there are far fewer points than users.
+MIN_TRAINING_TASKS = 8
+USERS_PER_TASK = 1_000_000
 MAX_ITERATIONS = 200
 MAX_STARTS = 10
 DECIMALS = 8
@@ -26,20 +27,21 @@ def user_segments(behavior: DataFrame, output: str, *, segments: int = 4) -> Dat
     users are saved to ``<output>/segments``.
     """
     known = actions(behavior, "user_id").where(F.col("behavior").isin(*ACTION_COUNTS.values()))
-    users = checkpointed(known.groupBy("user_id").agg(*action_counts()))
-    labelled = users.withColumn("segment", _nearest(sorted(_centres(users, segments), key=sum)))
+    users, count = checkpointed_with_count(known.groupBy("user_id").agg(*action_counts()))
+    centres = _centres(users, segments, max(MIN_TRAINING_TASKS, count // USERS_PER_TASK))
+    labelled = users.withColumn("segment", _nearest(sorted(centres, key=sum)))
     means = (F.avg(F.log1p(name)).alias(f"log_{name}") for name in ACTION_COUNTS)
     summary = labelled.groupBy("segment").agg(F.count("*").alias("users"), *means)
     save_snapshot(summary, f"{output}/segments")
     return labelled
 
 
-def _centres(users: DataFrame, segments: int) -> list[Point]:
+def _centres(users: DataFrame, segments: int, tasks: int) -> list[Point]:
     position = array_to_vector(F.array(*map(F.log1p, ACTION_COUNTS)))
     points, distinct = checkpointed_with_count(
         users.groupBy(*ACTION_COUNTS)
         .count()
-        .repartition(TRAINING_PARTITIONS, *ACTION_COUNTS)
+        .repartition(tasks, *ACTION_COUNTS)
         .sortWithinPartitions(*ACTION_COUNTS)
         .select(position.alias("features"), "count")
     )

@@ -63,12 +63,17 @@ def stream_new_visitors(
     output: str,
     *,
     size: timedelta = HOUR,
+    shards: int | None = None,
     options: StreamOptions = TO_THE_END,
 ) -> Table:
-    """Announce each visitor at most once per window, from Bloom filters that miss a few."""
+    """Announce each visitor at most once per window, from Bloom filters that miss a few.
+
+    A window's filter is cut into ``shards``, by default one per core. A task holds a whole shard,
+    so ask for more if the traffic or the cluster will grow.
+    """
     job = StreamJob(spark, output, options)
     # A visitor must find the same shard in every run, so the first run fixes their number.
-    shards = job.remembered("shards", spark.sparkContext.defaultParallelism)
+    shards = job.remembered("shards", shards or spark.sparkContext.defaultParallelism)
     announced = probably_new(streamed_visits(job, source), "user_id", size, shards, job.wait())
     table = Table(spark, f"{output}/new_visitors")
     return job.run_into(table, announced)
