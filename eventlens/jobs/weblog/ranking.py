@@ -5,9 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import MINUTE, SECOND, shifted
+from eventlens.functions.times import MINUTE, SECOND
 from eventlens.operators.reports import ReportLayout
-from eventlens.operators.windows import Sliding, count_per_window, pane_spans, sliding_top_n
+from eventlens.operators.windows import (
+    Sliding,
+    clipped_spans,
+    count_per_window,
+    pane_spans,
+    sliding_top_n,
+)
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.access_log import parse_requests, requests
 from eventlens.sources.feeds import ACCESS_LOG
@@ -40,7 +46,8 @@ def hot_urls(
     Columns: ``window_end``, ``rank``, ``url``, ``cnt``.
     """
     windows = Sliding(size, slide)
-    return _rank(count_per_window(requests(log, zone), windows.pane, "url"), windows, top)
+    panes = count_per_window(requests(log, zone), windows.pane, "url")
+    return sliding_top_n(pane_spans(panes, windows), windows, "url", top)
 
 
 def hot_urls_report(
@@ -86,12 +93,14 @@ def stream_hot_urls(
         panes = carry.added_to(batch, batch.rows)
         if options.live:
             # A pane is reported again whenever its count has grown.
-            panes = panes.groupBy("window_end", "url").agg(F.max("cnt").alias("cnt"))
+            latest = panes.groupBy("window_end", "url").agg(F.max("cnt").alias("cnt"))
+            panes = batch.also_carried(latest)
+            first, last = _due_or_changed(batch, windows, hold)
+            spans = clipped_spans(pane_spans(panes, windows), ["url"], first, last)
+        else:
+            spans = pane_spans(panes, windows)
         carry.hand_on(batch, panes.where(~batch.passed("window_end")))
-        # The watermark is held back, so a window is due, and final, that much ahead of it.
-        is_due = batch.passed(shifted("window_end", -hold))
-        was_final = batch.previous_watermark.passed(shifted("window_end", -size))
-        batch.write(rankings, _rank(panes, windows, top).where(is_due & ~was_final))
+        batch.write(rankings, sliding_top_n(spans, windows, "url", top))
         if report:
             batch.write(reports, REPORT.render(rankings.read_version(batch.id), "url"))
 
@@ -106,5 +115,14 @@ def stream_hot_urls(
     return rankings
 
 
-def _rank(panes: DataFrame, windows: Sliding, top: int) -> DataFrame:
-    return sliding_top_n(pane_spans(panes, windows), windows, "url", top)
+def _due_or_changed(batch: MicroBatch, windows: Sliding, hold: timedelta) -> tuple[int, int]:
+    """The first and last window to rank: those newly due, and back to the first that is revised.
+
+    The watermark is held back, so a window is due ``hold`` ahead of it, and final its size ahead.
+    """
+    first = batch.previous_watermark.last_passed(windows.pane, ahead=hold) + 1
+    first_changed = pane_spans(batch.rows, windows).agg(F.min("first_window")).first()[0]
+    if first_changed is not None:
+        first_open = batch.previous_watermark.last_passed(windows.pane, ahead=windows.size) + 1
+        first = min(first, max(first_open, first_changed))
+    return first, batch.watermark.last_passed(windows.pane, ahead=hold)

@@ -139,6 +139,17 @@ def pane_spans(panes: DataFrame, windows: Sliding) -> DataFrame:
     return panes.withColumns(bounds).drop("window_end")
 
 
+def clipped_spans(spans: DataFrame, keys: Sequence[str], first: int, last: int) -> DataFrame:
+    """What counts in the windows numbered ``first`` to ``last``.
+
+    Spans that become equal are added up, so a few windows leave only a few rows per key.
+    """
+    start = F.greatest("first_window", F.lit(first)).alias("first_window")
+    end = F.least("last_window", F.lit(last)).alias("last_window")
+    clipped = spans.select(*keys, "cnt", start, end).where("first_window <= last_window")
+    return clipped.groupBy(*keys, "first_window", "last_window").agg(F.sum("cnt").alias("cnt"))
+
+
 def plateaus(
     spans: DataFrame, windows: Sliding, keys: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:

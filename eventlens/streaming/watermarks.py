@@ -19,6 +19,8 @@ from eventlens.sinks import files
 # Longer than the span of any real event times, yet twice this still fits a timestamp.
 FOREVER = timedelta(days=365 * 100_000)
 LAST_EVENT_SECONDS = 2 * FOREVER // SECOND
+# More steps from the epoch than any time is, even in microseconds.
+ALL_STEPS = 2**62
 
 
 def with_watermark(
@@ -91,5 +93,11 @@ class Watermark:
             return F.lit(self.input_ended)
         return F.unix_micros(ts) <= self.millis * micros(MILLISECOND)
 
+    def last_passed(self, step: timedelta, ahead: timedelta) -> int:
+        """The greatest ``n`` for which the time ``n * step - ahead`` has passed."""
+        if not self.millis or self.input_ended:
+            return ALL_STEPS if self.input_ended else -ALL_STEPS
+        return (self.millis * MILLISECOND + ahead) // step
+
 
 END_OF_INPUT = Watermark(FOREVER // MILLISECOND)

@@ -222,6 +222,35 @@ def test_a_url_ranking_is_replaced_during_its_grace_time_and_not_after(spark, tm
     assert reports[5].splitlines()[1:3] == ["NO1: URL=/b 访问量=2", "NO2: URL=/a 访问量=1"]
 
 
+@pytest.mark.parametrize(("slide", "untouched"), [(5, {5, 10}), (4, {4, 8, 12})])
+def test_url_rankings_before_a_late_request_are_not_written_again(
+    spark, tmp_path, output, slide, untouched
+):
+    def writes_after(*requests):
+        inbox.deliver(*(f"ip - - 01/03/2024:00:00:{at:02} +0 GET {url}" for at, url in requests))
+        weblog.stream_hot_urls(spark, inbox.source, output, options=LIVE, **windows)
+        written = (rows_of(table.read_version(version)) for version in table.versions())
+        return Counter(end for rows in written for end, rank, *_ in rows if rank == 1)
+
+    inbox = Inbox(tmp_path, feeds.ACCESS_LOG)
+    table = KeyedTable(spark, f"{output}/hot_urls", ["window_end"])
+    windows = {"size": 10 * SECOND, "slide": slide * SECOND}
+    assert set(writes_after((3, "/a"), (12, "/a"), (30, "/x")).values()) == {1}
+    writes = writes_after((13, "/b"), (13, "/b"), (55, "/x"))
+    assert {writes[end] for end in untouched} == {1} and writes[20] == 2
+    expected = rows_of(weblog.hot_urls(spark.read.parquet(str(inbox.folder)), **windows))
+    assert rows_of(table.read()) == [row for row in expected if row[0] < 54]
+
+
+def test_a_resumed_visitor_filter_keeps_the_shards_of_its_first_run(spark, behavior, output):
+    for users, shards in [(range(20), 3), (range(30), 50)]:
+        behavior.deliver(*((user, 1, 1, "pv", 0) for user in users))
+        table = traffic.stream_new_visitors(
+            spark, behavior.source, output, shards=shards, options=PATIENT
+        )
+    assert rows_of(table.read(), "user_id") == [(user,) for user in range(30)]
+
+
 def test_a_verdict_waits_for_its_deadline_and_is_never_repeated(spark, tmp_path, output):
     def verdicts_after(*events):
         inbox.deliver(*((order, kind, "", ts) for order, kind, ts in events))
