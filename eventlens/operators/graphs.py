@@ -1,14 +1,19 @@
 """Graph algorithms as repeated joins. Nodes are ``bigint``; edges have ``src`` and ``dst``.
 
-Every iteration is checkpointed to the shared folder, so plans stay short and a lost executor costs
-part of one iteration.
+Every iteration is written to the shared folder, so plans stay short and a lost executor costs part
+of one iteration.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.plans.hints import broadcast_if_small
-from eventlens.plans.lineage import checkpointed, checkpointed_with, checkpointed_with_count
+from eventlens.plans.hints import broadcast_if_small, broadcast_if_tiny
+from eventlens.plans.lineage import (
+    checkpointed,
+    checkpointed_with,
+    checkpointed_with_count,
+    stored_with_count,
+)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,14 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbours. Lowest by id folds a star in one step. Every other step uses a hashed order
     instead, which shortens a chain by a constant factor however it is numbered (Boegeholz, Brand
     and Todor, "In-database connected component analysis", ICDE 2020).
+
+    Steps are stored as tables, whose size Spark measures. A checkpoint would inherit an estimate
+    that each join multiplies, so that its digits would triple per step and fill the heap.
     """
     merges = []
-    edges, edge_count = checkpointed_with_count(_simple(edges))
+    edges, edge_count = stored_with_count(_simple(edges), "edges")
     while edge_count or not merges:
         priority = F.xxhash64("dst", F.lit(len(merges))) if len(merges) % 2 else F.col("dst")
-        merges.append(checkpointed_with_count(_lowest_neighbours(edges, priority)))
+        merges.append(stored_with_count(_lowest_neighbours(edges, priority), "merges"))
         contracted = _relabel(_relabel(edges, "src", *merges[-1]), "dst", *merges[-1])
-        edges, edge_count = checkpointed_with_count(_simple(contracted))
+        edges, edge_count = stored_with_count(_simple(contracted), "edges")
     labels, label_count = merges.pop()
     for merge, node_count in reversed(merges):
         labels, label_count = _relabel(merge, "component", labels, label_count), node_count
@@ -45,7 +53,7 @@ def _lowest_neighbours(edges: DataFrame, priority: Column) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_count: int) -> DataFrame:
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(broadcast_if_small(lookup, label_count), column, "left")
+    joined = rows.join(broadcast_if_tiny(lookup, label_count), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_REPEATED_BROADCAST_ROWS = 50_000
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 TEXT_BYTES_WORTH_A_TASK = 100_000
 
@@ -13,6 +14,14 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def broadcast_if_tiny(rows: DataFrame, row_count: int) -> DataFrame:
+    """Like :func:`broadcast_if_small` for joins in a loop, whose broadcasts are all held at once.
+
+    A larger table is shuffled even if its compressed files look small to the optimizer.
+    """
+    return F.broadcast(rows) if row_count <= MAX_REPEATED_BROADCAST_ROWS else rows.hint("merge")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are evaluated once per row, however often later steps use them.
 

@@ -67,3 +67,9 @@ def stored_with(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFra
     observation = Observation()
     named = (measure.alias(label) for label, measure in measures.items())
     return stored(rows.observe(observation, *named), name), observation.get
+
+
+def stored_with_count(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Store ``rows`` as a table and count them in the same pass."""
+    table, measured = stored_with(rows, name, count=F.count("*"))
+    return table, measured["count"]

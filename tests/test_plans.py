@@ -20,6 +20,7 @@ from eventlens.jobs import (
 )
 from eventlens.operators.bursts import bursts
 from eventlens.operators.floods import time_chunks
+from eventlens.operators.graphs import connected_components
 from eventlens.operators.joins import outer_interval_join
 from eventlens.operators.scans import by_arrival, by_time, scan, up_to_here
 from eventlens.plans.hints import MAX_BROADCAST_ROWS, broadcast_if_small, on_all_cores
@@ -139,6 +140,21 @@ def test_only_a_counted_small_table_is_broadcast(spark, plan_of):
         assert "BroadcastHashJoin" not in join_plan(MAX_BROADCAST_ROWS + 1)
 
 
+def test_size_estimates_do_not_compound_while_a_chain_is_contracted(spark):
+    labels = connected_components(spark.range(300).selectExpr("id src", "id + 1 dst"))
+    estimate = labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate.bit_length() < 500
+    assert [count for _, count in labels.groupBy("component").count().collect()] == [301]
+
+
+def test_the_labels_of_many_components_are_not_broadcast(spark, plan_of):
+    # Paths of three nodes, which take two steps to contract.
+    paths = spark.range(180_000).where("id % 3 > 0").selectExpr("id - 1 src", "id dst")
+    labels = connected_components(paths)
+    assert "Broadcast" not in plan_of(labels)
+    assert labels.groupBy("component").count().where("count = 3").count() == 60_000
+
+
 def test_large_text_input_is_not_shuffled_for_parsing(read):
     log = read(feeds.ACCESS_LOG)
     assert on_all_cores(log, stored_bytes=10**12) is log
