@@ -33,7 +33,7 @@ def stream_drop_resent_events(
     spark: SparkSession, source: Source, output: str, *, options: StreamOptions = TO_THE_END
 ) -> Table:
     """Pass each behavior event on when it first arrives. Events are remembered without expiry."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, paced=True)
     events = actions(job.events(source, BEHAVIOR, required=["ts"]))
     first_copies = first_sightings(events, *BEHAVIOR.fields)
     table = Table(spark, f"{output}/events")

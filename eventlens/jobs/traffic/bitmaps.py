@@ -58,7 +58,8 @@ def stream_unique_visitors_bitmap(
     The state store holds the bits that are set. Each micro-batch adds the number of newly set
     ones to the stored counts.
     """
-    job = StreamJob(spark, output, options)
+    # In a live job, cutting a backlog up would move the watermark past rows yet to be read.
+    job = StreamJob(spark, output, options, paced=not options.live)
     slots = job.expiring(_slots(streamed_visits(job, source), bits, multiplier))
     newly_set = first_sightings(slots, *window_keys(slots, size), "slot").select("window_end")
     table = KeyedTable(spark, f"{output}/unique_visitors", ["window_end"])

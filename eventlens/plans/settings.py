@@ -12,6 +12,7 @@ PARALLELISM = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
 }
+FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @contextmanager
@@ -44,3 +45,10 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def widened_to(spark: SparkSession, tasks: int) -> dict[str, str]:
+    """The settings that give file scans and shuffles ``tasks`` tasks, where they have fewer."""
+    splits = spark.conf.get(FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism
+    widths = {FEWEST_SPLITS: int(splits), "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    return {name: str(tasks) for name, width in widths.items() if width < tasks}

@@ -41,6 +41,12 @@ def total_size(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(entry.getPath()).getLength() for entry in entries)
 
 
+def largest_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of the largest file in and under what a path or pattern names; none is opened."""
+    entries = spark.read.option("recursiveFileLookup", True).load(pattern, "binaryFile")
+    return entries.selectExpr("zeroifnull(max(length))").first()[0]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, folder)

@@ -6,7 +6,7 @@ and lands before it goes on. Lines of one ``origin`` keep their order, and origi
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +21,27 @@ from eventlens.sources.feeds import CSV_LINES, Feed
 
 @dataclass(frozen=True)
 class Subscription:
-    """What a job asks of a source. The source may keep a bookmark in ``folder``."""
+    """What a job asks of a source. The source may keep a bookmark in ``folder``.
+
+    ``bytes_per_batch`` applies unless ``files_per_batch`` is given, and a larger file is a
+    micro-batch of its own. ``paths`` lists what has been opened as files.
+    """
 
     spark: SparkSession
     feed: Feed
     folder: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
+    paths: list[str] = field(default_factory=list, compare=False)
 
     def read_files(self, path: str, file_format: str, schema: str) -> DataFrame:
         """A stream of the files under ``path``, which may also name a single file."""
         reader = self.spark.readStream.format(file_format).schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        self.paths.append(path)
         # Folders such as feed=login may hold the values of a column; any others are just searched.
         reader = reader.option("recursiveFileLookup", not files.matches(self.spark, f"{path}/*=*"))
         # By default Spark skips a newly delivered file that was written a week before the newest.

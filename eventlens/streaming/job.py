@@ -1,6 +1,7 @@
 """The set-up that every streaming job shares."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -40,12 +41,20 @@ class StreamJob:
     """The queries of one job. Results, rejects and checkpoints all lie under ``output``.
 
     Running a job again with the same ``output`` resumes it.
+
+    A streaming aggregate holds all keys of a micro-batch in memory, in a fixed number of tasks. A
+    ``paced`` job therefore works off a backlog in micro-batches that fit its state partitions. That
+    suits jobs with many keys whose result does not depend on where a micro-batch ends.
     """
 
-    def __init__(self, spark: SparkSession, output: str, options: StreamOptions) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, options: StreamOptions, *, paced: bool = False
+    ) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
         self.options = options
+        self._paced = paced
+        self._input_paths: list[str] = []
         self._landings: list[DataStreamWriter] = []
         self._queries: list[DataStreamWriter] = []
         self._sound_rows: list[DataFrame] = []
@@ -53,14 +62,16 @@ class StreamJob:
     def open(self, source: Source, feed: Feed) -> DataFrame:
         """The source as a stream with ``seq``: typed rows, or text in the feed's raw column."""
         folder = self._state_path(f"source_{feed.name}")
-        rows = source.stream(Subscription(self.spark, feed, folder, self.options.files_per_batch))
+        limits = self.options.files_per_batch, self._bytes_per_batch()
+        subscription = Subscription(self.spark, feed, folder, *limits, self._input_paths)
+        rows = source.stream(subscription)
         if "seq" in rows.columns:
             return rows
         table, writer = self.landed(feed), self._writer(rows, f"landing_{feed.name}")
         files.make_folder(self.spark, table.path)
         self._landings.append(writer.foreachBatch(partial(land, table, feed.raw_column)))
-        # Landed files are read without a limit, which could split a batch out of order.
-        landed = Subscription(self.spark, feed, folder)
+        # A limit on landed files could split a batch out of order, which only a paced job can bear.
+        landed = replace(subscription, files_per_batch=None)
         return landed.read_numbered_text(table.path, f"seq bigint, {feed.raw_column} string")
 
     def landed(self, feed: Feed) -> Table:
@@ -227,10 +238,27 @@ class StreamJob:
             raise ValueError(f"{self.output} was started with live={not self.options.live}")
         self._queries.append(self._writer(rows, "main").outputMode(mode).foreachBatch(take))
         if self.options.until == Until.STOPPED:
-            run_queries(self.spark, self._landings + self._queries)
+            run_queries(self.spark, self._landings + self._queries, self._fewest_tasks())
         else:
             self.run_landings()
-            run_queries(self.spark, self._queries)
+            run_queries(self.spark, self._queries, self._fewest_tasks())
+
+    def _bytes_per_batch(self) -> int | None:
+        if not self._paced:
+            return None
+        with using_settings(self.spark, stream_defaults(self.spark)):
+            partitions = shuffle_partitions(self.spark)
+        # The state keeps the partitions of the first run, even if a later session has more.
+        return self.remembered("partitions", partitions) * BYTES_PER_TASK
+
+    def _fewest_tasks(self) -> int:
+        """A micro-batch takes whole files, so a paced job must be as wide as the largest needs."""
+        limit = self._bytes_per_batch()
+        if limit is None:
+            return 0
+        paths = [path for path in self._input_paths if files.total_size(self.spark, path) > limit]
+        largest = max((files.largest_size(self.spark, path) for path in paths), default=0)
+        return largest // BYTES_PER_TASK
 
     def _take_batch(self, step: Step, rows: DataFrame, batch_id: int) -> None:
         watermark, previous = (

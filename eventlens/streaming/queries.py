@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.plans.settings import PARALLELISM, using_settings, where_unset
+from eventlens.plans.settings import PARALLELISM, using_settings, where_unset, widened_to
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,17 @@ def stream_defaults(spark: SparkSession) -> dict[str, str]:
     return where_unset(spark, STATE_STORE_DEFAULTS | PARALLELISM | partitions)
 
 
-def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
-    """Run queries side by side until all have ended. If one fails, stop the rest and raise."""
+def run_queries(spark: SparkSession, writers: Sequence[DataStreamWriter], tasks: int = 0) -> None:
+    """Run queries side by side until all have ended. If one fails, stop the rest and raise.
+
+    A query that starts afresh gets at least ``tasks`` state partitions.
+    """
     running: list[StreamingQuery] = []
     try:
-        with using_settings(spark, stream_defaults(spark)):
+        with (
+            using_settings(spark, stream_defaults(spark)),
+            using_settings(spark, widened_to(spark, tasks)),
+        ):
             running.extend(writer.start() for writer in writers)
         _await_all(running)
     finally:

@@ -516,3 +516,33 @@ def test_a_job_on_a_live_topic_skips_its_past_and_misses_nothing_after(
         topic.publish(sent, "shop", number)
         table = job(spark, topic, output, options=options)
     assert rows_of(table.read(), column) == [(value,) for value in expected]
+
+
+@pytest.mark.parametrize("name", ["drop_resent_events", "unique_visitors_bitmap"])
+def test_a_backlog_is_cut_into_batches_that_fit_the_state_partitions(
+    spark, behavior, output, monkeypatch, name
+):
+    for first in (0, 50, 100):
+        behavior.deliver(*((user, 1, 1, "pv", 0) for user in range(first, first + 100)))
+    file_size = max(file.stat().st_size for file in behavior.folder.iterdir())
+    monkeypatch.setattr("eventlens.streaming.job.BYTES_PER_TASK", file_size * 3 // 4)
+    package = ingest if name == "drop_resent_events" else traffic
+    table = getattr(package, f"stream_{name}")(spark, behavior.source, output)
+    assert table.versions() == [0, 1, 2]
+    expected = getattr(package, name)(spark.read.parquet(str(behavior.folder)))
+    assert rows_of(table.read()) == rows_of(expected)
+
+
+def test_a_file_too_large_for_a_batch_gets_more_state_partitions(
+    spark, behavior, output, monkeypatch
+):
+    events = [(user, None, 1, "pv", 0) for user in range(100)]
+    behavior.deliver(*events[:-1])
+    (file,) = behavior.folder.iterdir()
+    monkeypatch.setattr("eventlens.streaming.job.BYTES_PER_TASK", file.stat().st_size // 5)
+    ingest.stream_drop_resent_events(spark, behavior.source, output, options=PATIENT)
+    assert sum(name.isdigit() for name in os.listdir(f"{output}/state/main/state/0")) == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    behavior.deliver(*events)
+    table = ingest.stream_drop_resent_events(spark, behavior.source, output)
+    assert rows_of(table.read()) == events
