@@ -3,12 +3,14 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import sum_if
 from eventlens.functions.times import DAY, HOUR, window_start
 from eventlens.operators.windows import count_per_window
+from eventlens.plans.lineage import checkpointed
+from eventlens.plans.settings import using_settings, widened_to
 from eventlens.sinks.tables import KeyedTable, Table
 from eventlens.sources.events import views
 from eventlens.sources.feeds import BEHAVIOR
@@ -17,6 +19,11 @@ from eventlens.streaming.batches import writing_to
 from eventlens.streaming.job import StreamJob
 from eventlens.streaming.options import TO_THE_END, StreamOptions
 
+# A task of the rollup holds up to six keys in memory for each of its events.
+ROLLUP_EVENTS_PER_TASK = 250_000
+# Keeps Spark from joining such tasks up again because their shuffled bytes are few.
+SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
+
 
 def traffic_dashboard(behavior: DataFrame, *, size: timedelta = HOUR) -> DataFrame:
     """Each window's page views, visitors, number of viewed items and most viewed item.
@@ -69,26 +76,44 @@ def traffic_rollup(behavior: DataFrame) -> DataFrame:
     Visitors cannot be added up from finer rows, so every level is counted from the views. ``grain``
     names the level of time. A null ``category_id`` is a category of its own unless
     ``all_categories`` is true.
+
+    The totals are computed and checkpointed by this call, in as many tasks as the events need.
     """
     visits = (
         views(behavior)
         .groupBy(window_start("ts", HOUR).alias("hour"), "category_id", "user_id")
         .agg(F.count("*").alias("views"))
-        .withColumn("day", window_start("hour", DAY))
     )
-    periods, scopes = (["hour"], ["day"], []), (["category_id"], [])
-    levels = [period + scope for period in periods for scope in scopes]
-    totals = visits.groupingSets(levels, "hour", "day", "category_id").agg(
-        (F.grouping("category_id") == 1).alias("all_categories"),
-        F.sum("views").alias("pv"),
-        F.count_distinct("user_id").alias("uv"),
+    level = ["grain", "period_start", "all_categories", "category_id"]
+    # A user has one visit per hour and category at most. With these in one task, the visitors of
+    # all levels are found without shuffling the visits once per level.
+    visitors = (
+        visits.repartition("user_id")
+        .select(F.inline(_levels()), "user_id", "views")
+        .groupBy(*level, "user_id")
+        .agg(F.sum("views").alias("views"))
+    )
+    totals = visitors.groupBy(*level).agg(
+        F.sum("views").alias("pv"), F.count("user_id").alias("uv")
     )
-    grain = F.when(F.col("hour").isNotNull(), "hour").when(F.col("day").isNotNull(), "day")
-    return totals.select(
-        grain.otherwise("all").alias("grain"),
-        F.coalesce("hour", "day").alias("period_start"),
-        "all_categories",
-        "category_id",
-        "pv",
-        "uv",
+    spark = behavior.sparkSession
+    width = widened_to(spark, behavior.count() // ROLLUP_EVENTS_PER_TASK)
+    with using_settings(spark, width | SMALL_PARTITIONS):
+        return checkpointed(totals)
+
+
+def _levels() -> Column:
+    """The six rows of the rollup towards which a visit counts."""
+    periods = {"hour": F.col("hour"), "day": window_start("hour", DAY), "all": F.lit(None)}
+    scopes = {False: F.col("category_id"), True: F.lit(None)}
+    levels = (
+        F.struct(
+            F.lit(grain).alias("grain"),
+            start.alias("period_start"),
+            F.lit(is_total).alias("all_categories"),
+            category.alias("category_id"),
+        )
+        for grain, start in periods.items()
+        for is_total, category in scopes.items()
     )
+    return F.array(*levels)

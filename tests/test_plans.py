@@ -28,7 +28,7 @@ from eventlens.plans.lineage import scratch_folder
 from eventlens.plans.settings import using_settings
 from eventlens.sources import feeds
 from eventlens.sources.access_log import requests
-from tests.builders import Inbox
+from tests.builders import Inbox, frame, rows_of
 
 RULES = [
     (items.hot_items, [feeds.BEHAVIOR]),
@@ -155,6 +155,22 @@ def test_the_labels_of_many_components_are_not_broadcast(spark, plan_of):
     assert labels.groupBy("component").count().where("count = 3").count() == 60_000
 
 
+def test_the_rollup_takes_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr(traffic.overview, "ROLLUP_EVENTS_PER_TASK", 10, raising=False)
+    behavior = frame(spark, feeds.BEHAVIOR, *((n % 100, 1, None, "pv", n) for n in range(400)))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "rollup")
+    try:
+        with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            assert rows_of(traffic.traffic_rollup(behavior), "pv", "uv") == [(400, 100)] * 6
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("rollup"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert 40 in {stage.numTasks for stage in stages if stage}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_large_text_input_is_not_shuffled_for_parsing(read):
     log = read(feeds.ACCESS_LOG)
     assert on_all_cores(log, stored_bytes=10**12) is log
